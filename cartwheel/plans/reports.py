@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import clean, reports
 from cartwheel.operators.common import DEFAULT_AS_OF
+from cartwheel.plans.processing import CLEANED_EVENTS_CTE as _CLEANED
+from cartwheel.plans.processing import NEW_PROFILES_SQL as _PROFILES
 from cartwheel.plans.processing import cleaned_log, log_events, new_profiles
 from cartwheel.session import use_utc
 from cartwheel.sources.tables import read_table
@@ -83,3 +85,133 @@ def category_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return reports.archive_daily_event_counts(read_table(spark, tables_dir, "event_archive"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+EVENT_TYPE_DISTRIBUTION_SQL = f"""
+WITH {_CLEANED} SELECT event_type, count(*)::BIGINT AS events FROM cleaned GROUP BY event_type
+"""
+
+SEGMENT_DISTRIBUTION_SQL = f"""
+WITH p AS ({_PROFILES})
+SELECT customer_segment, count(*)::BIGINT AS customers, (SELECT count(*) FROM p)::BIGINT AS total_customers,
+       round(100.0 * count(*) / (SELECT count(*) FROM p), 1) AS pct
+FROM p GROUP BY customer_segment
+"""
+
+REVENUE_SUMMARY_SQL = f"""
+WITH p AS ({_PROFILES})
+SELECT round(sum(total_revenue), 2) AS total_revenue, round(avg(total_revenue), 2) AS avg_revenue,
+       round(100 * avg(conversion_rate), 2) AS avg_conversion_pct
+FROM p
+"""
+
+STORE_SEGMENT_DISTRIBUTION_SQL = """
+SELECT customer_segment, count(*)::BIGINT AS customers, (SELECT count(*) FROM profile_store)::BIGINT AS total_customers,
+       round(100.0 * count(*) / (SELECT count(*) FROM profile_store), 1) AS pct
+FROM profile_store GROUP BY customer_segment
+"""
+
+SEGMENT_CHANGES_SQL = f"""
+WITH p AS ({_PROFILES})
+SELECT p.user_id, s.customer_segment AS old_segment, p.customer_segment AS new_segment
+FROM p LEFT JOIN profile_store s ON s.user_id = p.user_id
+WHERE s.customer_segment IS DISTINCT FROM p.customer_segment
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH p AS ({_PROFILES})
+SELECT (row_number() OVER (ORDER BY total_revenue DESC, user_id ASC))::INTEGER AS rank,
+       user_id, total_revenue, total_purchases
+FROM p WHERE total_revenue > 0 ORDER BY rank LIMIT 100
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {_CLEANED}
+SELECT user_id, user_session, count(*)::BIGINT AS events, min("timestamp") AS first_seen,
+       max("timestamp") AS last_seen, count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       coalesce(sum(product.price) FILTER (WHERE event_type = 'purchase'), 0.0) AS revenue,
+       count(DISTINCT product.id)::BIGINT AS products
+FROM cleaned WHERE user_session IS NOT NULL GROUP BY user_id, user_session
+"""
+
+BRAND_REVENUE_SQL = f"""
+WITH {_CLEANED}
+SELECT product.brand AS brand, count(*)::BIGINT AS purchases, coalesce(sum(product.price), 0.0) AS revenue,
+       count(DISTINCT user_id)::BIGINT AS buyers
+FROM cleaned WHERE event_type = 'purchase' AND product.brand IS NOT NULL GROUP BY product.brand
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH {_CLEANED}
+SELECT product.category_code AS category_code, count(*)::BIGINT AS purchases,
+       coalesce(sum(product.price), 0.0) AS revenue, count(DISTINCT user_id)::BIGINT AS buyers
+FROM cleaned WHERE event_type = 'purchase' AND product.category_code IS NOT NULL GROUP BY product.category_code
+"""
+
+PRODUCT_EVENT_COUNTS_SQL = f"""
+WITH {_CLEANED}
+SELECT product.id AS product_id,
+       count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+       count(*) FILTER (WHERE event_type = 'cart')::BIGINT AS carts,
+       count(*) FILTER (WHERE event_type = 'remove_from_cart')::BIGINT AS removals,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM cleaned WHERE product.id IS NOT NULL GROUP BY product.id
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {_CLEANED}
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, count(DISTINCT user_id)::BIGINT AS users,
+       count(*)::BIGINT AS events,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchasers
+FROM cleaned GROUP BY 1
+"""
+
+HOURLY_EVENT_VOLUME_SQL = f"""
+WITH {_CLEANED}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour_start, event_type,
+       count(*)::BIGINT AS events
+FROM cleaned GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_PURCHASES_SQL = f"""
+WITH {_CLEANED},
+per AS (SELECT product.id AS product_id, count(*)::BIGINT AS purchases, coalesce(sum(product.price), 0.0) AS revenue
+        FROM cleaned WHERE event_type = 'purchase' AND product.id IS NOT NULL GROUP BY product.id)
+SELECT (row_number() OVER (ORDER BY purchases DESC, product_id ASC))::INTEGER AS rank, product_id, purchases, revenue
+FROM per ORDER BY rank LIMIT 20
+"""
+
+DUPLICATE_EVENT_IDS_SQL = f"""
+WITH {_CLEANED}
+SELECT event_id, count(*)::BIGINT AS rows, count(DISTINCT event_type)::BIGINT AS distinct_types,
+       count(DISTINCT value)::BIGINT AS distinct_values
+FROM cleaned WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH {_CLEANED},
+d AS (SELECT "timestamp", epoch_us(appended_at) - epoch_us("timestamp") AS delay_us FROM cleaned)
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, count(*)::BIGINT AS late_events,
+       (max(delay_us) // 1000000)::BIGINT AS max_delay_seconds
+FROM d WHERE delay_us > 3600000000 GROUP BY 1
+"""
+
+CATEGORY_CONVERSION_SQL = f"""
+WITH {_CLEANED}
+SELECT product.category_code AS category_code,
+       count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'view') = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE event_type = 'purchase') / count(*) FILTER (WHERE event_type = 'view') END
+         AS conversion_rate
+FROM cleaned WHERE product.category_code IS NOT NULL GROUP BY product.category_code
+"""
+
+ARCHIVE_DAILY_EVENT_COUNTS_SQL = """
+SELECT make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER)) AS run_date, event_type,
+       count(*)::BIGINT AS events, count(DISTINCT user_id)::BIGINT AS users
+FROM event_archive GROUP BY 1, 2
+"""
