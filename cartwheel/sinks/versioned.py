@@ -1,0 +1,66 @@
+"""Tables published as complete versions.
+
+A table is a folder of versions ``v000001``, ``v000002``...; a version is
+current once its write committed (``_SUCCESS`` exists). Writers never touch
+an existing version, so readers always see a whole table, a failed write
+leaves the previous version current, and readers and writers never race on
+the same files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from cartwheel.sources.files import list_children, path_exists
+
+VERSION_PREFIX = "v"
+
+
+class VersionedTable:
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        found = []
+        for name in list_children(spark, self.path):
+            digits = name[len(VERSION_PREFIX):]
+            if name.startswith(VERSION_PREFIX) and digits.isdigit():
+                if path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                    found.append(int(digits))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/{VERSION_PREFIX}{version:06d}"
+
+    def current_version(self, spark: SparkSession) -> int | None:
+        versions = self.versions(spark)
+        return versions[-1] if versions else None
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self.current_version(spark) is not None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The newest complete version (an empty table when there is none)."""
+        version = self.current_version(spark)
+        if version is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.version_path(version))
+
+    def write(self, spark: SparkSession, rows: DataFrame) -> str:
+        """Publish ``rows`` as the next version and return its path."""
+        version = (self.current_version(spark) or 0) + 1
+        target = self.version_path(version)
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        return target
+
+    def merge(self, spark: SparkSession, updates: DataFrame, key: list[str],
+              base: DataFrame | None = None) -> str:
+        """Replace rows of ``base`` (default: the current version) by ``key``
+        with ``updates`` and publish the result."""
+        current = self.read(spark) if base is None else base
+        names = self.schema.fieldNames()
+        fresh = updates.select(*names).to(self.schema)
+        kept = current.select(*names).join(fresh.select(*key), key, "left_anti").to(self.schema)
+        return self.write(spark, kept.unionByName(fresh))

@@ -11,11 +11,16 @@ offset, timestamp, timestampType``):
 Appending assigns each message a log partition from its key and an offset
 that increases in write order, without a shuffle: offsets are the log's
 next free offset plus a per-row id that grows within every task.
+
+Every append lands in its own folder ``write=<id>``. A write with an id
+that is already committed is skipped, so a streaming micro-batch that is
+replayed after a failure appends nothing twice.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,20 +46,33 @@ class EventLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message; the file listing is fixed when this is called."""
-        return spark.read.schema(schemas.LOG).parquet(self.path)
+        return spark.read.schema(schemas.LOG).parquet(self.path).select(*schemas.LOG.fieldNames())
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """Messages as a stream of newly written log files."""
-        reader = spark.readStream.schema(schemas.LOG)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.path)
+        return stream_log_folder(spark, self.path, max_files_per_trigger)
+
+    def write_path(self, write_id: str) -> str:
+        return f"{self.path}/write={write_id}"
 
     def append(self, spark: SparkSession, messages: DataFrame,
-               appended_at: datetime | str | None = None) -> None:
-        """Append ``(key, value)`` rows; each write is all-or-nothing."""
+               appended_at: datetime | str | None = None, write_id: str | None = None) -> bool:
+        """Append ``(key, value)`` rows as one all-or-nothing write.
+
+        Returns False (and writes nothing) when ``write_id`` was already
+        committed.
+        """
+        if write_id is None:
+            stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+            write_id = f"{stamp}-{uuid.uuid4().hex[:12]}"
+        target = self.write_path(write_id)
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return False
         if self.exists(spark):
-            next_offset = self.read(spark).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).scalar()
+            existing = spark.read.schema(schemas.LOG).parquet(self.path)
+            if "write" in existing.columns:
+                existing = existing.filter(F.col("write") != write_id)
+            next_offset = existing.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).scalar()
         else:
             next_offset = F.lit(0).cast("long")
         row_id = F.monotonically_increasing_id()
@@ -69,7 +87,16 @@ class EventLog:
             as_of_column(appended_at).alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        rows.write.mode("append").parquet(self.path)
+        rows.write.mode("overwrite").parquet(target)
+        return True
+
+
+def stream_log_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log files arriving under ``path`` as a stream of log rows."""
+    reader = spark.readStream.schema(schemas.LOG)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path).select(*schemas.LOG.fieldNames())
 
 
 def kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
