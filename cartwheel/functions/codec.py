@@ -46,10 +46,18 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_value(value: Column) -> Column:
-    """Message value bytes -> struct of the canonical fields (see module doc)."""
-    parsed = F.from_json(value_text(value), schemas.MESSAGE_VALUE, JSON_READ_OPTIONS)
-    return F.struct(
+def parse_value(value: Column) -> Column:
+    """Message value bytes -> struct as read from JSON (times still text)."""
+    return F.from_json(value_text(value), schemas.MESSAGE_VALUE, JSON_READ_OPTIONS)
+
+
+def typed_fields(parsed: Column) -> list[Column]:
+    """The canonical fields from a parsed struct, with times parsed.
+
+    Select these from a column that holds ``parse_value`` so the JSON is
+    parsed once per message, not once per field.
+    """
+    return [
         parsed["event_id"].alias("event_id"),
         parse_message_time(parsed["timestamp"]).alias("timestamp"),
         parsed["event_type"].alias("event_type"),
@@ -58,7 +66,16 @@ def decode_value(value: Column) -> Column:
         parsed["product"].alias("product"),
         parse_message_time(parsed["ingestion_timestamp"]).alias("ingestion_timestamp"),
         parsed["source"].alias("source"),
-    )
+    ]
+
+
+def decode_value(value: Column) -> Column:
+    """Message value bytes -> struct of the canonical fields (see module doc).
+
+    Convenience for single expressions; DataFrame code should project
+    ``parse_value`` first and then ``typed_fields``.
+    """
+    return F.struct(*typed_fields(parse_value(value)))
 
 
 def is_json_object(value: Column) -> Column:

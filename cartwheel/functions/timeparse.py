@@ -1,8 +1,10 @@
 """Time grammars as Column expressions.
 
-Each grammar is a regular expression that decides what is accepted, followed
-by ``try_to_timestamp`` on a canonical text with an explicit offset, so the
-result does not depend on the session zone and impossible dates give NULL.
+Each grammar is a regular expression that decides what is accepted; the
+accepted text is then read by Spark's own string-to-timestamp cast (a zone
+of 'Z' is appended where none is written, so results never depend on the
+session zone). Forms the cast does not read (ISO basic dates and times) are
+first rebuilt as canonical text. Impossible dates and times give NULL.
 Nothing here calls Python per row.
 """
 
@@ -23,34 +25,54 @@ _ISO_FORM = (
     r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
+# The extended subset of the ISO form, which the cast reads directly.
+_ISO_EXTENDED_FORM = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+)
+
 # ISO-8601 date-time as written in messages: a time is required, the
 # fraction may carry up to nine digits (kept to microseconds).
 _MESSAGE_FORM = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
-_CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
+def _has_zone(text: Column) -> Column:
+    return text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+
+
+def _cast_utc(text: Column) -> Column:
+    """Cast extended date-time text to TIMESTAMP, reading text without a
+    zone as UTC. Text must already match one of the grammars above."""
+    date_only = F.length(text) == 10
+    with_seconds = F.when(
+        F.substring(text, 17, 1) != ":",
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64)),
+    ).otherwise(text)
+    full = F.when(date_only, F.concat(text, F.lit("T00:00:00Z"))) \
+        .when(_has_zone(text), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    return full.try_cast("timestamp")
 
 
 def _digits(c: Column) -> Column:
     return F.regexp_replace(c, "[-:]", "")
 
 
-def _canonical(date8: Column, time_digits: Column, fraction: Column, zone: Column) -> Column:
-    """Build 'yyyy-MM-dd HH:mm:ss.ffffff+hh:mm' from digit strings.
-
-    ``time_digits`` is HHMM or HHMMSS; seconds default to 00, the fraction is
-    right-padded to six digits and a missing zone means UTC.
-    """
-    hhmmss = F.rpad(time_digits, 6, "0")
-    frac = F.rpad(F.substring(F.coalesce(fraction, F.lit("")), 1, 6), 6, "0")
-    offset = F.when(zone.isNull() | (zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    return F.concat(
+def _from_basic(text: Column) -> Column:
+    """Rebuild a (partly) basic ISO form as extended text and cast it."""
+    date8 = _digits(F.regexp_extract(text, _ISO_FORM, 1))
+    time_part = F.regexp_extract(text, _ISO_FORM, 2)
+    hhmmss = F.rpad(_digits(F.regexp_replace(time_part, r"\..*$", "")), 6, "0")
+    fraction = F.regexp_extract(time_part, r"(\.[0-9]+)$", 1)
+    zone = F.regexp_extract(text, _ISO_FORM, 3)
+    canonical = F.concat(
         F.substring(date8, 1, 4), F.lit("-"), F.substring(date8, 5, 2), F.lit("-"), F.substring(date8, 7, 2),
-        F.lit(" "), F.substring(hhmmss, 1, 2), F.lit(":"), F.substring(hhmmss, 3, 2), F.lit(":"),
-        F.substring(hhmmss, 5, 2), F.lit("."), frac, offset,
+        F.lit("T"), F.substring(hhmmss, 1, 2), F.lit(":"), F.substring(hhmmss, 3, 2), F.lit(":"),
+        F.substring(hhmmss, 5, 2), fraction, F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
+    return canonical.try_cast("timestamp")
 
 
 def parse_event_time(text: Column) -> Column:
@@ -59,22 +81,11 @@ def parse_event_time(text: Column) -> Column:
     Text containing 'UTC' must be exactly ``Y-M-D h:m:s UTC``; anything else
     must be an ISO-8601 calendar date with an optional time and offset.
     """
-    utc_form = F.try_to_timestamp(
-        F.concat(F.regexp_replace(text, " UTC$", ""), F.lit("+00:00")),
-        F.lit("yyyy-M-d H:m:sXXX"),
-    )
-    date8 = _digits(F.regexp_extract(text, _ISO_FORM, 1))
-    time_part = F.regexp_extract(text, _ISO_FORM, 2)
-    time_main = _digits(F.regexp_replace(time_part, r"\..*$", ""))
-    fraction = F.regexp_extract(time_part, r"\.([0-9]+)$", 1)
-    zone = F.regexp_extract(text, _ISO_FORM, 3)
-    iso_form = F.try_to_timestamp(
-        _canonical(date8, F.when(time_main == "", F.lit("0000")).otherwise(time_main), fraction, zone),
-        F.lit(_CANONICAL),
-    )
+    utc_form = F.concat(F.substring(text, 1, F.length(text) - 4), F.lit("Z")).try_cast("timestamp")
     return (
         F.when(text.contains("UTC"), F.when(text.rlike(_UTC_FORM), utc_form))
-        .when(text.rlike(_ISO_FORM), iso_form)
+        .when(text.rlike(_ISO_EXTENDED_FORM), _cast_utc(text))
+        .when(text.rlike(_ISO_FORM), _from_basic(text))
     )
 
 
@@ -83,16 +94,7 @@ def parse_message_time(text: Column) -> Column:
 
     A fraction and 'Z' or an offset are optional; no offset means UTC.
     """
-    date8 = _digits(F.regexp_extract(text, _MESSAGE_FORM, 1))
-    hhmm = _digits(F.regexp_extract(text, _MESSAGE_FORM, 2))
-    ss = F.regexp_extract(text, _MESSAGE_FORM, 3)
-    fraction = F.regexp_extract(text, _MESSAGE_FORM, 4)
-    zone = F.regexp_extract(text, _MESSAGE_FORM, 5)
-    parsed = F.try_to_timestamp(
-        _canonical(date8, F.concat(hhmm, F.when(ss == "", F.lit("00")).otherwise(ss)), fraction, zone),
-        F.lit(_CANONICAL),
-    )
-    return F.when(text.rlike(_MESSAGE_FORM), parsed)
+    return F.when(text.rlike(_MESSAGE_FORM), _cast_utc(text))
 
 
 # Rendering used in messages and documents: six fraction digits and an

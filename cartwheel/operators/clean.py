@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.functions.codec import decode_value, is_json_object, value_text
+from cartwheel.functions.codec import is_json_object, parse_value, typed_fields, value_text
 from cartwheel.functions.numbers import acceptable_magnitude
 from cartwheel.operators.common import percent
 
@@ -27,10 +27,14 @@ def decoded_with_log(log: DataFrame) -> DataFrame:
     Keeps ``partition``, ``offset``, ``value`` and the append time as
     ``appended_at``; later projections prune what they do not use.
     """
-    return log.select(
+    # The parsed struct comes out of a one-element generator: it is computed
+    # once per message and filters on its fields stay above it instead of
+    # being pushed down as one more JSON parse per referenced field.
+    parsed = log.select(
         "partition", "offset", "value", F.col("timestamp").alias("appended_at"),
-        decode_value(F.col("value")).alias("_e"),
-    ).select("partition", "offset", "value", "appended_at", "_e.*")
+        F.explode(F.array(parse_value(F.col("value")))).alias("_j"),
+    )
+    return parsed.select("partition", "offset", "value", "appended_at", *typed_fields(F.col("_j")))
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
