@@ -4,8 +4,8 @@ Steps, each a distributed Spark job:
 
 1. fix the log's input once (the file listing, or Kafka offsets) and fail
    on an empty log, leaving the store untouched;
-2. decode and clean; counts for the quality report are observed during the
-   archive write instead of in separate passes;
+2. decode and clean; the quality report counts come from the log and the
+   written archive folder (Parquet footers, no data read);
 3. overwrite the run-date archive folder with the cleaned events; the
    written folder then feeds the profile aggregate, which cuts the lineage
    back to JSON decoding;
@@ -23,8 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schemas
 from cartwheel.operators import clean, profiles, reports
@@ -61,19 +60,13 @@ def run_processing(spark: SparkSession, log: DataFrame, store: ProfileStore, arc
         raise EmptyLogError("the message log is empty")
     errors: list[str] = []
 
-    quality_obs = Observation("clean_quality")
-    decoded = clean.decoded_with_log(log).observe(
-        quality_obs,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(clean.keep_condition()).alias("rows_out"),
-    )
-    cleaned = clean.clean_decoded(decoded).select(*schemas.EVENT_FIELDS)
+    cleaned = clean.clean_events(log).select(*schemas.EVENT_FIELDS)
 
     quality = None
     try:
         written = write_run_date(cleaned, archive_path, run_date)
         events = spark.read.schema(schemas.EVENT).parquet(written)
-        quality = dict(quality_obs.get)
+        quality = {"rows_in": log.count(), "rows_out": events.count()}
     except Exception as exc:
         errors.append(f"archive write failed: {exc}")
         written = None
