@@ -31,7 +31,7 @@ from cartwheel.operators.common import DEFAULT_AS_OF, to_date
 from cartwheel.session import run_folder, use_utc
 from cartwheel.sinks.archive import write_run_date
 from cartwheel.sinks.profile_store import ProfileStore
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_table, spread
 
 
 class EmptyLogError(RuntimeError):
@@ -109,7 +109,7 @@ def process_events(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     work = run_folder(spark, "process_events")
     store = ProfileStore(f"{work}/store")
     run_processing(
-        spark, read_table(spark, tables_dir, "log_messages"), store, f"{work}/archive", work,
+        spark, spread(read_table(spark, tables_dir, "log_messages")), store, f"{work}/archive", work,
         run_date=run_date, as_of=as_of, current_store=read_table(spark, tables_dir, "profile_store"),
     )
     return store.read(spark)

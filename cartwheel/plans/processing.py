@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import clean, profiles
 from cartwheel.operators.common import DEFAULT_AS_OF, to_date
 from cartwheel.session import use_utc
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_table, spread
 
 # Run date whose archived events the default profile run reads.
 DEFAULT_PROFILE_RUN_DATE = date(2024, 1, 31)
@@ -26,7 +26,7 @@ def archive_partition(archive: DataFrame, run_date: date | datetime | str) -> Da
 
 def log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "log_messages")
+    return spread(read_table(spark, tables_dir, "log_messages"))
 
 
 def cleaned_log(spark: SparkSession, tables_dir: str) -> DataFrame:
