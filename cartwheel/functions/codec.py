@@ -69,14 +69,6 @@ def typed_fields(parsed: Column) -> list[Column]:
     ]
 
 
-def decode_value(value: Column) -> Column:
-    """Message value bytes -> struct of the canonical fields (see module doc).
-
-    Convenience for single expressions; DataFrame code should project
-    ``parse_value`` first and then ``typed_fields``.
-    """
-    return F.struct(*typed_fields(parse_value(value)))
-
 
 def is_json_object(value: Column) -> Column:
     """True when the bytes hold one well-formed JSON object."""

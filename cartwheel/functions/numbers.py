@@ -25,7 +25,3 @@ def number_value(text: Column) -> Column:
 def acceptable_magnitude(value: Column) -> Column:
     """Finite and below the price limit in magnitude (NULL -> NULL)."""
     return ~F.isnan(value) & (F.abs(value) < F.lit(PRICE_LIMIT))
-
-
-def is_plain_number(text: Column) -> Column:
-    return number_value(text).isNotNull()

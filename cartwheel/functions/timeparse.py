@@ -102,10 +102,6 @@ def parse_message_time(text: Column) -> Column:
 ISO_OUTPUT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
-def format_iso(ts: Column) -> Column:
-    """TIMESTAMP -> ISO-8601 text in the session zone (UTC in every job)."""
-    return F.date_format(ts, ISO_OUTPUT_PATTERN)
-
 
 def epoch_seconds_toward_zero(ts: Column) -> Column:
     """Whole seconds since the epoch, truncated toward zero (not floored)."""

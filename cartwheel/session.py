@@ -68,7 +68,3 @@ def local_session(cores: int = 8, app: str = "cartwheel", **conf: str) -> SparkS
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
-
-
-def new_id() -> str:
-    return uuid.uuid4().hex

@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.operators.common import to_date
@@ -34,20 +33,6 @@ def write_run_date(events: DataFrame, archive_path: str, run_date: date | dateti
     return target
 
 
-def append_by_date(events: DataFrame, archive_path: str, day_column: str) -> None:
-    """Append events into the date folders named by a DATE column."""
-    (
-        events.select(
-            *schemas.EVENT_FIELDS,
-            F.date_format(day_column, "yyyy").alias("year"),
-            F.date_format(day_column, "MM").alias("month"),
-            F.date_format(day_column, "dd").alias("day"),
-        )
-        .write.mode("append")
-        .partitionBy(*schemas.ARCHIVE_PARTITIONS)
-        .parquet(archive_path)
-    )
-
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The whole archive with ``year``, ``month``, ``day`` as zero-padded text."""
