@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel import schemas
 from cartwheel.operators import clean, profiles, reports
 from cartwheel.operators.common import DEFAULT_AS_OF, to_date
+from cartwheel.plans.processing import CUSTOMER_PROFILES_SQL as _RUN_DATE_PROFILES
+from cartwheel.plans.processing import NEW_PROFILES_SQL as _NEW_PROFILES
 from cartwheel.session import run_folder, use_utc
 from cartwheel.sinks.archive import write_run_date
 from cartwheel.sinks.profile_store import ProfileStore
@@ -124,3 +126,19 @@ def profile_upsert(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     store.upsert(spark, customer_profiles(spark, tables_dir, as_of=as_of),
                  current=read_table(spark, tables_dir, "profile_store"))
     return store.read(spark)
+
+
+# Reference SQL (DuckDB dialect): the store after a run is every stored row
+# of a user without a new profile plus every new profile.
+
+PROCESS_EVENTS_SQL = f"""
+WITH p AS ({_NEW_PROFILES})
+SELECT * FROM profile_store s WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = s.user_id)
+UNION ALL SELECT * FROM p
+"""
+
+PROFILE_UPSERT_SQL = f"""
+WITH p AS ({_RUN_DATE_PROFILES})
+SELECT * FROM profile_store s WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = s.user_id)
+UNION ALL SELECT * FROM p
+"""

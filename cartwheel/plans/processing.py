@@ -235,3 +235,16 @@ SELECT user_id,
        ELSE 'New/Inactive' END AS customer_segment
 FROM profile_store
 """
+
+MESSAGE_DECODE_FAILURES_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL})
+SELECT "partition", "offset",
+  CASE WHEN NOT is_object THEN 'malformed'
+       WHEN user_id IS NULL THEN 'missing_user_id'
+       WHEN event_type IS NULL THEN 'missing_event_type'
+       WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+       WHEN event_type NOT IN ('view', 'cart', 'purchase', 'remove_from_cart') THEN 'unknown_event_type'
+       ELSE 'invalid_price' END AS reason,
+  CASE WHEN value IS NOT NULL THEN decode(value) END AS value
+FROM decoded WHERE NOT coalesce({KEEP_RULE_SQL}, false)
+"""
