@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 # then about five standard deviations wide.
 DISTINCT_RSD = 0.01
 
-# Accuracy of percentile_approx: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of percentile_approx: rank error at most n / accuracy, a tenth of
+# the 1% rank error the quantiles promise; the summary per group stays small.
+QUANTILE_ACCURACY = 1_000
 QUANTILES = [0.5, 0.9, 0.99]
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.operators.common import as_of_column
-from cartwheel.sources.files import path_exists
+from cartwheel.sources.files import fs_and_path, path_exists
 
 DEFAULT_TOPIC = "raw_events"
 DEFAULT_PARTITIONS = 3
@@ -55,6 +55,39 @@ class EventLog:
     def write_path(self, write_id: str) -> str:
         return f"{self.path}/write={write_id}"
 
+    def _latest_write(self, spark: SparkSession, exclude: str) -> str | None:
+        """The committed write folder whose commit is newest."""
+        latest, latest_time = None, -1
+        fs, root = fs_and_path(spark, self.path)
+        if not fs.exists(root):
+            return None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("write=") or name == f"write={exclude}":
+                continue
+            marker = status.getPath().suffix("/_SUCCESS")
+            if fs.exists(marker):
+                committed = fs.getFileStatus(marker).getModificationTime()
+                if committed > latest_time:
+                    latest, latest_time = name, committed
+        return latest
+
+    def _next_offset(self, spark: SparkSession, write_id: str):
+        """One past the highest offset so far, as a scalar Column.
+
+        Offsets grow with every write, so only the newest committed write is
+        read; a log written by other tools (no write folders) is scanned.
+        """
+        if not self.exists(spark):
+            return F.lit(0).cast("long")
+        latest = self._latest_write(spark, exclude=write_id)
+        existing = spark.read.schema(schemas.LOG).parquet(self.path)
+        if "write" in existing.columns:
+            if latest is None:
+                return F.lit(0).cast("long")
+            existing = existing.filter(F.col("write") == latest.split("=", 1)[1])
+        return existing.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).scalar()
+
     def append(self, spark: SparkSession, messages: DataFrame,
                appended_at: datetime | str | None = None, write_id: str | None = None) -> bool:
         """Append ``(key, value)`` rows as one all-or-nothing write.
@@ -68,13 +101,7 @@ class EventLog:
         target = self.write_path(write_id)
         if path_exists(spark, f"{target}/_SUCCESS"):
             return False
-        if self.exists(spark):
-            existing = spark.read.schema(schemas.LOG).parquet(self.path)
-            if "write" in existing.columns:
-                existing = existing.filter(F.col("write") != write_id)
-            next_offset = existing.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).scalar()
-        else:
-            next_offset = F.lit(0).cast("long")
+        next_offset = self._next_offset(spark, write_id)
         row_id = F.monotonically_increasing_id()
         partition = F.when(
             F.col("key").isNotNull(), F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions))

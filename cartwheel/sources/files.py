@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` and the path itself."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -13,13 +14,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder ([] when it is absent)."""
-    fs, p = _fs_and_path(spark, path)
+    fs, p = fs_and_path(spark, path)
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
