@@ -144,3 +144,24 @@ def test_processing_job_and_empty_log(spark, scratch):
     assert store.read(spark).count() == 2
     again = run_processing(spark, log, store, os.path.join(scratch, "archive"), scratch, as_of=AS_OF)
     assert sorted(map(tuple, store.read(spark).collect())) == sorted(map(tuple, spark.read.parquet(again.store_path).collect()))
+
+
+def test_favourite_mode_and_bad_time_reject(spark):
+    from cartwheel.operators import normalize
+
+    # Shop events made up for the test.
+    views = [("u1", "view", f"2024-01-0{d} 10:00:00 UTC", cat, brand) for d, cat, brand in
+             [(1, "b", "x"), (2, "a", "y"), (3, "b", "y"), (4, "a", "z"), (5, None, "z")]]
+    views += [("u1", "cart", "2024-01-06 10:00:00 UTC", "c", "c"), ("u1", "cart", "2024-01-07 10:00:00 UTC", "c", "c"),
+              ("u2", "cart", "2024-01-01 10:00:00 UTC", "c", "c"), ("u2", "view", "not a time", "d", "d")]
+    raw = spark.createDataFrame(
+        [(i, t, kind, "p1", "c1", cat, brand, "1.0", user, "s1") for i, (user, kind, t, cat, brand) in enumerate(views)],
+        "row_seq long, event_time string, event_type string, product_id string, category_id string, "
+        "category_code string, brand string, price string, user_id string, user_session string")
+    events = normalize.normalize_events(raw, AS_OF)
+    got = {r["user_id"]: r for r in profiles.customer_profiles(clean.flatten_events(events), AS_OF,
+                                                               favourite="mode").collect()}
+    assert (got["u1"]["most_viewed_category"], got["u1"]["most_viewed_brand"]) == ("a", "y")
+    assert (got["u2"]["most_viewed_category"], got["u2"]["most_viewed_brand"]) == ("d", "d")
+    rejected = normalize.normalize_events(raw, AS_OF, on_bad_time="reject")
+    assert rejected.count() == len(views) - 1
