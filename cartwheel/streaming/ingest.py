@@ -39,7 +39,7 @@ def stream_ingest(spark: SparkSession, raw_stream: DataFrame, log: EventLog, che
     report = VersionedTable(report_path, BATCH_REPORT_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        judged = validate.with_reason(batch)
+        judged = validate.with_reason(batch).persist()
         counts = judged.agg(
             F.count(F.lit(1)).alias("processed"),
             F.count_if(F.col("reason") == validate.VALID).alias("valid"),
@@ -51,5 +51,6 @@ def stream_ingest(spark: SparkSession, raw_stream: DataFrame, log: EventLog, che
             BATCH_REPORT_SCHEMA,
         )
         report.merge(spark, row, ["batch_id"])
+        judged.unpersist()
 
     return start(raw_stream.writeStream.foreachBatch(publish), checkpoint, available_now, interval, name)

@@ -112,3 +112,51 @@ def test_continuous_health_windows(spark, scratch):
     assert [(r["services"], r["healthy"]) for r in got] == [(3, 3), (3, 2), (3, 3), (3, 3)]
     assert [r["overall_status"] for r in got] == [
         "All Systems Operational", "Partial System Outage", "All Systems Operational", "All Systems Operational"]
+
+
+def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
+    from cartwheel.plans.ingest import read_back, run_ingest
+    from cartwheel.sources.csv_events import stream_event_csv
+    from cartwheel.sources.event_log import EventLog
+    from cartwheel.streaming.ingest import stream_ingest
+
+    # Raw CSV lines made up for the test, with rejects in every file.
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+
+    def lines(start):
+        out = []
+        for i in range(start, start + 5):
+            kind = "view" if i % 4 else "VIEW"
+            out.append(f"2024-01-0{1 + i % 9} 10:00:00 UTC,{kind},p{i},c,cat,\"b, {i}\",{i}.5,u{i % 3},s{i}\n")
+        return header + "".join(out)
+
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    for n in range(2):
+        with open(os.path.join(incoming, f"f{n}.csv"), "w") as f:
+            f.write(lines(n * 5))
+    log = EventLog(os.path.join(scratch, "log"))
+    checkpoint = os.path.join(scratch, "ck")
+    report = os.path.join(scratch, "report")
+    as_of = datetime(2024, 2, 1, tzinfo=timezone.utc)
+    stream_ingest(spark, stream_event_csv(spark, incoming, max_files_per_trigger=1), log, checkpoint, report,
+                  as_of=as_of).awaitTermination()
+    for n in range(2, 4):
+        with open(os.path.join(incoming, f"f{n}.csv"), "w") as f:
+            f.write(lines(n * 5))
+    stream_ingest(spark, stream_event_csv(spark, incoming, max_files_per_trigger=1), log, checkpoint, report,
+                  as_of=as_of).awaitTermination()
+    streamed = read_back(log.read(spark))
+
+    whole = os.path.join(scratch, "whole.csv")
+    with open(whole, "w") as f:
+        f.write(header + "".join(lines(n * 5)[len(header):] for n in range(4)))
+    batch_log = EventLog(os.path.join(scratch, "batch-log"))
+    run_ingest(spark, whole, batch_log, as_of=as_of)
+    expected = read_back(batch_log.read(spark))
+    assert streamed.count() == expected.count() == 15
+    assert streamed.exceptAll(expected).count() == 0
+
+    replay = spark.createDataFrame([(b"k", b"{}")], "key binary, value binary")
+    assert not log.append(spark, replay, appended_at=as_of, write_id="ingest-000000000")
+    assert log.read(spark).count() == 15
