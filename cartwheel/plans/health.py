@@ -19,30 +19,37 @@ def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_service_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged probe (one per round and service) with its health status."""
     return health.classify_service_health(_probes(spark, tables_dir))
 
 
 def overall_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each monitoring round rated by its share of healthy services."""
     return health.overall_health(classify_service_health(spark, tables_dir))
 
 
 def health_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring rounds per overall status."""
     return health.health_status_counts(overall_health(spark, tables_dir))
 
 
 def incomplete_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured services a monitoring round has no probe for."""
     return health.incomplete_checks(_probes(spark, tables_dir), _targets(spark, tables_dir))
 
 
 def service_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probes, healthy probes and availability percentage per service."""
     return health.service_availability(classify_service_health(spark, tables_dir))
 
 
 def service_outage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal runs of consecutive non-healthy probes per service."""
     return health.service_outage_intervals(classify_service_health(spark, tables_dir))
 
 
 def service_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each configured service with its latest probe time and status."""
     return health.service_latest_status(classify_service_health(spark, tables_dir), _targets(spark, tables_dir))
 
 

@@ -16,73 +16,90 @@ from cartwheel.sources.tables import read_table
 
 
 def event_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned log events per event type."""
     return reports.event_type_distribution(cleaned_log(spark, tables_dir))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers per segment among the profiles a processing run builds from the log."""
     return reports.segment_distribution(new_profiles(spark, tables_dir, as_of))
 
 
 def revenue_summary(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Total and mean revenue per customer and mean conversion of a processing run."""
     return reports.revenue_summary(new_profiles(spark, tables_dir, as_of))
 
 
 def store_segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per stored segment text across the whole profile store."""
     use_utc(spark)
     return reports.share_by(read_table(spark, tables_dir, "profile_store"), "customer_segment")
 
 
 def segment_changes(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Users whose new profile enters the store or changes their stored segment."""
     return reports.segment_changes(new_profiles(spark, tables_dir, as_of),
                                    read_table(spark, tables_dir, "profile_store"))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str,
                              as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """The 100 customers with the highest positive revenue in a processing run."""
     return reports.top_customers_by_revenue(new_profiles(spark, tables_dir, as_of))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, time span, purchases, revenue and products of every customer session."""
     return reports.session_summary(cleaned_log(spark, tables_dir))
 
 
 def brand_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, revenue and distinct buyers per brand."""
     return reports.brand_revenue(cleaned_log(spark, tables_dir))
 
 
 def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, revenue and distinct buyers per category code."""
     return reports.category_revenue(cleaned_log(spark, tables_dir))
 
 
 def product_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, carts, removals, purchases and distinct users per product."""
     return reports.product_event_counts(cleaned_log(spark, tables_dir))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users, events and purchasers per UTC day of event time."""
     return reports.daily_active_users(cleaned_log(spark, tables_dir))
 
 
 def hourly_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per UTC hour of event time and event type."""
     return reports.hourly_event_volume(cleaned_log(spark, tables_dir))
 
 
 def top_products_by_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most purchased products with their revenue."""
     return reports.top_products_by_purchases(cleaned_log(spark, tables_dir))
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids carried by two or more cleaned events (retries or collisions)."""
     return reports.duplicate_event_ids(clean.clean_events_with_log(log_events(spark, tables_dir)))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per event day, events appended more than ``threshold`` after they happened."""
     return reports.late_event_report(clean.clean_events_with_log(log_events(spark, tables_dir)), threshold)
 
 
 def category_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, purchases and purchases per view for each category code."""
     return reports.category_conversion(cleaned_log(spark, tables_dir))
 
 
 def archive_daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per archived run date and event type."""
     use_utc(spark)
     return reports.archive_daily_event_counts(read_table(spark, tables_dir, "event_archive"))
 
