@@ -219,3 +219,33 @@ def segment_changes(new_profiles: DataFrame, store: DataFrame) -> DataFrame:
         .filter(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
         .select("user_id", "old_segment", "new_segment")
     )
+
+
+def daily_conversion_funnel(events: DataFrame) -> DataFrame:
+    """Per UTC event day: distinct users who viewed, added to cart and
+    purchased, with view-to-cart and cart-to-purchase rates (0.0 on zero
+    denominators). A user counts at every step they reached that day."""
+    def users_with(kind: str) -> Column:
+        return F.count_distinct(F.when(_is(kind), F.col("user_id")))
+
+    return (
+        events.groupBy(F.to_date("timestamp").alias("event_date"))
+        .agg(users_with("view").alias("viewers"), users_with("cart").alias("cart_adders"),
+             users_with("purchase").alias("buyers"))
+        .withColumn("view_to_cart", F.coalesce(F.try_divide(F.col("cart_adders"), F.col("viewers")), F.lit(0.0)))
+        .withColumn("cart_to_purchase", F.coalesce(F.try_divide(F.col("buyers"), F.col("cart_adders")), F.lit(0.0)))
+    )
+
+
+def store_segment_drift(store: DataFrame) -> DataFrame:
+    """Stored segment against the segment the current rules give each stored
+    row, with the number of customers per pair."""
+    from cartwheel.operators.profiles import segment_column
+
+    recomputed = segment_column(F.col("total_purchases"), F.col("total_revenue"),
+                                F.col("total_views"), F.col("total_cart_additions"))
+    return (
+        store.groupBy(F.col("customer_segment").alias("stored_segment"), recomputed.alias("rule_segment"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .withColumn("matches", F.col("stored_segment").eqNullSafe(F.col("rule_segment")))
+    )

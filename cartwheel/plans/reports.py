@@ -232,3 +232,42 @@ SELECT make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTE
        count(*)::BIGINT AS events, count(DISTINCT user_id)::BIGINT AS users
 FROM event_archive GROUP BY 1, 2
 """
+
+
+def daily_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers, cart adders and buyers per UTC day with step conversion rates."""
+    return reports.daily_conversion_funnel(cleaned_log(spark, tables_dir))
+
+
+def store_segment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored segments against the current segment rules, with customer counts."""
+    use_utc(spark)
+    return reports.store_segment_drift(read_table(spark, tables_dir, "profile_store"))
+
+
+DAILY_CONVERSION_FUNNEL_SQL = f"""
+WITH {_CLEANED},
+d AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+             count(DISTINCT user_id) FILTER (WHERE event_type = 'view')::BIGINT AS viewers,
+             count(DISTINCT user_id) FILTER (WHERE event_type = 'cart')::BIGINT AS cart_adders,
+             count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase')::BIGINT AS buyers
+      FROM cleaned GROUP BY 1)
+SELECT event_date, viewers, cart_adders, buyers,
+       CASE WHEN viewers = 0 THEN 0.0 ELSE cart_adders / viewers END AS view_to_cart,
+       CASE WHEN cart_adders = 0 THEN 0.0 ELSE buyers / cart_adders END AS cart_to_purchase
+FROM d
+"""
+
+STORE_SEGMENT_DRIFT_SQL = """
+WITH r AS (
+  SELECT customer_segment AS stored_segment,
+    CASE WHEN total_purchases >= 5 AND total_revenue >= 1000 THEN 'High Value'
+         WHEN total_purchases >= 2 AND total_revenue >= 100 THEN 'Regular'
+         WHEN total_purchases >= 1 THEN 'Occasional'
+         WHEN total_views >= 10 AND total_cart_additions >= 1 THEN 'Browser'
+         ELSE 'New/Inactive' END AS rule_segment
+  FROM profile_store)
+SELECT stored_segment, rule_segment, count(*)::BIGINT AS customers,
+       stored_segment IS NOT DISTINCT FROM rule_segment AS matches
+FROM r GROUP BY 1, 2
+"""
