@@ -165,3 +165,15 @@ def test_favourite_mode_and_bad_time_reject(spark):
     assert (got["u2"]["most_viewed_category"], got["u2"]["most_viewed_brand"]) == ("d", "d")
     rejected = normalize.normalize_events(raw, AS_OF, on_bad_time="reject")
     assert rejected.count() == len(views) - 1
+
+
+def test_failed_archive_write_is_recorded_not_fatal(spark, scratch):
+    blocked = os.path.join(scratch, "blocked")
+    with open(blocked, "w") as f:
+        f.write("a file where the archive folder should be")
+    store = ProfileStore(os.path.join(scratch, "store"))
+    result = run_processing(spark, _log(spark, [json.dumps(GOOD)]), store, blocked, scratch, as_of=AS_OF)
+    assert result.archive_path is None
+    assert any("archive" in e for e in result.errors)
+    assert result.quality == {"rows_in": 1, "rows_out": 1, "rows_removed": 0, "retained_pct": 100.0}
+    assert store.read(spark).count() == 1
