@@ -1,10 +1,17 @@
 """Approximate analytics with bounded error.
 
-These trade exactness for fixed-size aggregation buffers: HyperLogLog++
-sketches for distinct counts and Greenwald-Khanna summaries for quantiles.
-A buffer's size depends on the requested accuracy only, never on the
-number of rows in a group, so a crawler-sized user or a dominant category
-costs no more memory than any other.
+* Distinct users per day: HyperLogLog++ sketches. There are few groups
+  with large cardinalities, which is where a fixed-size sketch pays off.
+* Distinct values per user: there are many groups, most with few values,
+  so a dense sketch per user (about 13 KB at 1% error) would outweigh the
+  data. Instead each value is replaced by its 64-bit hash and the distinct
+  hashes are counted: the aggregate over (user, hash) pairs is spread over
+  tasks by hash (a crawler-sized user is no problem), spills instead of
+  holding sets, and shuffles fixed-width keys. Its only error is hash
+  collisions, about n^2 / 2^65 for n values of one user. A HyperLogLog++
+  variant is kept as ``method="sketch"``.
+* Quantiles: Greenwald-Khanna summaries whose size depends on the
+  requested accuracy only.
 """
 
 from __future__ import annotations
@@ -34,13 +41,24 @@ def approx_daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile_distinct_counts(events: DataFrame) -> DataFrame:
-    """Estimated distinct sessions, products, categories and brands per user."""
+def _hashed_distinct(c: Column) -> Column:
+    return F.count_distinct(F.when(c.isNotNull(), F.xxhash64(c))).cast("double")
+
+
+def approx_profile_distinct_counts(events: DataFrame, method: str = "hash") -> DataFrame:
+    """Estimated distinct sessions, products, categories and brands per user.
+
+    ``method="hash"`` counts distinct 64-bit value hashes; ``"sketch"`` uses
+    HyperLogLog++ at the module's relative standard deviation.
+    """
+    if method not in ("hash", "sketch"):
+        raise ValueError(f"method must be 'hash' or 'sketch', not {method!r}")
+    estimate = _hashed_distinct if method == "hash" else _approx_distinct
     return events.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        _approx_distinct(F.col("user_session")).alias("approx_sessions"),
-        _approx_distinct(F.col("product.id")).alias("approx_products"),
-        _approx_distinct(F.col("product.category_code")).alias("approx_categories"),
-        _approx_distinct(F.col("product.brand")).alias("approx_brands"),
+        estimate(F.col("user_session")).alias("approx_sessions"),
+        estimate(F.col("product.id")).alias("approx_products"),
+        estimate(F.col("product.category_code")).alias("approx_categories"),
+        estimate(F.col("product.brand")).alias("approx_brands"),
     )
 
 

@@ -27,13 +27,17 @@ def test_daily_users_within_five_percent(spark, tables):
         assert abs(r["approx_users"] - exact[r["event_date"]]) <= 0.05 * exact[r["event_date"]]
 
 
-def test_profile_distinct_counts_within_five_percent(spark, tables):
+@pytest.mark.parametrize("method", ["hash", "sketch"])
+def test_profile_distinct_counts_within_five_percent(spark, tables, method):
     rows = duck(tables).execute(
         f"WITH {CLEANED_EVENTS_CTE} SELECT user_id, count(DISTINCT user_session), count(DISTINCT product.id), "
         "count(DISTINCT product.category_code), count(DISTINCT product.brand) FROM cleaned GROUP BY user_id"
     ).fetchall()
     exact = {r[0]: r[1:] for r in rows}
-    got = approx.approx_profile_distinct_counts(spark, tables).collect()
+    from cartwheel.operators import approx as estimators
+    from cartwheel.plans.processing import cleaned_log
+
+    got = estimators.approx_profile_distinct_counts(cleaned_log(spark, tables), method=method).collect()
     assert {r["user_id"] for r in got} == set(exact)
     for r in got:
         for estimate, truth in zip(r[1:], exact[r["user_id"]]):
