@@ -108,36 +108,92 @@ def incomplete_checks(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def service_outage_intervals(classified: DataFrame) -> DataFrame:
+def _severity() -> Column:
+    return (F.when(F.col("status") == "Down", 4).when(F.col("status") == "Unhealthy", 3)
+            .when(F.col("status") == "Degraded", 2).otherwise(1))
+
+
+def _worst(rank: Column) -> Column:
+    return (F.when(rank == 4, "Down").when(rank == 3, "Unhealthy")
+            .when(rank == 2, "Degraded").otherwise("Unknown"))
+
+
+def service_outage_intervals(classified: DataFrame, bucket: str = "day") -> DataFrame:
     """Maximal runs of consecutive non-healthy probes per service.
 
-    Gaps and islands over each service's probes ordered by (checked_at,
-    check_id): a running count of healthy probes numbers the runs, and the
-    next probe's time closes a run. Both windows share one sort.
+    Probes of a service are ordered by (checked_at, check_id). Runs are
+    found inside (service, time bucket) windows - a running count of
+    healthy probes numbers the runs and the next probe's time closes one -
+    so no task holds a whole service's history. Runs that cross bucket
+    edges are then stitched with a window over one summary row per
+    (service, bucket): a bucket whose first probe is not healthy continues
+    the previous bucket's open run when that bucket ended not healthy.
     """
-    order = Window.partitionBy("service").orderBy("checked_at", "check_id")
-    healthy = (F.col("status") == HEALTHY).cast("int")
-    marked = classified.select(
+    position = F.struct("checked_at", "check_id")
+    healthy = F.col("status") == HEALTHY
+    in_bucket = Window.partitionBy("service", "_bucket").orderBy("checked_at", "check_id")
+    local = classified.select(
         "service", "check_id", "checked_at", "status",
-        F.sum(healthy).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
-        F.lead("checked_at").over(order).alias("_next_at"),
+        F.date_trunc(bucket, "checked_at").alias("_bucket"),
+    ).select(
+        "*",
+        F.sum(healthy.cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_run"),
+        F.lead("checked_at").over(in_bucket).alias("_next_at"),
     )
-    severity = F.when(F.col("status") == "Down", 4).when(F.col("status") == "Unhealthy", 3) \
-        .when(F.col("status") == "Degraded", 2).otherwise(1)
-    position = F.struct("checked_at", "check_id")
-    runs = (
-        marked.filter(F.col("status") != HEALTHY)
-        .groupBy("service", "_run")
-        .agg(
-            F.min("checked_at").alias("started_at"),
-            F.max_by("_next_at", position).alias("ended_at"),
-            F.count(F.lit(1)).alias("failed_probes"),
-            F.max(severity).alias("_worst"),
-        )
+
+    pieces = local.filter(~healthy).groupBy("service", "_bucket", "_run").agg(
+        F.min("checked_at").alias("_started_at"),
+        F.max(position).alias("_last"),
+        F.max_by("_next_at", position).alias("_next_at"),
+        F.count(F.lit(1)).alias("_failed"),
+        F.max(_severity()).alias("_worst"),
+    )
+
+    by_bucket = Window.partitionBy("service").orderBy("_bucket")
+    buckets = local.groupBy("service", "_bucket").agg(
+        F.min_by(healthy, position).alias("_first_healthy"),
+        F.max_by(healthy, position).alias("_last_healthy"),
+        F.sum(healthy.cast("int")).alias("_healthy_count"),
+        F.min("checked_at").alias("_first_at"),
+    ).select(
+        "*",
+        (~F.col("_first_healthy") & ~F.coalesce(F.lag("_last_healthy").over(by_bucket), F.lit(True)))
+        .alias("_continues"),
+        F.lead("_first_at").over(by_bucket).alias("_next_bucket_at"),
+    )
+    # The run open at a bucket's end is carried by the chain of buckets back
+    # to the last one that is not wholly a continuation of its predecessor.
+    passes_through = F.col("_continues") & (F.col("_healthy_count") == 0)
+    buckets = buckets.withColumn(
+        "_chain", F.sum((~passes_through).cast("int")).over(
+            by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    chain = Window.partitionBy("service", "_chain")
+    buckets = buckets.select(
+        "*",
+        F.min("_bucket").over(chain).alias("_origin"),
+        F.min_by("_healthy_count", F.col("_bucket")).over(chain).alias("_origin_run"),
+    ).select(
+        "service", "_bucket", "_continues", "_next_bucket_at",
+        F.lag("_origin").over(by_bucket).alias("_prev_origin"),
+        F.lag("_origin_run").over(by_bucket).alias("_prev_origin_run"),
+    )
+
+    continued = (F.col("_run") == 0) & F.col("_continues")
+    keyed = pieces.join(buckets, ["service", "_bucket"]).select(
+        "*",
+        F.when(continued, F.col("_prev_origin")).otherwise(F.col("_bucket")).alias("_key_bucket"),
+        F.when(continued, F.col("_prev_origin_run")).otherwise(F.col("_run")).alias("_key_run"),
+        F.coalesce(F.col("_next_at"), F.col("_next_bucket_at")).alias("_ends"),
+    )
+    runs = keyed.groupBy("service", "_key_bucket", "_key_run").agg(
+        F.min("_started_at").alias("started_at"),
+        F.max_by("_ends", F.col("_last")).alias("ended_at"),
+        F.sum("_failed").alias("failed_probes"),
+        F.max("_worst").alias("_worst"),
     )
-    worst = F.when(F.col("_worst") == 4, "Down").when(F.col("_worst") == 3, "Unhealthy") \
-        .when(F.col("_worst") == 2, "Degraded").otherwise("Unknown")
-    return runs.select("service", "started_at", "ended_at", "failed_probes", worst.alias("worst_status"))
+    return runs.select("service", "started_at", "ended_at", "failed_probes", _worst(F.col("_worst")).alias("worst_status"))
 
 
 def service_latest_status(classified: DataFrame, targets: DataFrame) -> DataFrame:

@@ -57,3 +57,43 @@ def test_outages_and_latest(spark):
     assert latest["svc"]["status"] == "Down" and latest["idle"]["status"] is None
     missing = health.incomplete_checks(spark.createDataFrame(rows, schemas.PROBE), targets)
     assert missing.count() == 5
+
+
+@pytest.mark.parametrize("bucket", ["minute", "hour", "year"])
+def test_outages_across_bucket_edges_match_brute_force(spark, bucket):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for service in ["a", "b", "c"]:
+        for check in range(400):
+            if rng.random() < 0.1:
+                continue  # a missing probe
+            healthy = rng.random() < (0.3 if (check // 37) % 2 else 0.9)
+            code = 0 if healthy else rng.choice([1, 2])
+            error = "timeout" if (not healthy and rng.random() < 0.3) else None
+            at = T0 + timedelta(seconds=23 * check)
+            rows.append((check, at, service, "tcp", None, code, None, error))
+    classified = health.classify_service_health(spark.createDataFrame(rows, schemas.PROBE))
+    got = sorted(
+        (r["service"], r["started_at"], r["ended_at"], r["failed_probes"], r["worst_status"])
+        for r in health.service_outage_intervals(classified, bucket=bucket).collect()
+    )
+    expected = []
+    for service in ["a", "b", "c"]:
+        probes = sorted((r for r in classified.collect() if r["service"] == service),
+                        key=lambda r: (r["checked_at"], r["check_id"]))
+        run = None
+        for p in probes:
+            if p["status"] != "Healthy":
+                if run is None:
+                    run = [p["checked_at"], 0, set()]
+                run[1] += 1
+                run[2].add(p["status"])
+            elif run is not None:
+                expected.append((service, run[0], p["checked_at"], run[1],
+                                 "Down" if "Down" in run[2] else "Unhealthy"))
+                run = None
+        if run is not None:
+            expected.append((service, run[0], None, run[1], "Down" if "Down" in run[2] else "Unhealthy"))
+    assert got == sorted(expected, key=lambda r: (r[0], r[1]))
