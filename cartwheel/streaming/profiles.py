@@ -17,8 +17,6 @@ replaying a batch rewrites the same rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,22 +45,30 @@ SEGMENT_DISTRIBUTION_SCHEMA = T.StructType([
 
 
 def _rows_for_state(flat: DataFrame) -> DataFrame:
-    def shaped(df: DataFrame, kind: Column, value: Column, is_event: bool) -> DataFrame:
-        def carry(name: str, dtype: str) -> Column:
-            return F.col(name) if is_event else F.lit(None).cast(dtype).alias(name)
-
-        return df.select(
-            "user_id", kind.alias("_kind"), value.cast("string").alias("_value"),
-            carry("event_type", "string"), carry("timestamp", "timestamp"), carry("event_id", "string"),
-            carry("category_code", "string"), carry("brand", "string"), carry("price", "double"),
-        )
-
-    events = shaped(flat, F.lit(EVENT), F.lit(None), True)
-    pairs = [
-        shaped(flat.filter(F.col(column).isNotNull()), F.lit(kind), F.col(column), False)
-        for kind, column, _ in DISTINCT_KINDS
-    ]
-    first_pairs = reduce(DataFrame.unionByName, pairs).dropDuplicates(["user_id", "_kind", "_value"])
+    """Per-event rows plus the first appearance of each (user, kind, value).
+
+    Both come from one pass over the batch each: the pairs are exploded
+    from every event at once, then de-duplicated against the state.
+    """
+    def carry(name: str, dtype: str, is_event: bool) -> Column:
+        return F.col(name) if is_event else F.lit(None).cast(dtype).alias(name)
+
+    carried = [("event_type", "string"), ("timestamp", "timestamp"), ("event_id", "string"),
+               ("category_code", "string"), ("brand", "string"), ("price", "double")]
+    events = flat.select(
+        "user_id", F.lit(EVENT).alias("_kind"), F.lit(None).cast("string").alias("_value"),
+        *[carry(name, dtype, True) for name, dtype in carried],
+    )
+    pairs = flat.select(
+        "user_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("_kind"), F.col(column).cast("string").alias("_value"))
+            for kind, column, _ in DISTINCT_KINDS
+        ])).alias("_pair"),
+    ).select("user_id", "_pair._kind", "_pair._value").filter(F.col("_value").isNotNull())
+    first_pairs = pairs.dropDuplicates(["user_id", "_kind", "_value"]).select(
+        "user_id", "_kind", "_value", *[carry(name, dtype, False) for name, dtype in carried]
+    )
     return events.unionByName(first_pairs)
 
 
