@@ -62,7 +62,7 @@ def run_processing(spark: SparkSession, log: DataFrame, store: ProfileStore, arc
         raise EmptyLogError("the message log is empty")
     errors: list[str] = []
 
-    cleaned = clean.clean_events(log).select(*schemas.EVENT_FIELDS)
+    cleaned = clean.clean_events(spread(log)).select(*schemas.EVENT_FIELDS)
 
     quality = None
     try:
@@ -72,7 +72,7 @@ def run_processing(spark: SparkSession, log: DataFrame, store: ProfileStore, arc
     except Exception as exc:
         errors.append(f"archive write failed: {exc}")
         written = None
-        events = clean.clean_decoded(clean.decoded_with_log(log)).select(*schemas.EVENT_FIELDS)
+        events = cleaned
 
     built = profiles.customer_profiles(clean.flatten_events(events), as_of)
     profiles_path = f"{work_dir}/new_profiles"
@@ -111,7 +111,7 @@ def process_events(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     work = run_folder(spark, "process_events")
     store = ProfileStore(f"{work}/store")
     run_processing(
-        spark, spread(read_table(spark, tables_dir, "log_messages")), store, f"{work}/archive", work,
+        spark, read_table(spark, tables_dir, "log_messages"), store, f"{work}/archive", work,
         run_date=run_date, as_of=as_of, current_store=read_table(spark, tables_dir, "profile_store"),
     )
     return store.read(spark)
