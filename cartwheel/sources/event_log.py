@@ -148,3 +148,17 @@ def kafka_publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> No
         .option("kafka.compression.type", "gzip")
         .save()
     )
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A topic as a stream of log rows, from the earliest retained offset."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()

@@ -187,3 +187,24 @@ def test_ingest_job_appends_and_reports(spark, scratch):
     assert messages.count() == 18
     assert messages.select("partition", "offset").distinct().count() == 18
     assert read_back(messages).filter(F.col("message_key") == F.col("user_id")).count() == 18
+
+
+def test_quoted_line_breaks_need_multiline(spark, scratch):
+    path = os.path.join(scratch, "multi.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # A made-up brand name with a line break inside quotes.
+        f.write('event_time,event_type,product_id,brand,user_id,user_session\n'
+                '2024-01-05 10:00:00 UTC,view,p1,"first\nsecond",u1,s1\n'
+                '2024-01-05 10:01:00 UTC,view,p2,plain,u1,s1\n')
+    rows = csv_event_scan(spark, path, multiline=True).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == [1, 2]
+    assert rows[0]["brand"] == "first\nsecond" and rows[1]["product_id"] == "p2"
+
+
+def test_ingest_writes_rejects_keyed_by_line(spark, scratch):
+    path, _ = _golden(spark, scratch)
+    rejects = os.path.join(scratch, "rejects")
+    result = run_ingest(spark, path, EventLog(os.path.join(scratch, "log")), as_of=AS_OF, rejects_path=rejects)
+    table = spark.read.parquet(rejects)
+    assert table.count() == result.invalid == 5
+    assert sorted(r["line_no"] for r in table.collect()) == [10, 11, 12, 13, 14]

@@ -157,6 +157,13 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert streamed.count() == expected.count() == 15
     assert streamed.exceptAll(expected).count() == 0
 
+    from cartwheel.sinks.versioned import VersionedTable
+    from cartwheel.streaming.ingest import BATCH_REPORT_SCHEMA
+
+    batches = VersionedTable(report, BATCH_REPORT_SCHEMA).read(spark).collect()
+    assert len(batches) == 4
+    assert sum(b["processed"] for b in batches) == 20 and sum(b["invalid"] for b in batches) == 5
+
     replay = spark.createDataFrame([(b"k", b"{}")], "key binary, value binary")
     assert not log.append(spark, replay, appended_at=as_of, write_id="ingest-000000000")
     assert log.read(spark).count() == 15
