@@ -2,7 +2,8 @@
 
 * quality totals: one global aggregate (messages in, events kept);
 * hourly event counts per type: an aggregate keyed by (hour, type) with
-  no watermark, so a late event of any age updates its own hour.
+  no watermark, so a late event of any age updates its own hour;
+* late arrivals per event day, likewise without a watermark.
 
 State is restored from the checkpoint after a restart, so no message is
 counted twice. After each batch the current result is published as a new
@@ -11,6 +12,8 @@ version of a small result table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,3 +63,26 @@ def stream_event_type_counts(spark: SparkSession, log_stream: DataFrame, result_
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)
+
+
+LATE_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("late_events", T.LongType()),
+    T.StructField("max_delay_seconds", T.LongType()),
+])
+
+
+def stream_late_event_report(spark: SparkSession, log_stream: DataFrame, result_path: str, checkpoint: str,
+                             threshold: timedelta = timedelta(hours=1), name: str = "late",
+                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Per event day, events appended more than ``threshold`` after they
+    happened and the worst delay, kept current over the stream. A day's row
+    is updated whenever a late event of that day arrives, however old."""
+    counts = reports.late_event_report(clean.clean_events_with_log(log_stream), threshold)
+    table = VersionedTable(result_path, LATE_SCHEMA)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        table.merge(spark, changed, ["event_date"])
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
+    return start(writer, checkpoint, available_now, interval, name)

@@ -80,12 +80,19 @@ def test_report_streams_and_archive_equal_batch(spark, scratch):
             spark, stream, os.path.join(scratch, "hourly"), os.path.join(scratch, "ck-h")).awaitTermination()
         stream = stream_log_folder(spark, source, max_files_per_trigger=1)
         stream_archive(spark, stream, os.path.join(scratch, "archive"), os.path.join(scratch, "ck-a")).awaitTermination()
+        stream = stream_log_folder(spark, source, max_files_per_trigger=1)
+        report_stream.stream_late_event_report(
+            spark, stream, os.path.join(scratch, "late"), os.path.join(scratch, "ck-l")).awaitTermination()
     log = spark.read.parquet(source)
     quality = VersionedTable(os.path.join(scratch, "quality"), report_stream.QUALITY_SCHEMA).read(spark)
     assert quality.collect() == clean.quality_report(log).collect()
     hourly = VersionedTable(os.path.join(scratch, "hourly"), report_stream.HOURLY_SCHEMA).read(spark)
     assert sorted(map(tuple, hourly.collect())) == \
         sorted(map(tuple, reports.hourly_event_volume(clean.clean_events(log)).collect()))
+    late = VersionedTable(os.path.join(scratch, "late"), report_stream.LATE_SCHEMA).read(spark)
+    expected_late = reports.late_event_report(clean.clean_events_with_log(log))
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, expected_late.collect()))
+    assert late.count() > 0
     archived = spark.read.parquet(os.path.join(scratch, "archive"))
     assert archived.count() == clean.clean_events(log).count()
     assert sorted(r["day"] for r in archived.select("day").distinct().collect()) == [10, 12]
