@@ -47,12 +47,14 @@ def probe_status() -> Column:
 def classify_service_health(probes: DataFrame) -> DataFrame:
     """One row per (check_id, service) with its status.
 
-    Rows logged twice are identical, so one of each pair is kept.
+    Rows logged twice are identical copies, so classifying first and keeping
+    distinct classified rows leaves one per (check_id, service); the
+    de-duplication is a hash aggregate over five short columns (long error
+    texts never become keys).
     """
-    return (
-        probes.dropDuplicates(["check_id", "service"])
-        .select("check_id", "service", "checked_at", "probe_type", probe_status().alias("status"))
-    )
+    return probes.select(
+        "check_id", "service", "checked_at", "probe_type", probe_status().alias("status")
+    ).distinct()
 
 
 def overall_status(healthy: Column, services: Column) -> Column:
