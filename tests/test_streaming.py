@@ -106,11 +106,13 @@ def test_continuous_health_windows(spark, scratch):
         for s in range(3):
             code = 1 if (check == 2 and s == 0) else 0
             rows.append((check, at + timedelta(seconds=s), f"s{s}", "tcp", None, code, None, None))
-    spark.createDataFrame(rows[:9], schemas.PROBE).coalesce(1).write.mode("append").parquet(folder)
-    spark.createDataFrame(rows[9:], schemas.PROBE).coalesce(1).write.mode("append").parquet(folder)
-    stream = spark.readStream.schema(schemas.PROBE).option("maxFilesPerTrigger", "1").parquet(folder)
-    continuous_health(spark, stream, os.path.join(scratch, "latest"), os.path.join(scratch, "result"),
-                      os.path.join(scratch, "ck")).awaitTermination()
+    for part in (rows[:9], rows[9:]):
+        # Each part arrives after the previous run stopped; the second run
+        # resumes from the checkpoint.
+        spark.createDataFrame(part, schemas.PROBE).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schemas.PROBE).option("maxFilesPerTrigger", "1").parquet(folder)
+        continuous_health(spark, stream, os.path.join(scratch, "latest"), os.path.join(scratch, "result"),
+                          os.path.join(scratch, "ck")).awaitTermination()
     got = VersionedTable(os.path.join(scratch, "result"), WINDOW_STATUS_SCHEMA).read(spark) \
         .orderBy("window_start").collect()
     # Rounds start every 20 s, so the 30 s windows hold rounds {0, 1}, {2},
