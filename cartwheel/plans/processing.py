@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import clean, profiles
 from cartwheel.operators.common import DEFAULT_AS_OF, to_date
-from cartwheel.session import use_utc
+from cartwheel.session import run_folder, use_utc
+from cartwheel.sinks.documents import DEFAULT_INDEX
+from cartwheel.sinks.documents import profile_documents as render_documents
+from cartwheel.sinks.quarantine import write_table
 from cartwheel.sources.tables import read_table, spread
 
 # Run date whose archived events the default profile run reads.
@@ -72,9 +75,6 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table of dropped messages and return it."""
-    from cartwheel.session import run_folder
-    from cartwheel.sinks.quarantine import write_table
-
     failures = clean.message_decode_failures(log_events(spark, tables_dir))
     path = write_table(failures, f"{run_folder(spark, 'message_decode_failures')}/quarantine")
     return spark.read.parquet(path)
@@ -82,9 +82,7 @@ def message_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_documents(spark: SparkSession, tables_dir: str, index: str | None = None) -> DataFrame:
     """The default profile run rendered as store documents."""
-    from cartwheel.sinks.documents import DEFAULT_INDEX, profile_documents as render
-
-    return render(customer_profiles(spark, tables_dir), index or DEFAULT_INDEX)
+    return render_documents(customer_profiles(spark, tables_dir), index or DEFAULT_INDEX)
 
 
 def resegment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
