@@ -56,20 +56,35 @@ class EventLog:
         return f"{self.path}/write={write_id}"
 
     def _latest_write(self, spark: SparkSession, exclude: str) -> str | None:
-        """The committed write folder whose commit is newest."""
-        latest, latest_time = None, -1
+        """The committed write folder whose commit is newest.
+
+        Folders are visited from the most recently modified (a commit
+        touches its folder) and the first committed one wins, so a log with
+        many writes costs one listing and usually one marker check. Object
+        stores report no folder times; there the commit markers' own times
+        are compared.
+        """
         fs, root = fs_and_path(spark, self.path)
         if not fs.exists(root):
             return None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("write=") or name == f"write={exclude}":
-                continue
+        folders = [
+            status for status in fs.listStatus(root)
+            if status.isDirectory() and status.getPath().getName().startswith("write=")
+            and status.getPath().getName() != f"write={exclude}"
+        ]
+        if any(status.getModificationTime() > 0 for status in folders):
+            folders.sort(key=lambda status: status.getModificationTime(), reverse=True)
+            for status in folders:
+                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    return status.getPath().getName()
+            return None
+        latest, latest_time = None, -1
+        for status in folders:
             marker = status.getPath().suffix("/_SUCCESS")
             if fs.exists(marker):
                 committed = fs.getFileStatus(marker).getModificationTime()
                 if committed > latest_time:
-                    latest, latest_time = name, committed
+                    latest, latest_time = status.getPath().getName(), committed
         return latest
 
     def _next_offset(self, spark: SparkSession, write_id: str):
