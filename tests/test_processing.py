@@ -177,3 +177,12 @@ def test_failed_archive_write_is_recorded_not_fatal(spark, scratch):
     assert any("archive" in e for e in result.errors)
     assert result.quality == {"rows_in": 1, "rows_out": 1, "rows_removed": 0, "retained_pct": 100.0}
     assert store.read(spark).count() == 1
+
+
+def test_hashed_distinct_profiles_equal_exact(spark, data_root):
+    from cartwheel.plans.processing import cleaned_log
+
+    flat = clean.flatten_events(cleaned_log(spark, os.path.join(data_root, "odd")))
+    exact = profiles.customer_profiles(flat, AS_OF).collect()
+    hashed = profiles.customer_profiles(flat, AS_OF, distinct="hashed").collect()
+    assert sorted(map(tuple, exact)) == sorted(map(tuple, hashed))
