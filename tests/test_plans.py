@@ -59,3 +59,10 @@ def test_message_json_is_parsed_once(spark, data_root):
 def test_aggregates_combine_before_the_shuffle(spark, data_root):
     plan = _plan(reports.event_type_distribution(spark, os.path.join(data_root, "sf0.01")))
     assert "partial_count" in plan
+
+
+def test_profile_aggregate_shuffles_twice(spark, data_root):
+    plan = _plan(processing.customer_profiles(spark, os.path.join(data_root, "sf0.01")))
+    physical = plan.split("== Physical Plan ==")[1].split("\n\n(")[0]
+    assert physical.count("Exchange") == 2
+    assert "Expand" in physical
