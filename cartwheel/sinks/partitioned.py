@@ -1,0 +1,62 @@
+"""Result tables split into one folder per UTC day.
+
+Streaming results keyed by time (hourly counts, late arrivals per day,
+30-second health windows) grow without end, but a micro-batch only changes
+rows of a few days. A merge here replaces rows by key and rewrites only the
+day folders its updates touch: Spark's dynamic partition overwrite writes
+the new folders aside and swaps them in when the job commits, so a
+replayed batch rewrites the same folders and a failed one changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwheel.sources.files import list_children
+
+DAY = "_day"
+
+
+class DayPartitionedTable:
+    def __init__(self, path: str, schema: T.StructType, time_column: str):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.time_column = time_column
+        self.stored_schema = T.StructType(schema.fields + [T.StructField(DAY, T.StringType())])
+
+    def exists(self, spark: SparkSession) -> bool:
+        """True once a day folder has been committed (folders appear only at commit)."""
+        return any(name.startswith(f"{DAY}=") for name in list_children(spark, self.path))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.stored_schema).parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not self.exists(spark):
+            return spark.createDataFrame([], self.schema)
+        return self._stored(spark).select(*self.schema.fieldNames())
+
+    def merge(self, spark: SparkSession, updates: DataFrame, key: list[str]) -> None:
+        """Replace rows by ``key`` with ``updates``, rewriting touched days only."""
+        fresh = updates.select(*self.schema.fieldNames()).to(self.schema).withColumn(
+            DAY, F.date_format(F.col(self.time_column), "yyyy-MM-dd"))
+        days = [row[0] for row in fresh.select(DAY).distinct().collect()]
+        if not days:
+            return
+        merged = fresh
+        if self.exists(spark):
+            kept = self._stored(spark).filter(F.col(DAY).isin(days)).join(fresh.select(*key), key, "left_anti")
+            merged = kept.unionByName(fresh)
+        (
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY).parquet(self.path)
+        )
+
+    def read_days_of(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """Stored rows on the days of ``rows``' time column."""
+        if not self.exists(spark):
+            return spark.createDataFrame([], self.schema)
+        days = [r[0] for r in rows.select(F.date_format(F.col(self.time_column), "yyyy-MM-dd")).distinct().collect()]
+        return self._stored(spark).filter(F.col(DAY).isin(days)).select(*self.schema.fieldNames())

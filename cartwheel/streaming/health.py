@@ -4,8 +4,9 @@ Probes fall into 30-second tumbling windows of probe time. Per window and
 service the latest probe counts (``max_by`` over (checked_at, check_id)),
 kept in state until the event-time watermark (probe time minus a lateness
 allowance, default 2 hours) passes the window; later probes may be dropped.
-Changed (window, service) rows are merged into a result table each batch
-and the windows they touch are re-rated by the overall-health thresholds.
+Changed (window, service) rows are merged into a day-partitioned table each
+batch and the windows they touch are re-rated by the overall-health
+thresholds; only the days a batch touched are rewritten.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.health import HEALTHY, overall_status, probe_status
-from cartwheel.sinks.versioned import VersionedTable
+from cartwheel.sinks.partitioned import DayPartitionedTable
 from cartwheel.streaming import start
 
 LATEST_SCHEMA = T.StructType([
@@ -57,14 +58,16 @@ def continuous_health(spark: SparkSession, probe_stream: DataFrame, latest_path:
                       checkpoint: str, window: str = "30 seconds", lateness: str = "2 hours",
                       name: str = "health", available_now: bool = True,
                       interval: str | None = None) -> StreamingQuery:
-    latest_table = VersionedTable(latest_path, LATEST_SCHEMA)
-    result_table = VersionedTable(result_path, WINDOW_STATUS_SCHEMA)
+    latest_table = DayPartitionedTable(latest_path, LATEST_SCHEMA, "window_start")
+    result_table = DayPartitionedTable(result_path, WINDOW_STATUS_SCHEMA, "window_start")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
         latest_table.merge(spark, changed, ["window_start", "service"])
         touched = changed.select("window_start").distinct()
-        rerated = rate_windows(latest_table.read(spark).join(touched, "window_start", "left_semi"))
+        rerated = rate_windows(latest_table.read_days_of(spark, touched).join(touched, "window_start", "left_semi"))
         result_table.merge(spark, rerated, ["window_start"])
+        changed.unpersist()
 
     writer = window_latest(probe_stream, window, lateness).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)

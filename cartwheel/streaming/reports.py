@@ -6,8 +6,9 @@
 * late arrivals per event day, likewise without a watermark.
 
 State is restored from the checkpoint after a restart, so no message is
-counted twice. After each batch the current result is published as a new
-version of a small result table.
+counted twice. After each batch the one-row quality result is published as
+a new version of a small table; the time-keyed results are merged into
+day-partitioned tables, rewriting only the days a batch touched.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import clean, reports
+from cartwheel.sinks.partitioned import DayPartitionedTable
 from cartwheel.sinks.versioned import VersionedTable
 from cartwheel.streaming import start
 
@@ -56,7 +58,7 @@ def stream_event_type_counts(spark: SparkSession, log_stream: DataFrame, result_
                              name: str = "hourly", available_now: bool = True,
                              interval: str | None = None) -> StreamingQuery:
     counts = reports.hourly_event_volume(clean.clean_events(log_stream))
-    table = VersionedTable(result_path, HOURLY_SCHEMA)
+    table = DayPartitionedTable(result_path, HOURLY_SCHEMA, "hour_start")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         table.merge(spark, changed, ["hour_start", "event_type"])
@@ -79,7 +81,7 @@ def stream_late_event_report(spark: SparkSession, log_stream: DataFrame, result_
     happened and the worst delay, kept current over the stream. A day's row
     is updated whenever a late event of that day arrives, however old."""
     counts = reports.late_event_report(clean.clean_events_with_log(log_stream), threshold)
-    table = VersionedTable(result_path, LATE_SCHEMA)
+    table = DayPartitionedTable(result_path, LATE_SCHEMA, "event_date")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         table.merge(spark, changed, ["event_date"])

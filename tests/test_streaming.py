@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 from cartwheel import schemas
 from cartwheel.operators import clean, profiles, reports
+from cartwheel.sinks.partitioned import DayPartitionedTable
 from cartwheel.sinks.profile_store import ProfileStore
 from cartwheel.sinks.versioned import VersionedTable
 from cartwheel.sources.event_log import stream_log_folder
@@ -86,10 +87,10 @@ def test_report_streams_and_archive_equal_batch(spark, scratch):
     log = spark.read.parquet(source)
     quality = VersionedTable(os.path.join(scratch, "quality"), report_stream.QUALITY_SCHEMA).read(spark)
     assert quality.collect() == clean.quality_report(log).collect()
-    hourly = VersionedTable(os.path.join(scratch, "hourly"), report_stream.HOURLY_SCHEMA).read(spark)
+    hourly = DayPartitionedTable(os.path.join(scratch, "hourly"), report_stream.HOURLY_SCHEMA, "hour_start").read(spark)
     assert sorted(map(tuple, hourly.collect())) == \
         sorted(map(tuple, reports.hourly_event_volume(clean.clean_events(log)).collect()))
-    late = VersionedTable(os.path.join(scratch, "late"), report_stream.LATE_SCHEMA).read(spark)
+    late = DayPartitionedTable(os.path.join(scratch, "late"), report_stream.LATE_SCHEMA, "event_date").read(spark)
     expected_late = reports.late_event_report(clean.clean_events_with_log(log))
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, expected_late.collect()))
     assert late.count() > 0
@@ -113,7 +114,7 @@ def test_continuous_health_windows(spark, scratch):
         stream = spark.readStream.schema(schemas.PROBE).option("maxFilesPerTrigger", "1").parquet(folder)
         continuous_health(spark, stream, os.path.join(scratch, "latest"), os.path.join(scratch, "result"),
                           os.path.join(scratch, "ck")).awaitTermination()
-    got = VersionedTable(os.path.join(scratch, "result"), WINDOW_STATUS_SCHEMA).read(spark) \
+    got = DayPartitionedTable(os.path.join(scratch, "result"), WINDOW_STATUS_SCHEMA, "window_start").read(spark) \
         .orderBy("window_start").collect()
     # Rounds start every 20 s, so the 30 s windows hold rounds {0, 1}, {2},
     # {3, 4} and {5}; the latest probe per service counts, and round 2 has
