@@ -119,11 +119,14 @@ def stream_profiles(spark: SparkSession, log_stream: DataFrame, store: ProfileSt
     segments = VersionedTable(segments_path, SEGMENT_DISTRIBUTION_SCHEMA) if segments_path else None
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        updated = profiles.derive_profiles(changed, as_of=None)
-        base = None if store.exists(spark) or initial_store is None else initial_store
-        store.upsert(spark, updated, current=base)
-        if segments is not None:
-            segments.write(spark, reports.segment_distribution(store.read(spark)))
+        changed = changed.persist()
+        if not changed.isEmpty():
+            updated = profiles.derive_profiles(changed, as_of=None)
+            base = None if store.exists(spark) or initial_store is None else initial_store
+            store.upsert(spark, updated, current=base)
+            if segments is not None:
+                segments.write(spark, reports.segment_distribution(store.read(spark)))
+        changed.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint, available_now, interval, name)
