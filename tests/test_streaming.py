@@ -84,12 +84,19 @@ def test_report_streams_and_archive_equal_batch(spark, scratch):
         stream = stream_log_folder(spark, source, max_files_per_trigger=1)
         report_stream.stream_late_event_report(
             spark, stream, os.path.join(scratch, "late"), os.path.join(scratch, "ck-l")).awaitTermination()
+        stream = stream_log_folder(spark, source, max_files_per_trigger=1)
+        report_stream.stream_brand_revenue(
+            spark, stream, os.path.join(scratch, "brands"), os.path.join(scratch, "ck-b")).awaitTermination()
     log = spark.read.parquet(source)
     quality = VersionedTable(os.path.join(scratch, "quality"), report_stream.QUALITY_SCHEMA).read(spark)
     assert quality.collect() == clean.quality_report(log).collect()
     hourly = DayPartitionedTable(os.path.join(scratch, "hourly"), report_stream.HOURLY_SCHEMA, "hour_start").read(spark)
     assert sorted(map(tuple, hourly.collect())) == \
         sorted(map(tuple, reports.hourly_event_volume(clean.clean_events(log)).collect()))
+    brands = VersionedTable(os.path.join(scratch, "brands"), report_stream.BRAND_SCHEMA).read(spark)
+    expected_brands = reports.brand_revenue(clean.clean_events(log))
+    assert sorted(map(tuple, brands.collect())) == sorted(map(tuple, expected_brands.collect()))
+    assert brands.count() > 0
     late = DayPartitionedTable(os.path.join(scratch, "late"), report_stream.LATE_SCHEMA, "event_date").read(spark)
     expected_late = reports.late_event_report(clean.clean_events_with_log(log))
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, expected_late.collect()))
