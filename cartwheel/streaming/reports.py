@@ -4,8 +4,8 @@
 * hourly event counts per type: an aggregate keyed by (hour, type) with
   no watermark, so a late event of any age updates its own hour;
 * late arrivals per event day, likewise without a watermark;
-* purchases, revenue and distinct buyers per brand, the buyers counted from
-  (brand, user) pairs de-duplicated in state.
+* purchases, revenue and distinct buyers per brand or category code, the
+  buyers counted from (key, user) pairs de-duplicated in state.
 
 State is restored from the checkpoint after a restart, so no message is
 counted twice. After each batch the one-row quality result is published as
@@ -92,47 +92,68 @@ def stream_late_event_report(spark: SparkSession, log_stream: DataFrame, result_
     return start(writer, checkpoint, available_now, interval, name)
 
 
-BRAND_SCHEMA = T.StructType([
-    T.StructField("brand", T.StringType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("revenue", T.DoubleType()),
-    T.StructField("buyers", T.LongType()),
-])
+def _purchase_schema(key: str) -> T.StructType:
+    return T.StructType([
+        T.StructField(key, T.StringType()),
+        T.StructField("purchases", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("buyers", T.LongType()),
+    ])
+
 
+BRAND_SCHEMA = _purchase_schema("brand")
+CATEGORY_SCHEMA = _purchase_schema("category_code")
 
-def brand_revenue_state(events: DataFrame) -> DataFrame:
-    """Running purchases, revenue and distinct buyers per brand.
 
-    Distinct buyers come from (brand, user) pairs passing ``dropDuplicates``
-    (state keyed by the pair), so no brand keeps a set of its buyers.
+def purchases_state(events: DataFrame, key: str) -> DataFrame:
+    """Running purchases, revenue and distinct buyers per ``product.<key>``.
+
+    Distinct buyers come from (key, user) pairs passing ``dropDuplicates``
+    (state keyed by the pair), so no key value keeps a set of its buyers.
     """
     purchases = events.filter(
-        (F.col("event_type") == "purchase") & F.col("product.brand").isNotNull()
-    ).select(F.col("product.brand").alias("brand"), "user_id", F.col("product.price").alias("price"))
-    rows = purchases.select("brand", F.lit(True).alias("_purchase"), "price").unionByName(
-        purchases.dropDuplicates(["brand", "user_id"]).select(
-            "brand", F.lit(False).alias("_purchase"), F.lit(None).cast("double").alias("price"))
+        (F.col("event_type") == "purchase") & F.col(f"product.{key}").isNotNull()
+    ).select(F.col(f"product.{key}").alias(key), "user_id", F.col("product.price").alias("price"))
+    rows = purchases.select(key, F.lit(True).alias("_purchase"), "price").unionByName(
+        purchases.dropDuplicates([key, "user_id"]).select(
+            key, F.lit(False).alias("_purchase"), F.lit(None).cast("double").alias("price"))
     )
-    return rows.groupBy("brand").agg(
+    return rows.groupBy(key).agg(
         F.count_if(F.col("_purchase")).alias("purchases"),
         F.sum(F.col("price").cast("decimal(24,6)")).alias("_revenue"),
         F.count_if(~F.col("_purchase")).alias("buyers"),
     )
 
 
-def stream_brand_revenue(spark: SparkSession, log_stream: DataFrame, result_path: str, checkpoint: str,
-                         name: str = "brands", available_now: bool = True,
-                         interval: str | None = None) -> StreamingQuery:
-    """Brand purchases, revenue and distinct buyers kept current over the stream."""
-    state = brand_revenue_state(clean.clean_events(log_stream))
-    table = VersionedTable(result_path, BRAND_SCHEMA)
+def stream_purchases_by(spark: SparkSession, log_stream: DataFrame, key: str, result_path: str,
+                        checkpoint: str, name: str, available_now: bool = True,
+                        interval: str | None = None) -> StreamingQuery:
+    """Purchases, revenue and distinct buyers per product attribute, kept
+    current over the stream (``key`` is ``brand`` or ``category_code``)."""
+    state = purchases_state(clean.clean_events(log_stream), key)
+    table = VersionedTable(result_path, _purchase_schema(key))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select(
-            "brand", "purchases",
+            key, "purchases",
             F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue"), "buyers",
         )
-        table.merge(spark, rows, ["brand"])
+        table.merge(spark, rows, [key])
 
     writer = state.writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)
+
+
+def stream_brand_revenue(spark: SparkSession, log_stream: DataFrame, result_path: str, checkpoint: str,
+                         name: str = "brands", available_now: bool = True,
+                         interval: str | None = None) -> StreamingQuery:
+    """Brand purchases, revenue and distinct buyers kept current over the stream."""
+    return stream_purchases_by(spark, log_stream, "brand", result_path, checkpoint, name, available_now, interval)
+
+
+def stream_category_revenue(spark: SparkSession, log_stream: DataFrame, result_path: str, checkpoint: str,
+                            name: str = "categories", available_now: bool = True,
+                            interval: str | None = None) -> StreamingQuery:
+    """Category-code purchases, revenue and distinct buyers kept current over the stream."""
+    return stream_purchases_by(spark, log_stream, "category_code", result_path, checkpoint, name,
+                               available_now, interval)

@@ -87,6 +87,9 @@ def test_report_streams_and_archive_equal_batch(spark, scratch):
         stream = stream_log_folder(spark, source, max_files_per_trigger=1)
         report_stream.stream_brand_revenue(
             spark, stream, os.path.join(scratch, "brands"), os.path.join(scratch, "ck-b")).awaitTermination()
+        stream = stream_log_folder(spark, source, max_files_per_trigger=1)
+        report_stream.stream_category_revenue(
+            spark, stream, os.path.join(scratch, "categories"), os.path.join(scratch, "ck-c")).awaitTermination()
     log = spark.read.parquet(source)
     quality = VersionedTable(os.path.join(scratch, "quality"), report_stream.QUALITY_SCHEMA).read(spark)
     assert quality.collect() == clean.quality_report(log).collect()
@@ -97,6 +100,9 @@ def test_report_streams_and_archive_equal_batch(spark, scratch):
     expected_brands = reports.brand_revenue(clean.clean_events(log))
     assert sorted(map(tuple, brands.collect())) == sorted(map(tuple, expected_brands.collect()))
     assert brands.count() > 0
+    categories = VersionedTable(os.path.join(scratch, "categories"), report_stream.CATEGORY_SCHEMA).read(spark)
+    expected_categories = reports.category_revenue(clean.clean_events(log))
+    assert sorted(map(tuple, categories.collect())) == sorted(map(tuple, expected_categories.collect()))
     late = DayPartitionedTable(os.path.join(scratch, "late"), report_stream.LATE_SCHEMA, "event_date").read(spark)
     expected_late = reports.late_event_report(clean.clean_events_with_log(log))
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, expected_late.collect()))
