@@ -66,3 +66,33 @@ def test_profile_aggregate_shuffles_twice(spark, data_root):
     physical = plan.split("== Physical Plan ==")[1].split("\n\n(")[0]
     assert physical.count("Exchange") == 2
     assert "Expand" in physical
+
+
+def test_streaming_plans_stay_in_the_jvm(spark, scratch):
+    from cartwheel import schemas
+    from cartwheel.operators import clean
+    from cartwheel.sources.event_log import stream_log_folder
+    from cartwheel.streaming.archive import archive_rows
+    from cartwheel.streaming.health import window_latest
+    from cartwheel.streaming.profiles import profile_state
+    from cartwheel.streaming.reports import purchases_state
+
+    folder = os.path.join(scratch, "log")
+    spark.createDataFrame([], schemas.LOG).write.parquet(folder)
+    log = stream_log_folder(spark, folder)
+    probes_folder = os.path.join(scratch, "probes")
+    spark.createDataFrame([], schemas.PROBE).write.parquet(probes_folder)
+    probes = spark.readStream.schema(schemas.PROBE).parquet(probes_folder)
+    # (plan, JSON parses per message): the profile and purchase states union
+    # a per-event branch with a pair branch, each reading the batch once.
+    plans = [
+        (profile_state(clean.flatten_events(clean.clean_events(log))), 2),
+        (archive_rows(log), 1),
+        (purchases_state(clean.clean_events(log), "brand"), 2),
+        (window_latest(probes, "30 seconds", "2 hours"), 0),
+    ]
+    for df, parses in plans:
+        plan = _plan(df)
+        for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct"):
+            assert node not in plan
+        assert plan.split("== Physical Plan ==")[1].count("from_json(") == parses
