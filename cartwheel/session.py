@@ -3,12 +3,13 @@
 All jobs work in UTC: event times, run dates and rendered timestamps do not
 depend on the host's zone. Jobs that write intermediate tables or streaming
 checkpoints put them under the folder the cluster names in
-``spark.checkpoint.dir``; only when the session has none (a laptop, a test)
-is a private folder created and registered as the checkpoint folder.
+``spark.checkpoint.dir``. Only a session on one machine may do without it:
+a private folder is then created and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,8 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the folder set on the SparkContext).
-    If neither is set, a private folder is created and registered, so that
-    ``DataFrame.checkpoint()`` works as well.
+    If neither is set, a session in local mode gets a private folder; on a
+    cluster, where executors do not share local folders, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -36,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="cartwheel-checkpoints-")
     sc.setCheckpointDir(folder)
     return folder
