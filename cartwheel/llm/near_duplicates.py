@@ -8,8 +8,9 @@ links connect.
 2. BagMinHash gives each text a signature whose components agree between two
    texts with probability equal to their overlap. Bands of components put
    similar texts into common buckets.
-3. In each bucket, members are compared with one hub by their full shingle
-   multisets. Buckets whose members are not all connected yet go on with more
+3. In each bucket, members are compared with one hub: first by one bit per
+   signature component, which rules out chance meetings, then by their full
+   shingle multisets. Buckets whose members are not all connected yet go on with more
    hubs, four times as many each time, until every pair in a bucket is either
    connected or compared. Large groups so cost about one comparison per
    member, and no link inside a bucket is lost.
@@ -25,12 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.ranking import rank_in_groups
-from cartwheel.llm.scratch import materialize
+from cartwheel.llm.scratch import Scratch, materialize
 from cartwheel.llm.word_arrays import Words, mix, slices, words_of
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 4
 SIMILARITY = 0.8
+#: Texts with overlap J differ in (1 - J) / 2 of the bits: at J = 0.8 in 8 of 80 on average, and in more than 22 once in a million pairs.
+MAX_DIFFERENT_BITS = 22
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +105,10 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = mix((mix(bits) * factors).sum(axis=2, dtype=np.uint64)).view(np.int64)
         known = np.diff(words.first) > 0
         lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(known * BANDS)).astype(np.int32), keys[known].reshape(-1))
-        yield pa.RecordBatch.from_arrays([batch.column("digest"), lists], ["digest", "keys"])
+        single = (mix(bits) & np.uint64(1)).reshape(-1, 2, BANDS * BAND_ROWS // 2)
+        packed = (single << np.arange(single.shape[2], dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("digest"), lists, pa.array(packed[:, 0]), pa.array(packed[:, 1])], ["digest", "keys", "bits0", "bits1"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +123,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("digest"), lists], ["digest", "shingles"])
 
 
-def _connect(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+def _connect(scratch: Scratch, labels: DataFrame | None, links: DataFrame) -> DataFrame:
     """Labels (``digest``, ``label``) of the connected parts after adding ``links``.
 
     Every node moves to the smallest node next to it, and links are redrawn
@@ -131,14 +137,14 @@ def _connect(labels: DataFrame | None, links: DataFrame) -> DataFrame:
         labels = labels.unionByName(known.withColumn("label", F.col("digest")))
         name = lambda side: labels.select(F.col("digest").alias(side), F.col("label").alias(f"_{side}"))
         links = links.join(name("a"), "a").join(name("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-    links = materialize(links.filter("a <> b").distinct(), "links")
+    links = scratch.save(links.filter("a <> b").distinct(), "links")
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = materialize(both.groupBy("a").agg(F.min("b").alias("to")).filter("to < a"), "moves")
+        moves = scratch.save(both.groupBy("a").agg(F.min("b").alias("to")).filter("to < a"), "moves")
         moved = lambda df, column: df.join(moves.withColumnRenamed("a", column), column, "left").withColumn(
             column, F.coalesce("to", column)).drop("to")
-        labels = materialize(moved(labels, "label").select("digest", "label"), "labels")
-        links = materialize(moved(moved(links, "a"), "b").select("a", "b").filter("a <> b").distinct(), "links")
+        labels = scratch.save(moved(labels, "label").select("digest", "label"), "labels")
+        links = scratch.save(moved(moved(links, "a"), "b").select("a", "b").filter("a <> b").distinct(), "links")
     return labels
 
 
@@ -156,42 +162,50 @@ def text_digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _alike(left: str, right: str) -> Column:
+    """Whether the one-bit signatures of two structs leave the pair possible."""
+    different = sum(F.bit_count(F.col(f"{left}.{bits}").bitwiseXOR(F.col(f"{right}.{bits}"))) for bits in ("bits0", "bits1"))
+    return different <= MAX_DIFFERENT_BITS
+
+
+def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar texts: ``digest`` and ``label``, equal within a group.
 
     ``texts`` has ``digest`` and ``text``; copies may repeat. Texts that are
-    similar to no other have no row.
+    similar to no other may have no row.
     """
-    keys = materialize(
-        texts.mapInArrow(_bucket_keys, "digest binary, keys array<bigint>")
-        .groupBy("digest").agg(F.first("keys").alias("keys")), "bucket-keys")
-    members = keys.select("digest", F.explode("keys").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = materialize(members.join(buckets, "bucket").select("bucket", "digest", "hub"), "buckets")
-    involved = materialize(members.select("digest").distinct(), "involved-texts")
-    shingles = materialize(
+    keys = scratch.save(
+        texts.mapInArrow(_bucket_keys, "digest binary, keys array<bigint>, bits0 bigint, bits1 bigint")
+        .groupBy("digest").agg(*(F.first(c).alias(c) for c in ("keys", "bits0", "bits1"))), "bucket-keys")
+    entries = keys.select(F.struct("digest", "bits0", "bits1").alias("text"), F.explode("keys").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("text").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    members = scratch.save(entries.join(buckets, "bucket").select("bucket", "text", "hub"), "buckets")
+    involved = scratch.save(members.select("text.digest").distinct(), "involved-texts")
+    shingles = scratch.save(
         texts.join(involved, "digest", "left_semi").mapInArrow(_shingle_sets, "digest binary, shingles array<bigint>")
         .groupBy("digest").agg(F.first("shingles").alias("shingles")), "shingles")
-    pairs = members.filter("digest <> hub").select(F.col("hub").alias("a"), F.col("digest").alias("b")).distinct()
-    labels = _connect(None, _overlap(pairs, shingles, similarity))
+    pairs = members.filter((F.col("text.digest") != F.col("hub.digest")) & _alike("text", "hub")).select(
+        F.col("hub.digest").alias("a"), F.col("text.digest").alias("b")).distinct()
+    labels = _connect(scratch, None, _overlap(pairs, shingles, similarity))
     first, last = 1, 4
-    open_members = members.select("bucket", "digest")
+    open_members = members.select("bucket", "text")
     while True:
         # Buckets with members in different groups, their members numbered from the first hub on.
-        labelled = open_members.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+        labelled = open_members.withColumn("digest", F.col("text.digest")).join(labels, "digest", "left").withColumn(
+            "label", F.coalesce("label", "digest"))
         mixed = labelled.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high"),
                                                F.count("*").alias("_n")).filter(f"_low <> _high AND _n > {first}")
-        ranked = materialize(rank_in_groups(
+        ranked = scratch.save(rank_in_groups(
             labelled.join(mixed.select("bucket"), "bucket").withColumn("order", F.xxhash64("digest")),
             "bucket", "order", ["digest"], "rank"), "open-buckets")
         if ranked.isEmpty():
             return labels
         hubs = ranked.filter(F.col("rank").between(first - 1, last - 1)).select(
-            "bucket", F.col("digest").alias("a"), F.col("label").alias("_label"))
-        pairs = ranked.join(hubs, "bucket").filter("label <> _label").select(
-            F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b")).distinct()
-        labels = _connect(labels, _overlap(pairs, shingles, similarity))
-        open_members = ranked.select("bucket", "digest")
+            "bucket", F.col("text").alias("hub"), F.col("label").alias("_label"))
+        pairs = ranked.join(hubs, (ranked["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("_label")) & _alike("text", "hub")).select(
+            F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
+        labels = _connect(scratch, labels, _overlap(pairs, shingles, similarity))
+        open_members = ranked.select("bucket", "text")
         first, last = last + 1, 4 * last
 
 
@@ -203,11 +217,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", similarity: f
     duplicates only when equal. Repeated rows are documents of one group.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), "text", text_digest().alias("digest"))
-    labels = similar_texts(rows.filter("text <> ''").select("digest", "text"), similarity)
+    scratch = Scratch(docs.sparkSession, "similar-texts")
+    labels = similar_texts(scratch, rows.filter("text <> ''").select("digest", "text"), similarity)
     lone = F.coalesce(F.col("text") == "", F.lit(True))
     named = materialize(
         rows.select("doc_id", "digest", lone.alias("lone")).join(labels, "digest", "left")
         .select("doc_id", F.when(~F.col("lone"), F.coalesce("label", "digest")).alias("label")), "labelled-documents")
+    scratch.clear()
     groups = named.filter("label IS NOT NULL").groupBy("label").agg(
         F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")).filter("group_size > 1")
     return named.join(groups, "label", "left").select(
@@ -216,8 +232,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", similarity: f
 
 
 def keep_one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without their near duplicates; one of each group stays, unchanged."""
-    stored = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicate_groups(stored, "_row", similarity)
+    """The documents without their near duplicates; one of each group stays, unchanged.
+
+    Rows are told apart by their place in ``docs``, which must therefore come
+    from stored files, so that each reading finds the same rows in the same order.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicate_groups(numbered, "_row", similarity)
     surplus = materialize(groups.filter("doc_id <> group_id").select(F.col("doc_id").alias("_row")), "surplus-documents")
-    return stored.join(surplus, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return numbered.join(surplus, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -115,20 +115,8 @@ def host_rates(judged: DataFrame) -> DataFrame:
                             (F.col("failures") + mean * weight) / (F.col("documents") + weight))
 
 
-def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source",
-                    carry: list[str] | None = None) -> DataFrame:
-    """Every document with its measures, ``base_failed``, ``failed``, the rate of its host and ``kept``.
-
-    ``doc`` holds the columns named in ``carry`` (default: all). A document
-    without a host is judged by its own rules alone. Repeated rows stay and
-    are judged alike; an empty table gives an empty result.
-    """
-    measured = measure(docs, host)
-    if carry is not None:
-        measured = measured.withColumn("doc", F.struct(*(F.col("doc")[c].alias(c) for c in carry)))
-    judged = materialize(
-        measured.withColumns({"base_failed": _base_failed(rules), "failed": _failed(rules)}), "judged-documents")
-    rates = host_rates(judged).select(F.col("host").alias("_host"), "host_failure_rate")
+def _verdicts(judged: DataFrame, rates: DataFrame, rules: QualityRules) -> DataFrame:
+    rates = rates.select(F.col("host").alias("_host"), "host_failure_rate")
     bad_host = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     return (
         judged.join(rates, F.col("host") == F.col("_host"), "left").drop("_host")
@@ -136,6 +124,23 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
     )
 
 
+def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
+    """Every document's ``doc_id`` and measures, ``base_failed``, ``failed``, the rate of its host and ``kept``.
+
+    A document without a host is judged by its own rules alone. Repeated rows
+    stay and are judged alike; an empty table gives an empty result.
+    """
+    measured = measure(docs, host).withColumn("doc_id", F.col("doc.doc_id")).drop("doc")
+    judged = materialize(
+        measured.withColumns({"base_failed": _base_failed(rules), "failed": _failed(rules)}), "judged-documents")
+    return _verdicts(judged, host_rates(judged), rules)
+
+
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
-    """The documents that pass, with their own columns unchanged."""
-    return judge_documents(docs, rules, host).filter("kept").select("doc.*")
+    """The documents that pass, with their own columns unchanged.
+
+    Texts are measured twice, for the hosts and for the verdicts, which costs
+    less than storing them with their measures in between.
+    """
+    judged = measure(docs, host).withColumn("failed", _failed(rules))
+    return _verdicts(judged, host_rates(judged), rules).filter("kept").select("doc.*")

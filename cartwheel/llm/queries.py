@@ -71,8 +71,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and the verdict on every document."""
-    judged = judge_documents(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
-    return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    judged = judge_documents(read_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "host_failure_rate")
 
 
