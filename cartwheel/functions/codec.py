@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions.timeparse import ISO_OUTPUT_PATTERN, parse_message_time
@@ -23,7 +24,7 @@ JSON_WRITE_OPTIONS = {
 }
 
 # Options for reading JSON: a quoted "NaN" or "Infinity" is not a number.
-JSON_READ_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+JSON_READ_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def message_key(user_id: Column) -> Column:
@@ -47,8 +48,15 @@ def value_text(value: Column) -> Column:
 
 
 def parse_value(value: Column) -> Column:
-    """Message value bytes -> struct as read from JSON (times still text)."""
-    return F.from_json(value_text(value), schemas.MESSAGE_VALUE, JSON_READ_OPTIONS)
+    """Message value bytes -> struct as read from JSON (times still text).
+
+    The text is read as the only element of an array, because a JSON reader
+    stops after the first complete object and would ignore what follows it.
+    """
+    elements = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), T.ArrayType(schemas.MESSAGE_VALUE),
+                           JSON_READ_OPTIONS)
+    single = F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(single, F.lit(0))
 
 
 def typed_fields(parsed: Column) -> list[Column]:
@@ -72,4 +80,4 @@ def typed_fields(parsed: Column) -> list[Column]:
 
 def is_json_object(value: Column) -> Column:
     """True when the bytes hold one well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(value_text(value)).isNotNull(), F.lit(False))
+    return parse_value(value).isNotNull()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Optional blanks, optional sign, digits with an optional point and digits or
 # a point and digits, optional exponent, optional blanks. Spark's own cast
 # would also take '1f', '1.5d' or '0x1p3', so the pattern decides first.
-PLAIN_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+PLAIN_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Prices at or beyond this magnitude are rejected: they cannot be summed
 # exactly as DECIMAL(38, 6) revenue and no shop sells at that price.

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'Y-M-D h:m:s UTC': month, day and time fields of one or two digits.
-_UTC_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} UTC$"
+_UTC_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} UTC\z"
 
 # ISO-8601 calendar date, extended or basic, optionally a time after 'T' or
 # one blank (hours and minutes, optional seconds and up to six fraction
@@ -22,20 +22,20 @@ _UTC_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} U
 _ISO_FORM = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?|[0-9]{4}(?:[0-9]{2}(?:\.[0-9]{1,6})?)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 # The extended subset of the ISO form, which the cast reads directly.
 _ISO_EXTENDED_FORM = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 # ISO-8601 date-time as written in messages: a time is required, the
 # fraction may carry up to nine digits (kept to microseconds).
 _MESSAGE_FORM = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -105,5 +105,4 @@ ISO_OUTPUT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 def epoch_seconds_toward_zero(ts: Column) -> Column:
     """Whole seconds since the epoch, truncated toward zero (not floored)."""
-    micros = F.unix_micros(ts)
-    return F.when(micros < 0, -F.floor(-micros / F.lit(1_000_000))).otherwise(F.floor(micros / F.lit(1_000_000))).cast("long")
+    return F.call_function("div", F.unix_micros(ts), F.lit(1_000_000))

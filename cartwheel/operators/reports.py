@@ -35,7 +35,7 @@ def event_type_distribution(events: DataFrame) -> DataFrame:
 def share_by(df: DataFrame, key: str, places: int = 1) -> DataFrame:
     """Rows per value of ``key`` with the total and a rounded percentage."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("customers"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("customers").over(Window.partitionBy())  # over the few counted values
     return counts.select(
         key, "customers", total.alias("total_customers"),
         percent(F.col("customers"), total, places).alias("pct"),
@@ -153,7 +153,7 @@ def duplicate_event_ids(events_with_value: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("event_type").alias("distinct_types"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
         )
         .filter(F.col("rows") >= 2)
     )

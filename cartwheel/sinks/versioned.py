@@ -50,7 +50,10 @@ class VersionedTable:
 
     def write(self, spark: SparkSession, rows: DataFrame) -> str:
         """Publish ``rows`` as the next version and return its path."""
-        version = (self.current_version(spark) or 0) + 1
+        # A failed write may have left an incomplete folder: its number is not used again.
+        used = [int(name[len(VERSION_PREFIX):]) for name in list_children(spark, self.path)
+                if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit()]
+        version = max(used, default=0) + 1
         target = self.version_path(version)
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
         return target

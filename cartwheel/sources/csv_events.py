@@ -2,9 +2,10 @@
 
 Files carry a header naming the fields in any order; fields bind by name,
 every value is text, values are taken exactly as written after unquoting
-(no trimming) and an empty field is NULL. Quoted values may contain commas
-and doubled quotes; quoted line breaks need ``multiline=True``, which makes
-each file one task, so it is opt-in.
+(no trimming) and an empty field is NULL. Quoted values may contain commas,
+doubled quotes and line breaks. Since a line break may be part of a value,
+each file is read by one task; ``multiline=False`` splits large files whose
+values are known to hold none.
 
 Each row gets ``line_no``, its 1-based record number across the files in
 path order. The numbering is computed without a global sort: rows are
@@ -33,7 +34,7 @@ CSV_OPTIONS = {
 }
 
 
-def read_event_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The nine raw fields of every record; a missing path is an error."""
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     return raw.select(*[column_or_null(raw, name).alias(name) for name in schemas.RAW_FIELDS])
@@ -65,7 +66,7 @@ def number_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def csv_event_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def csv_event_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Raw event CSV -> (line_no, nine text fields)."""
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     numbered = number_lines(raw)
@@ -78,8 +79,8 @@ def stream_event_csv(spark: SparkSession, folder: str, max_files_per_trigger: in
     The schema comes from the header of the files already present (all
     fields text), and every file's header is checked against it by name.
     """
-    sample = spark.read.options(**CSV_OPTIONS).csv(folder)
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(sample.schema)
+    sample = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(folder)
+    reader = spark.readStream.options(**CSV_OPTIONS).option("multiLine", "true").schema(sample.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.csv(folder)

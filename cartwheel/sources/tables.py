@@ -12,18 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table; filters and projections reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    Parsing raw text and JSON is CPU work per row. A large input already has
-    far more splits than cores and is returned unchanged (no shuffle); a
-    small input stored as one file would otherwise be parsed by one task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
