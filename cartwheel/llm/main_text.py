@@ -43,6 +43,9 @@ LABELLED_BLOCKS = np.array([
     (0, 8, 60, 0, 0, 0, 1, 1), (8, 60, 45, 0, 0, 0, 1, 1), (60, 2, 45, 0, 0, 0, 1, 1), (45, 30, 4, 0, 0, 1, 1, 1),
     (1, 9, 80, 1, 0, 0, 1, 1), (40, 1, 0, 0, 0, 0, 1, 1), (12, 3, 5, 0, 1, 0, 1, 1), (70, 25, 10, 0.1, 0.3, 0, 1, 1),
     (5, 6, 5, 0, 0.5, 0, 1, 1), (2, 120, 3, 1, 0.05, 1, 1, 1), (6, 5, 7, 1, 1, 1, 1, 1), (0, 1, 1, 0, 0, 0, 1, 1),
+    (1, 3, 12, 1, 0, 0, 1, 1), (12, 1, 2, 0, 0, 0, 1, 1), (3, 3, 3, 0, 0, 0, 1, 1), (2, 4, 3, 1, 0, 1, 1, 1),
+    (4, 5, 0, 0, 0, 0, 1, 1), (2, 3, 2, 1, 1, 1, 1, 1), (60, 4, 2, 0, 0.9, 1, 1, 1), (3, 25, 4, 1, 0.8, 1, 1, 1),
+    (0, 2, 2, 0, 1, 1, 1, 1), (2, 2, 40, 1, 1, 0, 1, 1), (40, 12, 30, 0, 0.7, 0, 1, 1), (1, 15, 1, 1, 0.6, 1, 1, 1),
     # menus, notices, comments, adverts, footers: long or short, with links or without
     (0, 1, 1, 0, 1, 1, 2, 0), (1, 1, 9, 1, 1, 0, 2, 0), (3, 12, 8, 1, 0, 0, 2, 0), (50, 40, 35, 0, 0, 0, 2, 0),
     (80, 10, 0, 0, 0, 0, 2, 0), (20, 90, 60, 0, 0, 0, 2, 0), (4, 6, 70, 0, 0.2, 0, 2, 0), (60, 3, 4, 0, 0, 1, 2, 0),
