@@ -39,8 +39,9 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"),
                         F.octet_length(html).alias("bytes"), payload_digest(html).alias("digest"))
-    first = rows.filter(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    # Stored first, so that Spark knows how few digests repeat before it plans to shuffle the payloads.
+    first = materialize(rows.filter(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(
+        F.min("page_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "repeated-payloads")
     rows = rows.join(first, "digest", "left")
     revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
     identifier = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
@@ -82,20 +83,30 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
 def _reachable(candidates: DataFrame) -> DataFrame:
     """The candidates (``file``, ``start``, ``next``) on the chain from the start of each file.
 
-    Each step doubles the distance that links span, so a file with n records
+    Most candidates stand right before their successor. Such a stretch has one
+    link onward, to the place where the chain enters another stretch. Each
+    step doubles the distance that links span, so a file with n stretches
     takes about log2(n) steps.
     """
-    nodes = materialize(candidates.withColumn("reached", F.col("start") == 0), "record-links")
-    known = 0
-    while (reached := nodes.filter("reached").count()) > known:
-        known = reached
-        hit = nodes.filter("reached").select("file", F.col("next").alias("start"), F.lit(True).alias("_hit"))
-        onward = nodes.select("file", F.col("start").alias("next"), F.col("next").alias("_next"))
-        nodes = materialize(
-            nodes.join(hit, ["file", "start"], "left").join(onward, ["file", "next"], "left")
-            .select("file", "start", F.col("_next").alias("next"), (F.col("reached") | F.col("_hit").isNotNull()).alias("reached")),
-            "record-links")
-    return nodes.filter("reached").select("file", "start")
+    in_order = Window.partitionBy("file").orderBy("start")
+    follows = F.coalesce(F.lag("next").over(in_order) == F.col("start"), F.lit(False))
+    nodes = materialize(
+        candidates.withColumn("_follows", follows)
+        .withColumn("stretch", F.max(F.when(~F.col("_follows"), F.col("start"))).over(in_order)).drop("_follows"), "record-links")
+    ends = nodes.groupBy("file", "stretch").agg(F.max_by("next", "start").alias("to_entry"))
+    targets = nodes.select("file", F.col("start").alias("to_entry"), F.col("stretch").alias("to"))
+    stretches = materialize(
+        ends.join(targets, ["file", "to_entry"], "left").select(
+            "file", "stretch", F.when(F.col("stretch") == 0, F.col("stretch")).alias("entry"), "to", "to_entry"), "stretches")
+    while not (leaving := stretches.filter("entry IS NOT NULL AND to IS NOT NULL")).isEmpty():
+        hit = leaving.select("file", F.col("to").alias("stretch"), F.col("to_entry").alias("_entry"))
+        onward = stretches.select("file", F.col("stretch").alias("to"), F.col("to").alias("_to"), F.col("to_entry").alias("_to_entry"))
+        stretches = materialize(
+            stretches.join(hit, ["file", "stretch"], "left").join(onward, ["file", "to"], "left").select(
+                "file", "stretch", F.coalesce("entry", "_entry").alias("entry"), F.col("_to").alias("to"),
+                F.col("_to_entry").alias("to_entry")), "stretches")
+    entered = stretches.filter("entry IS NOT NULL").select("file", "stretch", "entry")
+    return nodes.join(entered, ["file", "stretch"]).filter("start >= entry").select("file", "start")
 
 
 def _header(name: str, value: str = ".*?") -> Column:
