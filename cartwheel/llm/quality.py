@@ -140,7 +140,9 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), h
     """The documents that pass, with their own columns unchanged.
 
     Texts are measured twice, for the hosts and for the verdicts, which costs
-    less than storing them with their measures in between.
+    less than storing them with their measures in between. The verdict comes
+    out of a one-element array: a filter on it would otherwise be moved below
+    the measures, each use of a measure repeating all that it is made of.
     """
-    judged = measure(docs, host).withColumn("failed", _failed(rules))
+    judged = measure(docs, host).select("doc", "host", F.explode(F.array(_failed(rules))).alias("failed"))
     return _verdicts(judged, host_rates(judged), rules).filter("kept").select("doc.*")

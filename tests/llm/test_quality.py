@@ -35,3 +35,10 @@ def test_bad_hosts_take_their_documents_with_them(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 201, 201]
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_filter_on_the_verdict_does_not_repeat_the_measures(spark, scratch):
+    spark.createDataFrame([(1, "a b c", "h")], "doc_id long, text string, source string").write.parquet(f"{scratch}/docs")
+    kept = keep_good_documents(spark.read.parquet(f"{scratch}/docs"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "xxhash64" in line]
