@@ -10,10 +10,13 @@ links connect.
    similar texts into common buckets.
 3. In each bucket, members are compared with one hub: first by one bit per
    signature component, which rules out chance meetings, then by their full
-   shingle multisets. Buckets whose members are not all connected yet go on with more
-   hubs, four times as many each time, until every pair in a bucket is either
-   connected or compared. Large groups so cost about one comparison per
-   member, and no link inside a bucket is lost.
+   shingle multisets.
+4. Buckets whose members are not all connected yet go on. Members with too
+   many shingles that no other text has can't be similar to any and leave. The
+   one with the fewest is the next hub, then random ones follow, four times as
+   many each time, until every pair in a bucket is connected, compared or ruled
+   out. Large groups so cost about one comparison per member, and no link
+   inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ BANDS, BAND_ROWS = 20, 4
 SIMILARITY = 0.8
 #: Texts with overlap J differ in (1 - J) / 2 of the bits: at J = 0.8 in 8 of 80 on average, and in more than 22 once in a million pairs.
 MAX_DIFFERENT_BITS = 22
+#: Slack for rounding where counts are compared with multiples of the similarity.
+ROUNDING = 1e-6
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,14 +135,18 @@ def _connect(scratch: Scratch, labels: DataFrame | None, links: DataFrame) -> Da
     between the nodes moved to, until none is left. Digests are random, so
     each step removes a constant share of the nodes.
     """
+    links = scratch.save(links.filter("a <> b").distinct(), "links")
+    if labels is not None and links.isEmpty():
+        return labels
     if labels is None:
         labels = links.select(F.explode(F.array("a", "b")).alias("digest")).distinct().withColumn("label", F.col("digest"))
     else:
         known = links.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(labels, "digest", "left_anti")
         labels = labels.unionByName(known.withColumn("label", F.col("digest")))
         name = lambda side: labels.select(F.col("digest").alias(side), F.col("label").alias(f"_{side}"))
-        links = links.join(name("a"), "a").join(name("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-    links = scratch.save(links.filter("a <> b").distinct(), "links")
+        links = scratch.save(
+            links.join(name("a"), "a").join(name("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+            .filter("a <> b").distinct(), "links")
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         moves = scratch.save(both.groupBy("a").agg(F.min("b").alias("to")).filter("to < a"), "moves")
@@ -168,6 +177,53 @@ def _alike(left: str, right: str) -> Column:
     return different <= MAX_DIFFERENT_BITS
 
 
+def _in_different_groups(members: DataFrame, labels: DataFrame, more_than: int = 1) -> DataFrame:
+    """Members, with their group as ``label``, of the buckets that hold several groups and ``more_than`` members."""
+    labelled = members.join(labels, F.col("text.digest") == labels["digest"], "left").select(
+        "bucket", "text", F.coalesce("label", "text.digest").alias("label"))
+    mixed = labelled.groupBy("bucket").agg(
+        F.min("label").alias("_low"), F.max("label").alias("_high"), F.count("*").alias("_n")
+    ).filter(f"_low <> _high AND _n > {more_than}")
+    return labelled.join(mixed.select("bucket"), "bucket")
+
+
+def _comparable(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Members that may have a similar text in their bucket, with ``size`` and ``shared`` added to ``text``.
+
+    ``shared`` counts the shingles that any other member of any bucket has
+    too. Two texts have at most the smaller of their ``shared`` in common,
+    which rules out texts with many changes of their own without comparing
+    them with each other.
+    """
+    texts = shingles.join(members.select("text.digest").distinct(), "digest", "left_semi")
+    own = (
+        texts.select(F.xxhash64("digest").alias("_text"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("_texts"), F.min("_text").alias("_text")).filter("_texts = 1")
+        .groupBy("_text").agg(F.count("*").alias("_own"))
+    )
+    sizes = texts.select("digest", F.size("shingles").cast("long").alias("size")).join(
+        own, F.xxhash64("digest") == F.col("_text"), "left"
+    ).select("digest", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared"))
+    sized = members.join(sizes, F.col("text.digest") == sizes["digest"]).select(
+        "bucket", "label", F.struct("text.*", "size", "shared").alias("text"))
+    smallest = sized.groupBy("bucket").agg(F.min("text.size").alias("_smallest"))
+    # The largest partner that what is shared allows for, against the smallest there can be.
+    largest = F.col("text.shared") * (1 + similarity) - similarity * F.col("text.size")
+    return sized.join(smallest, "bucket").filter(
+        largest >= similarity * F.greatest("_smallest", similarity * F.col("text.size")) - ROUNDING).drop("_smallest")
+
+
+def _possible_pairs(members: DataFrame, hubs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a member and a hub of its bucket, in different groups, that signatures and shared shingles leave possible."""
+    common = F.least("text.shared", "hub.shared")
+    possible = (
+        (members["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("_label")) & _alike("text", "hub")
+        & (common * (1 + similarity) >= similarity * (F.col("text.size") + F.col("hub.size")) - ROUNDING)
+    )
+    return members.join(hubs, possible).select(
+        F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
+
+
 def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar texts: ``digest`` and ``label``, equal within a group.
 
@@ -187,23 +243,27 @@ def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILA
     pairs = members.filter((F.col("text.digest") != F.col("hub.digest")) & _alike("text", "hub")).select(
         F.col("hub.digest").alias("a"), F.col("text.digest").alias("b")).distinct()
     labels = _connect(scratch, None, _overlap(pairs, shingles, similarity))
+    undecided = scratch.save(_in_different_groups(members.select("bucket", "text"), labels), "open-buckets")
+    if undecided.isEmpty():
+        return labels
+    open_members = scratch.save(_comparable(undecided, shingles, similarity), "comparable-texts")
+    # The member with the fewest shingles of its own is most like what the others were copied from.
+    hubs = open_members.groupBy("bucket").agg(F.min(F.struct((F.col("text.size") - F.col("text.shared")).alias("own"), "text", "label")).alias("_best"))
+    pairs = _possible_pairs(open_members, hubs.select(
+        "bucket", F.col("_best.text").alias("hub"), F.col("_best.label").alias("_label")), similarity)
+    labels = _connect(scratch, labels, _overlap(pairs, shingles, similarity))
     first, last = 1, 4
-    open_members = members.select("bucket", "text")
     while True:
         # Buckets with members in different groups, their members numbered from the first hub on.
-        labelled = open_members.withColumn("digest", F.col("text.digest")).join(labels, "digest", "left").withColumn(
-            "label", F.coalesce("label", "digest"))
-        mixed = labelled.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high"),
-                                               F.count("*").alias("_n")).filter(f"_low <> _high AND _n > {first}")
+        labelled = _in_different_groups(open_members.select("bucket", "text"), labels, first)
         ranked = scratch.save(rank_in_groups(
-            labelled.join(mixed.select("bucket"), "bucket").withColumn("order", F.xxhash64("digest")),
+            labelled.withColumn("order", F.xxhash64("text.digest")).withColumn("digest", F.col("text.digest")),
             "bucket", "order", ["digest"], "rank"), "open-buckets")
         if ranked.isEmpty():
             return labels
         hubs = ranked.filter(F.col("rank").between(first - 1, last - 1)).select(
             "bucket", F.col("text").alias("hub"), F.col("label").alias("_label"))
-        pairs = ranked.join(hubs, (ranked["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("_label")) & _alike("text", "hub")).select(
-            F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
+        pairs = _possible_pairs(ranked, hubs, similarity)
         labels = _connect(scratch, labels, _overlap(pairs, shingles, similarity))
         open_members = ranked.select("bucket", "text")
         first, last = last + 1, 4 * last

@@ -57,6 +57,28 @@ def test_groups_equal_all_pairs_comparison(spark):
     assert all(r.group_size == expected.count(r.group_id) for r in rows.values())
 
 
+def test_one_large_group_of_changed_copies(spark):
+    """Copies with few changes belong to the original, those with many to nothing."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(base)]
+    for n in range(200):
+        copy = list(base)
+        for at in rng.sample(range(len(copy)), n % 9):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    expected = {i: {i} for i in range(len(texts))}
+    for i in range(len(texts)):
+        for j in range(i):
+            if expected[i] is not expected[j] and overlap(texts[i], texts[j]) >= 0.8:
+                expected[i] |= expected[j]
+                for k in expected[i]:
+                    expected[k] = expected[i]
+    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.group_id, r.group_size) for r in rows} == {i: (min(e), len(e)) for i, e in expected.items()}
+    assert len({min(e) for e in expected.values()}) > 10
+
+
 def test_one_row_of_each_group_stays(spark, scratch):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(1, text, "x"), (1, text, "x"), (2, text + ".", "y"), (None, "other words", "z"), (4, None, None), (5, None, None)]
