@@ -26,36 +26,64 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body caption center d
 #: Elements whose content is no text of the page.
 SILENT_TAGS = "script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas"
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements and class or id words of page parts that are not the article.
-OTHER_TAGS = frozenset("nav aside footer form button menu dialog".split())
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|disclaimer|footer|"
-    r"gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|related|repl(?:y|ies)|"
-    r"share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+#: Elements that are never the article.
+OTHER_TAGS = frozenset("nav aside footer button menu dialog".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
-ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
-
-UNMARKED, ARTICLE, OTHER = 0, 1, 2
+#: Whole class, id or role names that speak against or for an article; "no-sidebar" or "related-work" are other names.
+OTHER_NAMES = frozenset("""ad ads advert adverts advertisement advertisements banner banners breadcrumb breadcrumbs comment
+    comments comment-list comments-area complementary consent contentinfo cookie cookies cookie-banner cookie-consent
+    cookie-notice disclaimer disqus disqus-thread footer gdpr header main-menu masthead menu modal nav nav-menu navbar
+    navigation newsletter notice notices pagination popup promo promos related related-articles related-posts replies reply
+    share share-buttons sharing sidebar signup site-footer site-header site-nav social social-links social-share sponsor
+    sponsored subscribe toolbar widget widgets""".split())
+ARTICLE_NAMES = frozenset("""article article-body article-content content entry entry-content main main-content post
+    post-body post-content story story-body""".split())
+
+#: What the markup around a block says, from "not the article" to "the article". Names only hint: words and links decide.
+OTHER, NAMED_OTHER, UNMARKED, NAMED_ARTICLE, ARTICLE = -2, -1, 0, 1, 2
 
 #: Labelled blocks: words before, here and after; link density before, here and after; element kind; main text?
 LABELLED_BLOCKS = np.array([
     # paragraphs, headings and short lines of articles
-    (0, 8, 60, 0, 0, 0, 1, 1), (8, 60, 45, 0, 0, 0, 1, 1), (60, 2, 45, 0, 0, 0, 1, 1), (45, 30, 4, 0, 0, 1, 1, 1),
-    (1, 9, 80, 1, 0, 0, 1, 1), (40, 1, 0, 0, 0, 0, 1, 1), (12, 3, 5, 0, 1, 0, 1, 1), (70, 25, 10, 0.1, 0.3, 0, 1, 1),
-    (5, 6, 5, 0, 0.5, 0, 1, 1), (2, 120, 3, 1, 0.05, 1, 1, 1), (6, 5, 7, 1, 1, 1, 1, 1), (0, 1, 1, 0, 0, 0, 1, 1),
-    (1, 3, 12, 1, 0, 0, 1, 1), (12, 1, 2, 0, 0, 0, 1, 1), (3, 3, 3, 0, 0, 0, 1, 1), (2, 4, 3, 1, 0, 1, 1, 1),
-    (4, 5, 0, 0, 0, 0, 1, 1), (2, 3, 2, 1, 1, 1, 1, 1), (60, 4, 2, 0, 0.9, 1, 1, 1), (3, 25, 4, 1, 0.8, 1, 1, 1),
-    (0, 2, 2, 0, 1, 1, 1, 1), (2, 2, 40, 1, 1, 0, 1, 1), (40, 12, 30, 0, 0.7, 0, 1, 1), (1, 15, 1, 1, 0.6, 1, 1, 1),
+    (0, 8, 60, 0, 0, 0, ARTICLE, 1), (8, 60, 45, 0, 0, 0, ARTICLE, 1), (60, 2, 45, 0, 0, 0, ARTICLE, 1),
+    (45, 30, 4, 0, 0, 1, ARTICLE, 1), (1, 9, 80, 1, 0, 0, ARTICLE, 1), (40, 1, 0, 0, 0, 0, ARTICLE, 1),
+    (12, 3, 5, 0, 1, 0, ARTICLE, 1), (70, 25, 10, 0.1, 0.3, 0, ARTICLE, 1), (5, 6, 5, 0, 0.5, 0, ARTICLE, 1),
+    (2, 120, 3, 1, 0.05, 1, ARTICLE, 1), (6, 5, 7, 1, 1, 1, ARTICLE, 1), (0, 1, 1, 0, 0, 0, ARTICLE, 1),
+    (1, 3, 12, 1, 0, 0, ARTICLE, 1), (12, 1, 2, 0, 0, 0, ARTICLE, 1), (3, 3, 3, 0, 0, 0, ARTICLE, 1),
+    (2, 4, 3, 1, 0, 1, ARTICLE, 1), (4, 5, 0, 0, 0, 0, ARTICLE, 1), (2, 3, 2, 1, 1, 1, ARTICLE, 1),
+    (60, 4, 2, 0, 0.9, 1, ARTICLE, 1), (3, 25, 4, 1, 0.8, 1, ARTICLE, 1), (0, 2, 2, 0, 1, 1, ARTICLE, 1),
+    (2, 2, 40, 1, 1, 0, ARTICLE, 1), (40, 12, 30, 0, 0.7, 0, ARTICLE, 1), (1, 15, 1, 1, 0.6, 1, ARTICLE, 1),
     # menus, notices, comments, adverts, footers: long or short, with links or without
-    (0, 1, 1, 0, 1, 1, 2, 0), (1, 1, 9, 1, 1, 0, 2, 0), (3, 12, 8, 1, 0, 0, 2, 0), (50, 40, 35, 0, 0, 0, 2, 0),
-    (80, 10, 0, 0, 0, 0, 2, 0), (20, 90, 60, 0, 0, 0, 2, 0), (4, 6, 70, 0, 0.2, 0, 2, 0), (60, 3, 4, 0, 0, 1, 2, 0),
-    (30, 25, 20, 0, 0.1, 0, 2, 0), (1, 200, 1, 1, 0, 1, 2, 0), (9, 2, 9, 0, 0, 0, 2, 0), (0, 15, 0, 0, 0, 0, 2, 0),
+    (0, 1, 1, 0, 1, 1, OTHER, 0), (1, 1, 9, 1, 1, 0, OTHER, 0), (3, 12, 8, 1, 0, 0, OTHER, 0),
+    (50, 40, 35, 0, 0, 0, OTHER, 0), (80, 10, 0, 0, 0, 0, OTHER, 0), (20, 90, 60, 0, 0, 0, OTHER, 0),
+    (4, 6, 70, 0, 0.2, 0, OTHER, 0), (60, 3, 4, 0, 0, 1, OTHER, 0), (30, 25, 20, 0, 0.1, 0, OTHER, 0),
+    (1, 200, 1, 1, 0, 1, OTHER, 0), (9, 2, 9, 0, 0, 0, OTHER, 0), (0, 15, 0, 0, 0, 0, OTHER, 0),
+    (60, 70, 55, 0, 0, 0, OTHER, 0), (50, 45, 60, 0, 0.05, 0, OTHER, 0), (5, 60, 70, 0, 0, 0, OTHER, 0),
+    (70, 65, 4, 0, 0, 0, OTHER, 0), (0, 40, 35, 0, 0, 0, OTHER, 0), (40, 35, 50, 0, 0.05, 0, OTHER, 0),
+    (35, 5, 40, 0, 0, 0, OTHER, 0), (6, 60, 2, 0, 0.1, 1, OTHER, 0), (50, 18, 3, 0, 0, 1, OTHER, 0),
+    (25, 14, 30, 0, 0, 0, OTHER, 0), (2, 22, 2, 1, 0, 1, OTHER, 0), (3, 7, 55, 1, 0, 0, OTHER, 0),
+    # names that speak against an article: short texts go, long ones stay
+    (0, 1, 1, 0, 1, 1, NAMED_OTHER, 0), (3, 12, 8, 1, 0, 0, NAMED_OTHER, 0), (60, 3, 4, 0, 0, 1, NAMED_OTHER, 0),
+    (9, 2, 9, 0, 0, 0, NAMED_OTHER, 0), (0, 15, 0, 0, 0, 0, NAMED_OTHER, 0), (1, 25, 9, 1, 0, 0, NAMED_OTHER, 0),
+    (45, 20, 40, 0, 0, 0, NAMED_OTHER, 0), (1, 30, 1, 1, 0, 1, NAMED_OTHER, 0),
+    (40, 60, 50, 0, 0.7, 0, NAMED_OTHER, 0), (60, 70, 55, 0, 0, 0, NAMED_OTHER, 1),
+    (50, 45, 60, 0, 0.05, 0, NAMED_OTHER, 1), (5, 60, 70, 0, 0, 0, NAMED_OTHER, 1), (70, 65, 4, 0, 0, 0, NAMED_OTHER, 1),
+    (3, 12, 70, 1, 0, 0, NAMED_OTHER, 0), (60, 10, 70, 0, 0, 0, NAMED_OTHER, 0), (60, 25, 60, 0, 0, 0, NAMED_OTHER, 0),
+    (0, 2, 90, 0, 0, 0, NAMED_OTHER, 0), (80, 30, 90, 0, 0, 0, NAMED_OTHER, 0), (60, 65, 60, 0, 0.8, 0, NAMED_OTHER, 0),
+    # names that speak for an article: link lists go, short lines stay
+    (0, 8, 60, 0, 0, 0, NAMED_ARTICLE, 1), (8, 60, 45, 0, 0, 0, NAMED_ARTICLE, 1), (60, 2, 45, 0, 0, 0, NAMED_ARTICLE, 1),
+    (45, 30, 4, 0, 0, 1, NAMED_ARTICLE, 1), (3, 3, 3, 0, 0, 0, NAMED_ARTICLE, 1), (4, 5, 0, 0, 0, 0, NAMED_ARTICLE, 1),
+    (40, 12, 30, 0, 0.5, 0, NAMED_ARTICLE, 1), (2, 4, 3, 1, 0, 1, NAMED_ARTICLE, 1), (2, 3, 2, 1, 1, 1, NAMED_ARTICLE, 0),
+    (40, 2, 2, 0, 1, 1, NAMED_ARTICLE, 0), (3, 25, 4, 1, 0.8, 1, NAMED_ARTICLE, 0), (0, 2, 2, 0, 1, 1, NAMED_ARTICLE, 0),
+    (2, 2, 40, 1, 1, 0, NAMED_ARTICLE, 0),
     # pages that mark neither: running text against link lists and scraps
     (0, 40, 35, 0, 0, 0, 0, 1), (40, 35, 50, 0, 0.05, 0, 0, 1), (35, 5, 40, 0, 0, 0, 0, 1), (6, 60, 2, 0, 0.1, 1, 0, 1),
     (3, 7, 55, 1, 0, 0, 0, 1), (50, 18, 3, 0, 0, 1, 0, 1), (25, 14, 30, 0, 0, 0, 0, 1), (2, 22, 2, 1, 0, 1, 0, 1),
     (0, 2, 2, 0, 1, 1, 0, 0), (2, 3, 2, 1, 1, 1, 0, 0), (2, 2, 40, 1, 1, 0, 0, 0), (60, 4, 2, 0, 0.9, 1, 0, 0),
     (3, 25, 4, 1, 0.8, 1, 0, 0), (2, 4, 3, 1, 0, 1, 0, 0), (4, 5, 0, 0, 0, 0, 0, 0), (3, 3, 3, 0, 0, 0, 0, 0),
     (40, 12, 30, 0, 0.7, 0, 0, 0), (1, 15, 1, 1, 0.6, 1, 0, 0),
+    (2, 2, 80, 1, 1, 0, 0, 0), (70, 4, 80, 0, 1, 0, 0, 0), (2, 30, 0, 1, 0, 0, 0, 1), (40, 20, 0, 0, 0, 0, 0, 1),
+    (0, 18, 30, 0, 0, 0, 0, 1), (60, 25, 60, 0, 0, 0, 0, 1), (80, 30, 90, 0, 0, 0, 0, 1), (1, 30, 1, 1, 0, 1, 0, 1),
 ], dtype=float)
 
 
@@ -78,7 +106,7 @@ class Tree:
         return result
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Tree:
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> Tree:
     """Split where the Gini impurity falls most; ties go to the first column and limit."""
     share = labels.mean()
     impurity = lambda part: len(part) * part.mean() * (1 - part.mean())
@@ -149,17 +177,23 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
 
 
 def _kind(tag: str, attributes: str, around: int) -> int:
-    """Parts of an article can be something else; parts of something else stay that."""
-    if around == OTHER or tag in OTHER_TAGS or (tag == "header" and around != ARTICLE):
+    """What an element says about its text, from its tag, its names and the elements around it."""
+    names = {name for found in _NAMES.findall(attributes) for name in "".join(found).lower().replace("_", "-").split()} if attributes else ()
+    against, in_favour = not OTHER_NAMES.isdisjoint(names), not ARTICLE_NAMES.isdisjoint(names)
+    if tag in ARTICLE_TAGS:  # starts afresh, whatever is around it
+        if against and not in_favour:
+            return NAMED_OTHER
+        return NAMED_ARTICLE if around == OTHER and tag == "article" else ARTICLE  # asides hold teasers as articles
+    if around == OTHER or tag in OTHER_TAGS:
         return OTHER
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
-    if tag in ARTICLE_TAGS:
-        return OTHER if names and OTHER_NAMES.search(names) and not ARTICLE_NAMES.search(names) else ARTICLE
-    if names and tag not in ("body", "html"):
-        if OTHER_NAMES.search(names):
-            return OTHER
-        if ARTICLE_NAMES.search(names):
-            return ARTICLE
+    if tag in ("body", "html"):
+        return around
+    if against != in_favour:
+        if against:
+            return NAMED_OTHER
+        return UNMARKED if around == NAMED_OTHER else max(around, NAMED_ARTICLE)
+    if (tag == "form" and around > UNMARKED) or (tag == "header" and around <= UNMARKED):
+        return NAMED_OTHER  # a form around a whole page says nothing
     return around
 
 

@@ -30,3 +30,21 @@ def test_marked_parts_decide_whatever_their_length():
         rows[:, 6] = kind
         assert (tree.predict(rows) == main).all()
     assert (tree.predict(LABELLED_BLOCKS[:, :7]) == LABELLED_BLOCKS[:, 7]).all()
+
+
+def test_names_only_hint(spark):
+    text = " ".join(["word"] * 40)
+    pages = {
+        f'<div class="layout no-sidebar"><h1>Title</h1><p>{text}</p></div>': text,
+        f'<div class="sidebar"><article><h1>Title</h1><p>{text}</p></article></div>': f"Title\n{text}",
+        f'<article><header class="entry-header"><h1>Title</h1></header><section id="related-work"><p>Short.</p></section></article>':
+            "Title\nShort.",
+        f'<div class="widget"><p>{text} {text}</p><p>{text} {text}</p></div>': f"{text} {text}\n{text} {text}",
+        f'<article><p>{text} {text}</p><div class="ad"><p>Buy this now</p></div><p>{text} {text}</p></article>':
+            f"{text} {text}\n{text} {text}",
+        f'<form id="page"><main><p>Short.</p></main></form><div class="sidebar"><p>Few words</p></div>': "Short.",
+        f'<div class="content"><p>{text}</p><ul><li><a href="/">One</a></li><li><a href="/">Two</a></li></ul></div>': text,
+    }
+    rows = spark.createDataFrame([(i, "u", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(rows).collect()}
+    assert [found[i] for i in range(len(pages))] == list(pages.values())
