@@ -1,8 +1,12 @@
 """Signatures of software and content licences.
 
-Each licence has a label, a pattern of its name and a keyword that every
-text with that name holds. Three kinds of rules follow from it: a machine
-readable tag, a licence notice and the bare name, in order of certainty.
+Each licence has a label, patterns of its name and for each a keyword that
+every text with that name holds. Rules for machine readable tags, licence
+notices and bare names follow from them. The wording and the addresses of the
+licences themselves have signatures of their own.
+
+A blank in a pattern stands for any white space, with comment marks where a
+line breaks.
 """
 
 from __future__ import annotations
@@ -13,46 +17,33 @@ from dataclasses import dataclass
 #: Phrases that are counted wherever their words stand in a row, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-VERSION = r"(?:,? *\(?(?:version|v\.?) *|[ -]+v?)"
+#: White space, or a line break with the comment marks around it.
+GAP = r"(?:[ \t*#/|]*+[\r\n][\s*#/;%!>|-]*+|[ \t\x{a0}]++)"
+VERSION = r"(?:,? ?\(?(?:version|v\.?) ?| v?|-v?)"
 
 #: label, keyword (lower case), name pattern
 LICENSES = [
-    ("0bsd", "0bsd", r"0BSD|BSD Zero[- ]Clause License"),
+    ("0bsd", "0bsd", r"0BSD"),
+    ("0bsd", "clause", r"(?:BSD Zero[- ]Clause|Zero[- ]Clause BSD)(?: License)?"),
     ("afl-3.0", "academic free", rf"Academic Free License{VERSION}3\.0"),
     ("agpl-1.0", "affero", rf"Affero General Public License{VERSION}1(?:\.0)?"),
     ("agpl-3.0", "affero", rf"(?:GNU )?Affero General Public License{VERSION}3(?:\.0)?"),
     ("apache-1.1", "apache", rf"Apache (?:Software )?License{VERSION}1\.1"),
     ("apache-2.0", "apache", rf"Apache (?:Software )?License{VERSION}2(?:\.0)?"),
+    ("apache-2.0", "apache", r"Apache(?:-| )2(?:\.0)?(?: License)?"),
     ("apsl-2.0", "apple public", rf"Apple Public Source License{VERSION}2(?:\.0)?"),
     ("artistic-1.0", "artistic", rf"Artistic License{VERSION}1\.0"),
     ("artistic-2.0", "artistic", rf"Artistic License{VERSION}2\.0"),
     ("beerware", "beer", r"Beer-?ware License"),
     ("blueoak-1.0.0", "blue oak", r"Blue Oak Model License(?: 1\.0\.0)?"),
     ("bsd-1-clause", "bsd", r"BSD 1[- ]Clause(?: License)?"),
-    ("bsd-2-clause", "bsd", r"(?:Simplified BSD|BSD 2[- ]Clause|FreeBSD) License"),
-    ("bsd-3-clause", "bsd", r"(?:(?:New|Modified|Revised) BSD|BSD 3[- ]Clause) License"),
-    ("bsd-4-clause", "bsd", r"(?:Original BSD|BSD 4[- ]Clause) License"),
+    ("bsd-2-clause", "bsd", r"(?:Simplified BSD|BSD 2[- ]Clause|BSD-2-Clause|(?:2|Two)[- ]Clause BSD|FreeBSD) License"),
+    ("bsd-3-clause", "bsd", r"(?:(?:New|Modified|Revised) BSD|BSD 3[- ]Clause|BSD-3-Clause|(?:3|Three)[- ]Clause BSD) License"),
+    ("bsd-4-clause", "bsd", r"(?:Original BSD|BSD 4[- ]Clause|BSD-4-Clause|(?:4|Four)[- ]Clause BSD) License"),
+    ("bsd", "bsd", r"BSD(?:-style| style)? Licen[cs]e"),
     ("bsl-1.0", "boost", rf"Boost Software License(?:{VERSION}1\.0)?"),
     ("busl-1.1", "business source", r"Business Source License(?: 1\.1)?"),
-    ("cc-by-1.0", "by 1.0", r"(?:CC[- ]BY|Creative Commons Attribution) 1\.0"),
-    ("cc-by-2.0", "2.0", r"(?:CC[- ]BY|Creative Commons Attribution) 2\.0"),
-    ("cc-by-2.5", "2.5", r"(?:CC[- ]BY|Creative Commons Attribution) 2\.5"),
-    ("cc-by-3.0", "3.0", r"(?:CC[- ]BY|Creative Commons Attribution) 3\.0"),
-    ("cc-by-4.0", "4.0", r"(?:CC[- ]BY|Creative Commons Attribution) 4\.0"),
-    ("cc-by-sa-2.0", "2.0", r"(?:CC[- ]BY-SA|Creative Commons Attribution-Share ?Alike) 2\.0"),
-    ("cc-by-sa-2.5", "2.5", r"(?:CC[- ]BY-SA|Creative Commons Attribution-Share ?Alike) 2\.5"),
-    ("cc-by-sa-3.0", "3.0", r"(?:CC[- ]BY-SA|Creative Commons Attribution-Share ?Alike) 3\.0"),
-    ("cc-by-sa-4.0", "4.0", r"(?:CC[- ]BY-SA|Creative Commons Attribution-Share ?Alike) 4\.0"),
-    ("cc-by-nc-2.0", "2.0", r"(?:CC[- ]BY-NC|Creative Commons Attribution-Non-?Commercial) 2\.0"),
-    ("cc-by-nc-3.0", "3.0", r"(?:CC[- ]BY-NC|Creative Commons Attribution-Non-?Commercial) 3\.0"),
-    ("cc-by-nc-4.0", "4.0", r"(?:CC[- ]BY-NC|Creative Commons Attribution-Non-?Commercial) 4\.0"),
-    ("cc-by-nd-3.0", "3.0", r"(?:CC[- ]BY-ND|Creative Commons Attribution-No ?Deriv(?:ative)?s) 3\.0"),
-    ("cc-by-nd-4.0", "4.0", r"(?:CC[- ]BY-ND|Creative Commons Attribution-No ?Deriv(?:ative)?s) 4\.0"),
-    ("cc-by-nc-sa-3.0", "3.0", r"(?:CC[- ]BY-NC-SA|Creative Commons Attribution-Non-?Commercial-Share ?Alike) 3\.0"),
-    ("cc-by-nc-sa-4.0", "4.0", r"(?:CC[- ]BY-NC-SA|Creative Commons Attribution-Non-?Commercial-Share ?Alike) 4\.0"),
-    ("cc-by-nc-nd-3.0", "3.0", r"(?:CC[- ]BY-NC-ND|Creative Commons Attribution-Non-?Commercial-No ?Deriv(?:ative)?s) 3\.0"),
-    ("cc-by-nc-nd-4.0", "4.0", r"(?:CC[- ]BY-NC-ND|Creative Commons Attribution-Non-?Commercial-No ?Deriv(?:ative)?s) 4\.0"),
-    ("cc0-1.0", "cc0", r"CC0(?: 1\.0)?(?: Universal)?"),
+    ("cc0-1.0", "cc0", r"CC0(?:[- ]1\.0)?(?: Universal)?"),
     ("cddl-1.0", "common development", rf"Common Development and Distribution License(?:{VERSION}1\.0)?"),
     ("cecill-2.1", "cecill", rf"CeCILL(?: Free Software License Agreement)?{VERSION}2\.1"),
     ("cpl-1.0", "common public", rf"Common Public License(?:{VERSION}1\.0)?"),
@@ -65,6 +56,13 @@ LICENSES = [
     ("gpl-1.0", "general public", rf"(?:GNU )?General Public License{VERSION}1(?:\.0)?"),
     ("gpl-2.0", "general public", rf"(?:GNU )?General Public License{VERSION}2(?:\.0)?"),
     ("gpl-3.0", "general public", rf"(?:GNU )?General Public License{VERSION}3(?:\.0)?"),
+    ("gpl-1.0", "gpl", rf"(?:GNU )?GPL(?:{VERSION}|v)?1(?:\.0)?"),
+    ("gpl-2.0", "gpl", rf"(?:GNU )?GPL(?:{VERSION}|v)?2(?:\.0)?"),
+    ("gpl-3.0", "gpl", rf"(?:GNU )?GPL(?:{VERSION}|v)?3(?:\.0)?"),
+    ("lgpl-2.0", "lgpl", rf"(?:GNU )?LGPL(?:{VERSION}|v)?2(?:\.0)?"),
+    ("lgpl-2.1", "lgpl", rf"(?:GNU )?LGPL(?:{VERSION}|v)?2\.1"),
+    ("lgpl-3.0", "lgpl", rf"(?:GNU )?LGPL(?:{VERSION}|v)?3(?:\.0)?"),
+    ("agpl-3.0", "agpl", rf"(?:GNU )?AGPL(?:{VERSION}|v)?3(?:\.0)?"),
     ("isc", "isc", r"ISC License"),
     ("lgpl-2.0", "library general", rf"GNU Library General Public License(?:{VERSION}2(?:\.0)?)?"),
     ("lgpl-2.1", "lesser", rf"(?:GNU )?Lesser General Public License{VERSION}2\.1"),
@@ -94,22 +92,110 @@ LICENSES = [
 ]
 
 
+_SHARE, _NC, _ND = r"Share ?Alike", r"Non-?Commercial", r"No ?Deriv(?:s|atives)"
+LICENSES += [
+    (f"cc-{kind}-{version}", version,
+     rf"(?:CC[- ]{kind.upper()}|Creative Commons {words}(?: License)?){VERSION}{re.escape(version)}")
+    for kind, words in [
+        ("by", "Attribution"), ("by-sa", f"Attribution[- ]{_SHARE}"), ("by-nc", f"Attribution[- ]{_NC}"),
+        ("by-nd", f"Attribution[- ]{_ND}"), ("by-nc-sa", f"Attribution[- ]{_NC}[- ]{_SHARE}"),
+        ("by-nc-nd", f"Attribution[- ]{_NC}[- ]{_ND}")]
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+]
+
+_FSF = r" as published by the Free Software Foundation[,;:]? (?:either )?version "
+_MIT = (r"Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        r"documentation files \(the .?.?Software.?.?\), to deal ")
+_ISC = r"Permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"
+_BSD = r"Redistribution and use in source and binary forms, with or without modification, are permitted"
+_ENDORSE = r"[\s\S]{0,900}?used to endorse or promote products"
+
+#: Wording and addresses of licences: label, keyword, pattern. Of two that match the same text the first one counts.
+TEXTS = [
+    ("mit", "permission is hereby granted", rf"{_MIT}in the Software"),
+    ("mit-0", "permission is hereby granted", rf"{_MIT}in the Software[\s\S]{{0,300}}?furnished to do so\. THE SOFTWARE IS PROVIDED"),
+    ("ncsa", "permission is hereby granted", rf"{_MIT}with the Software"),
+    ("json", "for good, not evil", r"The Software shall be used for Good, not Evil"),
+    ("bsl-1.0", "permission is hereby granted",
+     r"Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "permission to use", rf"{_ISC}, provided that the above copyright notice"),
+    ("0bsd", "permission to use", rf"{_ISC}\."),
+    ("postgresql", "written agreement",
+     r"Permission to use, copy, modify,? and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("hpnd", "permission to use",
+     r"Permission to use, copy, modify,?(?: and)? distribute(?:,? and sell)? this software and its documentation for any purpose(?: and without fee| is hereby granted without fee)"),
+    ("apache-1.1", "end-user documentation",
+     rf"{_BSD}[\s\S]{{0,900}}?end-user documentation included with the redistribution{_ENDORSE}"),
+    ("bsd-4-clause", "advertising materials", rf"{_BSD}[\s\S]{{0,900}}?All advertising materials mentioning features{_ENDORSE}"),
+    ("bsd-3-clause", "redistribution and use", rf"{_BSD}{_ENDORSE}"),
+    ("bsd-2-clause", "redistribution and use", rf"{_BSD}[\s\S]{{0,600}}?Redistributions in binary form must reproduce"),
+    ("bsd", "redistribution and use", _BSD),
+    ("zlib", "express or implied warranty",
+     r"This software is provided .{1,3}as-is.{1,3} without any express or implied warranty\. In no event will the authors? be held liable"),
+    ("unlicense", "unencumbered", r"This is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you want to public", r"DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE"),
+    ("beerware", "a beer in return", r"you can buy me a beer in return"),
+    ("cc0-1.0", "waived all copyright", r"has waived all copyright and related or neighboring rights"),
+    ("public-domain", "public domain", r"(?:dedicated to|placed in|released into|hereby in) the public domain"),
+    ("gpl-1.0", "free software foundation", rf"GNU General Public License{_FSF}1"),
+    ("gpl-2.0", "free software foundation", rf"GNU General Public License{_FSF}2"),
+    ("gpl-3.0", "free software foundation", rf"GNU General Public License{_FSF}3"),
+    ("lgpl-2.0", "free software foundation", rf"GNU (?:Library|Lesser) General Public License{_FSF}2(?:\.0)?"),
+    ("lgpl-2.1", "free software foundation", rf"GNU Lesser General Public License{_FSF}2\.1"),
+    ("lgpl-3.0", "free software foundation", rf"GNU Lesser General Public License{_FSF}3"),
+    ("agpl-3.0", "free software foundation", rf"GNU Affero General Public License{_FSF}3"),
+    ("gpl-2.0", "general public", r"version 2(?:\.0)? of the (?:GNU )?General Public License"),
+    ("gpl-3.0", "general public", r"version 3(?:\.0)? of the (?:GNU )?General Public License"),
+    ("lgpl-2.1", "lesser general", r"version 2\.1 of the (?:GNU )?Lesser General Public License"),
+    ("lgpl-3.0", "lesser general", r"version 3(?:\.0)? of the (?:GNU )?Lesser General Public License"),
+    ("agpl-3.0", "affero", r"version 3(?:\.0)? of the (?:GNU )?Affero General Public License"),
+    ("apache-2.0", "apache.org", r"apache\.org/licenses/LICENSE-2\.0"),
+    ("mit", "opensource.org", r"opensource\.org/licenses?/mit(?:-license)?"),
+    ("bsd-2-clause", "opensource.org", r"opensource\.org/licenses?/bsd-2-clause"),
+    ("bsd-3-clause", "opensource.org", r"opensource\.org/licenses?/bsd-3-clause"),
+    ("isc", "opensource.org", r"opensource\.org/licenses?/isc"),
+    ("gpl-2.0", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("gpl-3.0", "gnu.org", r"gnu\.org/licenses/gpl-3\.0"),
+    ("lgpl-2.1", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
+    ("lgpl-3.0", "gnu.org", r"gnu\.org/licenses/lgpl-3\.0"),
+    ("agpl-3.0", "gnu.org", r"gnu\.org/licenses/agpl-3\.0"),
+    ("mpl-2.0", "mozilla.org", r"mozilla\.org/MPL/2\.0"),
+    ("epl-2.0", "eclipse.org", r"eclipse\.org/legal/epl-(?:2\.0|v20)"),
+    ("epl-1.0", "eclipse.org", r"eclipse\.org/legal/epl-v10"),
+    ("cc0-1.0", "creativecommons.org", r"creativecommons\.org/publicdomain/zero/1\.0"),
+    *((f"cc-{kind}-{version}", "creativecommons.org", rf"creativecommons\.org/licenses/{kind}/{re.escape(version)}")
+      for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+]
+
+
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: str
+    keyword: str  # in lower case, with one blank for each gap
     pattern: str
     priority: int  # smaller wins where two rules match the same text
     confidence: float
 
 
+def _with_gaps(pattern: str) -> str:
+    """The pattern with its blanks matching any gap between words."""
+    return re.sub(r" (\??)", lambda blank: GAP + blank[1], pattern.replace("[- ]", "(?:-| )"))
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order of priority."""
-    notice = (r"(?:licensed|released|distributed|available|published|provided|(?:re)?use[ds]?) +"
-              r"(?:under|according to|subject to) +(?:the +)?(?:terms +of +)?(?:the +)?")
+    notice = (r"(?:licensed|released|distributed|available|published|provided|(?:re)?use[ds]?) "
+              r"(?:under|according to|subject to) (?:the )?(?:terms of )?(?:the )?")
+    end = r"(?![\w-]|\.\d)"
     rules = []
+    for label in dict.fromkeys(label for label, _, _ in LICENSES):
+        tag, name = "SPDX-License-Identifier:", re.escape(label)
+        # The first licence of an expression with its tag, or a later one by what stands before it on the line.
+        rules.append(Rule(label, label, rf"(?:{tag}[ \t(]*{name}|{name}(?<={tag}[\w.+() \t-]{{1,200}}[ \t)](?:OR|AND)[ \t(]{{1,9}}{name}))"
+                                        r"(?:\+|-only|-or-later|-with-[\w-]+)?(?![\w+-]|\.\d)", 0, 1.0))
+    for label, keyword, text in TEXTS:
+        rules.append(Rule(label, keyword, rf"\b(?:{_with_gaps(text)})(?!\w|\.\d)", 1, 0.95))
     for label, keyword, name in LICENSES:
-        rules.append(Rule(label, label, rf"SPDX-License-Identifier: *{re.escape(label)}(?![\w+]|\.\d)", 0, 1.0))
-        rules.append(Rule(label, keyword, rf"\b{notice}(?:{name})(?![\w-]|\.\d)", 1, 0.95))
-        rules.append(Rule(label, keyword, rf"\b(?:{name})(?![\w-]|\.\d)", 2, 0.8))
+        rules.append(Rule(label, keyword, rf"\b{_with_gaps(notice)}(?:{_with_gaps(name)}){end}", 1, 0.95))
+        rules.append(Rule(label, keyword, rf"\b(?:{_with_gaps(name)}){end}", 2, 0.8))
     return sorted(rules, key=lambda r: r.priority)

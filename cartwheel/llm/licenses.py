@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.license_rules import PHRASES, signature_rules
+from cartwheel.llm.license_rules import GAP, PHRASES, signature_rules
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 #: The ASCII characters between words, listed one by one because the regex engine then looks them up in a table.
 GAPS = "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum())
-#: Every signature holds one of these.
-GATES = ["license", "licence", "spdx", "cc by", "cc-by", "creative commons", "cc0", "wtfpl", "0bsd", "no attribution", "cecill"]
+#: Every signature holds one of these, or "cc by". They are single words, since a line can break between two.
+GATES = ["licen", "spdx", "permission", "redistribution", "gpl", "apache", "creative", "cc-by", "cc0", "wtfpl", "0bsd", "clause",
+         "attribution", "cecill", "unencumbered", "domain", "warranty", "waived", "beer", "evil", ".org/"]
 
 
 def _words(text: Column) -> Column:
@@ -66,7 +67,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), _words(text).alias("n_words"), F.lower(text).alias("_lower"))
     near = reduce(Column.__or__, (F.contains(F.col("_lower"), F.lit(word)) for word in GATES))
-    rows = rows.withColumn("_near", F.when(near, F.col("_lower"))).drop("_lower")
+    near |= F.col("_lower").rlike(rf"cc{GAP}by")
+    rows = rows.withColumn("_near", F.when(near, F.regexp_replace("_lower", GAP, " "))).drop("_lower")
     located = lambda rule, *names: F.transform(
         _places(F.col("text"), rule["pattern"]),
         lambda place: F.struct(place["start"].alias("start"), place["end"].alias("end"), *(rule[n].alias(n) for n in names)))

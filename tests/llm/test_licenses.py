@@ -1,6 +1,7 @@
 import re
+from itertools import product
 
-from cartwheel.llm.license_rules import LICENSES, PHRASES
+from cartwheel.llm.license_rules import LICENSES, PHRASES, TEXTS
 from cartwheel.llm.licenses import scan_licenses
 
 
@@ -37,3 +38,48 @@ def test_longest_match_and_priority_decide(spark):
 def test_every_licence_is_found_by_its_tag(spark):
     rows = scan(spark, [f"SPDX-License-Identifier: {label.upper()}\n" for label, _, _ in LICENSES])
     assert [rows[i].detections[0].label for i in range(len(LICENSES))] == [label for label, _, _ in LICENSES]
+
+
+def examples(pattern):
+    """Texts that a pattern of groups, choices, optional parts and character classes matches, one for every choice."""
+    def texts(parts):
+        return ["".join(found) for found in product(*(part(*p) for p in parts))]
+
+    def part(kind, value):
+        match str(kind):
+            case "LITERAL":
+                return [chr(value)]
+            case "ANY" | "NOT_LITERAL":
+                return ['"']
+            case "IN":
+                return [chr(v) for k, v in value if str(k) == "LITERAL"]
+            case "BRANCH":
+                return [text for branch in value[1] for text in texts(branch)]
+            case "SUBPATTERN":
+                return texts(value[-1])
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                low, _, inner = value
+                return ([""] if low == 0 else []) + (texts(inner) if str(inner[0][0]) != "IN" or low or len(inner[0][1]) < 2 else [" "])
+        raise ValueError(kind)
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_every_wording_is_found_across_commented_lines(spark):
+    cases = [(label, text) for label, _, pattern in LICENSES + TEXTS for text in examples(pattern)]
+    rows = scan(spark, [text for _, text in cases] + [text.replace(" ", "\n * ") for _, text in cases])
+    missed = [case for i, case in enumerate(cases * 2) if case[0] not in rows[i].labels.split(",")]
+    assert not missed, (len(missed), missed[:20])
+
+
+def test_expressions_and_licence_texts(spark):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated "
+             'documentation files (the "Software"), to deal\n// in the Software without restriction')
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that "
+           "the following conditions are met:\n# 2. Redistributions in binary form must reproduce the above copyright notice")
+    rows = scan(spark, [
+        "SPDX-License-Identifier: GPL-2.0+", "SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause\n", grant, bsd,
+        bsd + "\n# 3. Neither the name of the owner may be used to endorse or promote products", "Apache License\n   Version 2.0",
+        "SPDX-License-Identifier: ISC as in the MIT file"])
+    assert [rows[i].labels for i in range(7)] == [
+        "gpl-2.0", "apache-2.0,bsd-3-clause,mit", "mit", "bsd-2-clause", "bsd-3-clause", "apache,apache-2.0", "isc"]
