@@ -4,7 +4,9 @@ An item of n words may differ from its place in a document by up to
 k = 20% of n word edits. Cut into k + 1 pieces, at least one piece must then
 stand there unchanged. All pieces are looked up by hash in every document,
 and around each hit the item is compared with the document's words by the
-bit-parallel edit distance of Myers.
+bit-parallel edit distance of Myers. Items of fewer than five words allow no
+edit and are found where they stand exactly. In scripts written without
+spaces every character counts as a word.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import types as T
 from cartwheel.llm.word_arrays import slices, words_of
 
 EDIT_SHARE = 0.2
-MIN_WORDS = 5
 ITEMS_PER_BLOCK = 20_000
 FILTER_BITS = 22
 
@@ -52,14 +53,14 @@ def edit_distance(item: list[int], text: list[int]) -> tuple[int, int]:
 class ItemIndex:
     """The pieces of a block of benchmark items, by length and hash."""
 
-    def __init__(self, ids: list[int], texts: list[str], edit_share: float = EDIT_SHARE, min_words: int = MIN_WORDS):
-        words = words_of(pa.array(texts, pa.string()))
+    def __init__(self, ids: list[int], texts: list[str], edit_share: float = EDIT_SHARE):
+        words = words_of(pa.array(texts, pa.string()), single=True)
         self.ids, self.items, self.edits = [], [], []
         pieces = defaultdict(list)
         windows: dict[int, np.ndarray] = {}
         for item_id, low, high in zip(ids, words.first, words.first[1:]):
             size = int(high - low)
-            if size < min_words:
+            if not size:
                 continue
             edits = int(edit_share * size)
             cuts = [size * i // (edits + 1) for i in range(edits + 2)]
@@ -89,7 +90,7 @@ class ItemIndex:
         """Each slice of rows with its matches: (row, item, edits, first word)."""
         filters = self._filters()
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            words = words_of(batch.column("text"))
+            words = words_of(batch.column("text"), single=True)
             owner = words.owner
             places: dict[tuple[int, int], list[int]] = defaultdict(list)
             for length, (known, found) in self.lengths.items():
@@ -99,7 +100,9 @@ class ItemIndex:
                 for i in np.flatnonzero(high > low):
                     word = int(at[maybe[i]])
                     for item, offset in found[low[i]:high[i]]:
-                        places[int(owner[word]), item].append(word - offset)
+                        place = int(owner[word]), item
+                        if self.edits[item] or place not in places:  # the first exact match is as good as any
+                            places[place].append(word - offset)
             yield batch, [match for (row, item), starts in places.items() if (match := self._verify(words, row, item, starts))]
 
     def _verify(self, words, row: int, item: int, starts: list[int]) -> tuple[int, int, int, int] | None:
@@ -134,9 +137,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     """One row per document and benchmark item found in it.
 
     ``edits`` counts word edits and ``first_word`` is where the best match
-    starts (words from 0). NULL and empty texts hold nothing; items of fewer
-    than five words are too common to tell and are not looked for. Repeated
-    documents and repeated items each give their own rows.
+    starts (words from 0). NULL and empty texts hold nothing, and items without
+    a letter or digit are in no document. Repeated documents and repeated items
+    each give their own rows.
     """
     rows = docs.select("doc_id", "text")
     schema = T.StructType([rows.schema["doc_id"], benchmark.schema["item_id"],

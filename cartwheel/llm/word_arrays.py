@@ -21,6 +21,15 @@ _LOWER = _lower.astype(np.uint8)
 LETTERS = ((_lower >= 97) & (_lower <= 122)) | (_byte >= 128)
 WORD = LETTERS | ((_byte >= 48) & (_byte <= 57))
 NOT_SPACE = (_byte != 32) & ((_byte < 9) | (_byte > 13))
+#: First characters of ranges, from U+0800 on, and what those are: words of one character each (scripts written without
+#: spaces: Thai to Tibetan, Burmese, Khmer, kana, Chinese), gaps (their punctuation), or part of a longer word.
+_PART, _SINGLE, _GAP = 0, 1, 2
+_RANGES = np.array([
+    (0x0800, _PART), (0x0E00, _SINGLE), (0x1000, _SINGLE), (0x10A0, _PART), (0x1780, _SINGLE), (0x1800, _PART), (0x3000, _GAP),
+    (0x3005, _SINGLE), (0x3008, _GAP), (0x3040, _SINGLE), (0x3100, _PART), (0x31F0, _SINGLE), (0x3200, _PART),
+    (0x3400, _SINGLE), (0xA000, _PART), (0xF900, _SINGLE), (0xFB00, _PART), (0xFF01, _GAP), (0xFF10, _PART), (0xFF1A, _GAP),
+    (0xFF21, _PART), (0xFF3B, _GAP), (0xFF41, _PART), (0xFF5B, _GAP), (0xFF66, _SINGLE), (0xFFA0, _PART), (0x20000, _SINGLE),
+    (0x40000, _PART)])
 _CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[_lower]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -82,8 +91,22 @@ class Words:
         return mix(total[whole]), at[whole]
 
 
-def words_of(texts: pa.Array, alphabet: np.ndarray = WORD) -> Words:
-    """The words of every text; NULL has none."""
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of three and four bytes: where they start and stop, and what they are."""
+    at = np.flatnonzero(data >= 0xE0)
+    size = 3 + (data[at] >= 0xF0)
+    code = data[at].astype(np.int64) & np.where(size == 3, 15, 7)
+    for k in (1, 2, 3):
+        following = data[np.minimum(at + k, len(data) - 1)] & 63
+        code = np.where(k < size, code << 6 | following, code)
+    return at, at + size, _RANGES[np.searchsorted(_RANGES[:, 0], code, "right") - 1, 1]
+
+
+def words_of(texts: pa.Array, alphabet: np.ndarray = WORD, single: bool = False) -> Words:
+    """The words of every text; NULL has none.
+
+    With ``single``, each character of a script written without spaces is a word.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.fill_null("").cast(pa.large_binary())
@@ -95,9 +118,18 @@ def words_of(texts: pa.Array, alphabet: np.ndarray = WORD) -> Words:
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[low:high]
     edges = offsets - low
     inside = alphabet[data]
+    if single:
+        at, stop, what = _wide_characters(data)
+        for k in range(3):
+            inside[at[what == _GAP] + k] = False
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
+    if single:
+        at, stop = at[what == _SINGLE], stop[what == _SINGLE]
+        before, after = at[at > 0], stop[stop < len(data)]
+        begins[at] = ends[stop - 1] = True
+        ends[before - 1], begins[after] = inside[before - 1], inside[after]
     borders = edges[(edges > 0) & (edges < len(data))]  # a word ends where its text ends
     begins[borders] = inside[borders]
     ends[borders - 1] = inside[borders - 1]

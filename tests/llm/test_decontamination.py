@@ -31,6 +31,17 @@ def test_edited_items_are_found_and_clean_documents_stay(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "f1 f2"), (None, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.edits, r.first_word) for r in find_leaks(docs, items).collect()}
-    assert found == {(0, 7): (0, 50), (1, 7): (3, found[1, 7][1])}
-    assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [2, 3, 4, 5, 6]
+    assert found == {(0, 7): (0, 50), (1, 7): (3, found[1, 7][1]), (0, 9): (0, 1), (2, 9): (0, 1), (5, 9): (0, 1)}
+    assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [3, 4, 6]
     assert find_leaks(docs, items.limit(0)).count() == 0 and drop_leaks(docs, items.limit(0)).count() == 7
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai = "北京是中华人民共和国的首都和政治中心", "กรุงเทพเป็นเมืองหลวงของประเทศไทย"
+    texts = [f"他说,{chinese}。对吗?", f"abc{chinese.replace('首', '省')}def", f"ก่อน{thai}หลัง", "Who wrote Faust? Goethe, who wrote Faust.",
+             "who then wrote Faust", "北京的中心", "𠀀𠀁 x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, chinese), (2, thai), (3, "Who wrote Faust?"), (4, "𠀁"), (5, "?")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.edits, r.first_word) for r in find_leaks(docs, items).collect())
+    assert found == [(0, 1, 0, 2), (1, 1, 1, 1), (2, 2, 0, 4), (3, 3, 0, 0), (6, 4, 0, 1)]
+    assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [4, 5]
