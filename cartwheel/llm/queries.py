@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document stands in the mix of all sources."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     mixed = mix_sources(docs)
-    return mixed.select("doc.doc_id", "doc.source", "target_weight", "epoch", "slot", "mix_key")
+    return mixed.select("doc.doc_id", "doc.source", "target_weight", "reached_weight", "epoch", "slot", "mix_key")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

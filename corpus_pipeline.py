@@ -35,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in mixing order; those of sources below their target weight again in a second epoch."""
+    """All documents in mixing order; those of sources below their target weight again in further epochs."""
     return in_mix_order(mix_sources(docs))
 
 

@@ -36,3 +36,27 @@ def test_empty_table_and_repeated_rows(spark):
     table = docs(spark, {"a": 5})
     assert mix_sources(table.limit(0)).count() == 0
     assert mix_sources(table.union(table), slots=4).count() == 10
+
+
+def test_targets_are_reached_and_limits_show(spark):
+    table = docs(spark, {"a": 300, "b": 10, "c": 100})
+    weights = {"a": 0.5, "b": 0.5}
+    mixed = mix_sources(table, weights=weights, slots=50).collect()
+    rows = Counter(r.doc["source"] for r in mixed)
+    natural = 100 / 410
+    for source, target in {"a": (1 - natural) / 2, "b": (1 - natural) / 2, "c": natural}.items():
+        found = {(r.target_weight, r.reached_weight) for r in mixed if r.doc["source"] == source}
+        assert len(found) == 1 and all(abs(x - target) < 0.002 for x in found.pop())
+        assert abs(rows[source] / len(mixed) - target) < 0.002
+    limited = {r.doc["source"]: r for r in mix_sources(table, weights=weights, max_epochs=2, slots=50).collect()}
+    assert abs(limited["b"].target_weight - (1 - natural) / 2) < 1e-9 and abs(limited["b"].reached_weight - 20 / 514) < 1e-9
+
+
+def test_blocks_stay_small_in_a_long_mix(spark):
+    mixed = mix_sources(docs(spark, {"a": 3000, "b": 1000}), weights={"a": 0.75, "b": 0.25}, slots=8).collect()
+    size, owners = Counter(r.slot for r in mixed), {(r.slot, r.doc["source"]) for r in mixed}
+    assert len(owners) == len(size) and max(size.values()) <= 17
+    seen = Counter()
+    for n, r in enumerate(sorted(mixed, key=lambda r: (r.slot, r.mix_key)), 1):
+        seen[r.doc["source"]] += 1
+        assert abs(seen["b"] - n / 4) <= 17
