@@ -1,6 +1,7 @@
 """Command-line entry points for the jobs.
 
     python -m cartwheel.cli ingest  --csv PATH --log PATH [--max-events N] [--rejects PATH]
+                                    [--no-multiline]
     python -m cartwheel.cli process --log PATH --store PATH --archive PATH --work PATH [--run-date D]
     python -m cartwheel.cli query   NAME --tables DIR [--show N]
 
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     p_ingest.add_argument("--log", required=True)
     p_ingest.add_argument("--max-events", type=int, default=0)
     p_ingest.add_argument("--rejects")
-    p_ingest.add_argument("--multiline", action="store_true")
+    p_ingest.add_argument("--multiline", action=argparse.BooleanOptionalAction, default=True,
+                          help="keep line breaks inside quotes; without them, large files can be split")
 
     p_process = sub.add_parser("process", help="message log -> archive, profile store, reports")
     p_process.add_argument("--log", required=True)

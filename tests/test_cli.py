@@ -33,3 +33,14 @@ def test_ingest_then_process(spark, scratch, capsys):
     result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert result["errors"] == [] and result["quality"]["rows_in"] == 9
     assert ProfileStore(store).read(spark).count() == 3
+
+
+def test_ingest_keeps_quoted_line_breaks(spark, scratch, capsys):
+    path = os.path.join(scratch, "multi.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # A made-up brand name with a line break inside quotes.
+        f.write("event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+                '2024-01-05 10:00:00 UTC,view,1,2,a.b,"first\nsecond",1.50,3,s1\n')
+    for flags, sent in (([], 1), (["--no-multiline"], 0)):
+        assert cli.main(["ingest", "--csv", path, "--log", os.path.join(scratch, f"log{sent}"), *flags]) == 0
+        assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["sent"] == sent
