@@ -25,6 +25,7 @@ from cartwheel.llm.word_arrays import LETTERS, Words, mix, slices, words_of
 TABLE_BITS = 16
 STEPS = 32  # words labelled as one chain
 DOCUMENTS_PER_LANGUAGE = 200
+PASSAGES = 5  # that a long training text is cut to
 CHARACTERS_PER_DOCUMENT = 1000
 UNKNOWN = "und"
 
@@ -145,8 +146,21 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 30)
     return model
 
 
+def _excerpt(text: Column, characters: int) -> Column:
+    """About ``characters`` of a longer text: one passage from each fifth of it, at a place chosen by a hash."""
+    size = characters // PASSAGES
+    part = F.floor(F.length(text) / PASSAGES)
+
+    def passage(i: Column) -> Column:
+        start = i * part + F.pmod(F.xxhash64(text, i), part - size + 1) + 1
+        return F.regexp_replace(F.substring(text, start.cast("int"), F.lit(size)), r"^\S+\s+|\s+\S+$", "")  # cut words
+
+    return F.when(F.length(text) <= characters, text).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), passage), " "))
+
+
 def training_sample(docs: DataFrame, per_language: int, characters: int) -> tuple[list[str], list[str]]:
-    """About ``per_language`` documents of each language, and the first ``characters`` of each.
+    """About ``per_language`` documents of each language, and about ``characters`` of each.
 
     Documents are picked by a hash of their text at a rate that follows from the language's count.
     """
@@ -156,7 +170,7 @@ def training_sample(docs: DataFrame, per_language: int, characters: int) -> tupl
         return [], []
     rate = F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))[F.col("lang")]
     chance = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) / 1_000_000
-    rows = labelled.filter(chance < rate).select(F.substring("text", 1, characters).alias("text"), "lang").collect()
+    rows = labelled.filter(chance < rate).select(_excerpt(F.col("text"), characters).alias("text"), "lang").collect()
     rows = sorted((r.text, r.lang) for r in rows)
     return [text for text, _ in rows], [lang for _, lang in rows]
 

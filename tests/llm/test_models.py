@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language import identify_languages
+from cartwheel.llm.language import identify_languages, training_sample
 from cartwheel.llm.markov_model import HiddenMarkovModel, score_documents
 
 
@@ -58,3 +58,11 @@ def test_languages_are_told_apart_and_switches_noticed(spark):
     last = {r.doc_id: r for r in found if r.doc_id >= 100}
     assert (last[100].lang_pred, last[100].n_languages) == ("de", 2)
     assert all((last[i].lang_pred, last[i].score) == ("und", 0.0) for i in (101, 102, 103))
+
+
+def test_training_reads_all_parts_of_long_texts(spark):
+    parts = [" ".join([name] * 400) for name in ("opening", "second", "third", "fourth", "closing")]
+    docs = spark.createDataFrame([(1, " ".join(parts), "en"), (2, "short text", "en")], "doc_id long, text string, lang string")
+    long, short = sorted(training_sample(docs, 2, 1000)[0], key=len, reverse=True)
+    assert short == "short text" and len(long) <= 1004
+    assert {"opening", "second", "third", "fourth", "closing"} == set(long.split())
