@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import find_leaks
+from cartwheel.llm.exact_duplicates import DigestIndex, duplicates_in, text_digest
 from cartwheel.llm.language import identify_languages
 from cartwheel.llm.licenses import scan_licenses
 from cartwheel.llm.main_text import extract_main_text
@@ -17,6 +18,8 @@ from cartwheel.llm.markov_model import score_documents
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.quality import judge_documents
+from cartwheel.llm.ranked_search import search_documents
+from cartwheel.llm.scratch import materialize
 from cartwheel.llm.sharding import shuffle_to_shards
 from cartwheel.llm.warc import read_archive, write_archive
 from cartwheel.session import run_folder
@@ -94,3 +97,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = identify_languages(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_languages")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays for every document's text.
+
+    The newer half enters the index first, so the newest copy of a text is the one it keeps.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    digests = materialize(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
+    folder = run_folder(spark, "digest-index")
+    index = DigestIndex(spark, folder, f"digest_index_{folder.rsplit('-', 1)[1]}", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    middle = F.lit(digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0])
+    index.add(digests.filter(F.col("doc_id") > middle))
+    index.add(digests.filter(F.col("doc_id") <= middle))
+    return duplicates_in(index, digests).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
