@@ -9,9 +9,11 @@ bucket by bucket where it lies. Adding a load twice changes nothing.
 
 from __future__ import annotations
 
-import string
+import hashlib
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.files import list_children
@@ -20,10 +22,18 @@ from cartwheel.sources.files import list_children
 FREQUENT_SHARE = 0.001
 
 
-def text_digest(text: str = "text") -> Column:
-    """SHA-256 of a text with A-Z lower-cased, as bytes; NULL counts as empty."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.unhex(F.sha2(lowered.cast("binary"), 256))
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column("text").fill_null("").cast(pa.large_binary())
+        # bytes.lower() changes A-Z and no other character
+        digests = [hashlib.sha256(text.as_py().lower()).digest() for text in texts]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary())], ["doc_id", "digest"])
+
+
+def text_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``digest``: SHA-256 of the text with A-Z lower-cased; NULL counts as empty."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(_digests, f"doc_id {id_type}, digest binary")
 
 
 class DigestIndex:

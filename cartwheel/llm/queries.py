@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import find_leaks
-from cartwheel.llm.exact_duplicates import DigestIndex, duplicates_in, text_digest
+from cartwheel.llm.exact_duplicates import DigestIndex, duplicates_in, text_digests
 from cartwheel.llm.language import identify_languages
 from cartwheel.llm.licenses import scan_licenses
 from cartwheel.llm.main_text import extract_main_text
@@ -109,8 +109,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The newer half enters the index first, so the newest copy of a text is the one it keeps.
     """
-    docs = read_table(spark, tables_dir, "documents")
-    digests = materialize(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
+    digests = materialize(text_digests(read_table(spark, tables_dir, "documents")), "text-digests")
     folder = run_folder(spark, "digest-index")
     index = DigestIndex(spark, folder, f"digest_index_{folder.rsplit('-', 1)[1]}", int(spark.conf.get("spark.sql.shuffle.partitions")))
     middle = F.lit(digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0])

@@ -103,8 +103,8 @@ class _Bucket:
         self.sorted_impacts = self.impacts[by_term].astype(float)
         self.term_start = np.searchsorted(self.terms[by_term], np.arange(n_terms + 1))
 
-    def possible(self, query: _Query, threshold: float) -> np.ndarray:
-        """Documents whose score may reach the threshold."""
+    def possible(self, query: _Query, threshold: float, top: int) -> np.ndarray:
+        """Documents whose score may reach the threshold and be among the ``top`` of the bucket."""
         longest = self.length.max()
         if query.rest[0] * longest < threshold:
             return np.zeros(0, dtype=np.int64)
@@ -116,6 +116,8 @@ class _Bucket:
         score = np.bincount(rows, impacts * np.repeat(query.weights[:leading], ends - starts), len(self.length))
         used = np.bincount(rows, impacts**2, len(self.length))
         bound = score + query.rest[leading] * np.sqrt(np.maximum(self.length**2 - used, 0))
+        if len(score) > top:  # what is added up so far is reached for certain
+            threshold = max(threshold, np.partition(score, -top)[-top] * (1 - ROUNDING))
         return np.flatnonzero(bound >= threshold)
 
     def scores(self, query: _Query, documents: np.ndarray, weight_of: np.ndarray) -> np.ndarray:
@@ -148,7 +150,7 @@ def _search(queries: list[_Query], n_terms: int, start: np.ndarray, top: int) ->
         weight_of = np.zeros(n_terms, dtype=np.int64)
         for bucket in _buckets(batches, n_terms):
             for i, query in enumerate(queries):
-                rows = bucket.possible(query, threshold[i] * (1 - ROUNDING))
+                rows = bucket.possible(query, threshold[i] * (1 - ROUNDING), top)
                 if not rows.size:
                     continue
                 score = bucket.scores(query, rows, weight_of)

@@ -2,12 +2,12 @@ import hashlib
 import re
 from collections import defaultdict
 
-from cartwheel.llm.exact_duplicates import DigestIndex, duplicates_in, text_digest
+from cartwheel.llm.exact_duplicates import DigestIndex, duplicates_in, text_digests
 
 
 def digests(spark, rows, folder):
     docs = spark.createDataFrame([(i, t, "x", b"y") for i, t in rows], "doc_id long, text string, keep_id string, digest binary")
-    docs.select("doc_id", text_digest().alias("digest")).write.parquet(folder)
+    text_digests(docs).write.parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -70,6 +70,6 @@ def test_short_vectors_are_pruned_and_heavy_terms_lead():
         "terms": pa.array([[0, 1], [1], [1]], pa.list_(pa.int32())), "impacts": pa.array([[30, 40], [40], [1]])})
     bucket = ranked_search._Bucket(part, 2)
     query = ranked_search._Query(np.array([0, 1]), np.array([9, 1]))
-    assert bucket.possible(query, 600.0).size == 0
-    assert bucket.possible(query, 200.0).tolist() == [0]
+    assert bucket.possible(query, 600.0, 5).size == 0
+    assert bucket.possible(query, 200.0, 5).tolist() == [0]
     assert bucket.scores(query, np.array([0, 2]), np.zeros(2, dtype=np.int64)).tolist() == [310, 1]
