@@ -14,7 +14,7 @@ Layout:
 * ``operators``  - DataFrame -> DataFrame steps (validation, normalization,
   cleaning, profiles, reports, health, approximate and learned analytics).
 * ``sources`` / ``sinks`` - I/O at the edges: CSV files, the file-backed
-  message log, the date-partitioned archive and the versioned profile store.
+  message log, the date-partitioned archive and the keyed profile store.
 * ``plans``      - the runnable queries and jobs: functions of
   ``(spark, tables_dir)`` that read the named tables and return a DataFrame.
 * ``streaming``  - Structured Streaming forms of the ingest, archive,

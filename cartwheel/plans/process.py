@@ -11,7 +11,7 @@ Steps, each a distributed Spark job:
    back to JSON decoding;
 4. build profiles and write them once to the run folder, since both the
    store merge and the reports read them;
-5. upsert into the profile store as a new version (fatal on failure);
+5. upsert into the profile store (fatal on failure);
 6. small reports (event types, segments, revenue).
 
 Failure policy: an empty log or a failed store write raises; a failed
@@ -54,8 +54,7 @@ class ProcessResult:
 
 def run_processing(spark: SparkSession, log: DataFrame, store: ProfileStore, archive_path: str,
                    work_dir: str, run_date: date | datetime | str | None = None,
-                   as_of: datetime | str = DEFAULT_AS_OF,
-                   current_store: DataFrame | None = None) -> ProcessResult:
+                   as_of: datetime | str = DEFAULT_AS_OF) -> ProcessResult:
     """Run the processing job over ``log`` (see module doc)."""
     use_utc(spark)
     run_date = to_date(run_date if run_date is not None else as_of)
@@ -80,7 +79,7 @@ def run_processing(spark: SparkSession, log: DataFrame, store: ProfileStore, arc
     built.write.mode("overwrite").parquet(profiles_path)
     new = spark.read.schema(schemas.PROFILE).parquet(profiles_path)
 
-    store_path = store.upsert(spark, new, current=current_store)
+    store_path = store.upsert(spark, new)
 
     result = ProcessResult(store_path=store_path, archive_path=written, quality=quality, errors=errors)
     try:
@@ -101,29 +100,26 @@ def run_processing(spark: SparkSession, log: DataFrame, store: ProfileStore, arc
 
 
 def process_events(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                   run_date: date | datetime | str | None = None) -> DataFrame:
+                   run_date: date | datetime | str | None = None, archive: str | None = None) -> DataFrame:
     """Run the processing job over the log table and return the new store.
 
-    The store starts from the ``profile_store`` table and is written as a
-    new version under the run folder; the archive run-date folder is
-    written there too.
+    The store starts from the ``profile_store`` table; its new profiles are
+    written under the run folder. The run date's events replace those in
+    ``archive``, an archive folder (by default a new one).
     """
     use_utc(spark)
     work = run_folder(spark, "process_events")
-    store = ProfileStore(f"{work}/store")
-    run_processing(
-        spark, read_table(spark, tables_dir, "log_messages"), store, f"{work}/archive", work,
-        run_date=run_date, as_of=as_of, current_store=read_table(spark, tables_dir, "profile_store"),
-    )
+    store = ProfileStore(f"{work}/store", initial=read_table(spark, tables_dir, "profile_store"))
+    run_processing(spark, read_table(spark, tables_dir, "log_messages"), store, archive or f"{work}/archive", work,
+                   run_date=run_date, as_of=as_of)
     return store.read(spark)
 
 
 def profile_upsert(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Merge the default profile run into the stored profiles as a new version."""
+    """Merge the default profile run into the stored profiles."""
     use_utc(spark)
-    store = ProfileStore(f"{run_folder(spark, 'profile_upsert')}/store")
-    store.upsert(spark, customer_profiles(spark, tables_dir, as_of=as_of),
-                 current=read_table(spark, tables_dir, "profile_store"))
+    store = ProfileStore(f"{run_folder(spark, 'profile_upsert')}/store", read_table(spark, tables_dir, "profile_store"))
+    store.upsert(spark, customer_profiles(spark, tables_dir, as_of=as_of))
     return store.read(spark)
 
 

@@ -1,2 +1,2 @@
-"""Writers: the date-partitioned archive, the versioned profile store,
+"""Writers: the date-partitioned archive, the keyed profile store,
 store documents and quarantine tables."""

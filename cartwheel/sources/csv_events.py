@@ -15,7 +15,9 @@ split's offset, and the offset is joined back by split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
@@ -33,6 +35,9 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
+# File names that tell nothing about the number of records by their size.
+COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
+
 
 def read_event_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The nine raw fields of every record; a missing path is an error."""
@@ -66,13 +71,37 @@ def number_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def csv_event_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def csv_event_scan(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
     """Raw event CSV -> (line_no, nine text fields)."""
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     numbered = number_lines(raw)
     return numbered.select("line_no", *[column_or_null(numbered, name).alias(name) for name in schemas.RAW_FIELDS])
 
 
+def read_until(spark: SparkSession, path: str, position: int, stops: Callable[[DataFrame], Column],
+               multiline: bool = True) -> tuple[DataFrame, int]:
+    """Numbered records up to the first one at or after ``position`` that ``stops``, and their number.
+
+    Files are read in path order, and none after the one with that record is
+    opened. Without such a record, all are read.
+    """
+    listed = spark.read.format("binaryFile").load(path).select("path", "length").orderBy("path").collect()
+    read, before, last = 0, 0, None
+    while read < len(listed) and last is None:
+        # A record takes two bytes or more, so these files end before the position: count them in one go.
+        more, size = 1, listed[read].length
+        while read + more < len(listed) and size + listed[read + more].length < 2 * (position - before) \
+                and not listed[read + more].path.endswith(COMPRESSED):
+            size += listed[read + more].length
+            more += 1
+        part = csv_event_scan(spark, [file.path for file in listed[read:read + more]], multiline)
+        place = F.col("line_no") + before
+        rows, last = part.agg(F.count("*"), F.min(F.when((place >= position) & stops(part), place))).first()
+        read, before = read + more, before + rows
+    records = csv_event_scan(spark, [file.path for file in listed[:read]], multiline)
+    return (records, before) if last is None else (records.filter(F.col("line_no") <= last), last)
+
+
 def stream_event_csv(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw event CSV files arriving in ``folder`` as a stream.
 

@@ -4,9 +4,9 @@ Probes fall into 30-second tumbling windows of probe time. Per window and
 service the latest probe counts (``max_by`` over (checked_at, check_id)),
 kept in state until the event-time watermark (probe time minus a lateness
 allowance, default 2 hours) passes the window; later probes may be dropped.
-Changed (window, service) rows are merged into a day-partitioned table each
-batch and the windows they touch are re-rated by the overall-health
-thresholds; only the days a batch touched are rewritten.
+Each batch appends its changed (window, service) rows to a keyed table, and
+``health_windows`` rates the windows by the overall-health thresholds when
+they are read.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.health import HEALTHY, overall_status, probe_status
-from cartwheel.sinks.partitioned import DayPartitionedTable
+from cartwheel.sinks.keyed import KeyedTable
 from cartwheel.streaming import start
 
 LATEST_SCHEMA = T.StructType([
@@ -27,13 +27,9 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-WINDOW_STATUS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("services", T.LongType()),
-    T.StructField("healthy", T.LongType()),
-    T.StructField("overall_status", T.StringType()),
-])
+
+def latest_table(path: str) -> KeyedTable:
+    return KeyedTable(path, LATEST_SCHEMA, ["window_start", "service"])
 
 
 def window_latest(probe_stream: DataFrame, window: str, lateness: str) -> DataFrame:
@@ -54,20 +50,19 @@ def rate_windows(latest: DataFrame) -> DataFrame:
     )
 
 
-def continuous_health(spark: SparkSession, probe_stream: DataFrame, latest_path: str, result_path: str,
-                      checkpoint: str, window: str = "30 seconds", lateness: str = "2 hours",
-                      name: str = "health", available_now: bool = True,
-                      interval: str | None = None) -> StreamingQuery:
-    latest_table = DayPartitionedTable(latest_path, LATEST_SCHEMA, "window_start")
-    result_table = DayPartitionedTable(result_path, WINDOW_STATUS_SCHEMA, "window_start")
+def health_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Services probed, those healthy and the overall status of every window seen so far."""
+    return rate_windows(latest_table(path).read(spark))
+
+
+def continuous_health(spark: SparkSession, probe_stream: DataFrame, path: str, checkpoint: str,
+                      window: str = "30 seconds", lateness: str = "2 hours", name: str = "health",
+                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep the latest status per window and service at ``path`` (read it with ``health_windows``)."""
+    table = latest_table(path)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        latest_table.merge(spark, changed, ["window_start", "service"])
-        touched = changed.select("window_start").distinct()
-        rerated = rate_windows(latest_table.read_days_of(spark, touched).join(touched, "window_start", "left_semi"))
-        result_table.merge(spark, rerated, ["window_start"])
-        changed.unpersist()
+        table.upsert(spark, changed, write_id=f"{name}-{batch_id}")
 
     writer = window_latest(probe_stream, window, lateness).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import normalize, validate
 from cartwheel.plans.ingest import encode_events
-from cartwheel.sinks.versioned import VersionedTable
+from cartwheel.sinks.keyed import KeyedTable
 from cartwheel.sources.event_log import EventLog
 from cartwheel.streaming import start
 
@@ -28,15 +28,19 @@ BATCH_REPORT_SCHEMA = T.StructType([
 ])
 
 
+def batch_report(path: str) -> KeyedTable:
+    return KeyedTable(path, BATCH_REPORT_SCHEMA, ["batch_id"])
+
+
 def stream_ingest(spark: SparkSession, raw_stream: DataFrame, log: EventLog, checkpoint: str,
                   report_path: str, as_of: datetime | str | None = None, name: str = "ingest",
                   available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Start the ingest stream over ``raw_stream`` (see module doc).
 
     Per-batch counts of rows read, valid and rejected rows are merged into
-    the versioned table at ``report_path``.
+    the table at ``report_path``.
     """
-    report = VersionedTable(report_path, BATCH_REPORT_SCHEMA)
+    report = batch_report(report_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         judged = validate.with_reason(batch).persist()
@@ -50,7 +54,7 @@ def stream_ingest(spark: SparkSession, raw_stream: DataFrame, log: EventLog, che
             [(batch_id, counts["processed"], counts["valid"], counts["processed"] - counts["valid"])],
             BATCH_REPORT_SCHEMA,
         )
-        report.merge(spark, row, ["batch_id"])
+        report.upsert(spark, row, write_id=f"{name}-{batch_id}")
         judged.unpersist()
 
     return start(raw_stream.writeStream.foreachBatch(publish), checkpoint, available_now, interval, name)

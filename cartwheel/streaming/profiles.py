@@ -12,19 +12,18 @@ State is split so that no state row grows with a user's history:
 Late events always count (no watermark) and nothing expires, as lifetime
 profiles require. Each micro-batch emits the users it changed; they are
 turned into full profiles and upserted into the store by ``user_id``, so
-replaying a batch rewrites the same rows.
+replaying a batch changes nothing. A batch writes its changed users only,
+whatever the size of the store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.operators import clean, profiles, reports
+from cartwheel.operators import clean, profiles
 from cartwheel.sinks.profile_store import ProfileStore
-from cartwheel.sinks.versioned import VersionedTable
 from cartwheel.streaming import start
 
 # Distinct-count kinds and the flat column each one counts.
@@ -36,13 +35,6 @@ DISTINCT_KINDS = [
 ]
 EVENT = "event"
 
-SEGMENT_DISTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("customer_segment", T.StringType()),
-    T.StructField("customers", T.LongType()),
-    T.StructField("total_customers", T.LongType()),
-    T.StructField("pct", T.DoubleType()),
-])
-
 
 def _rows_for_state(flat: DataFrame) -> DataFrame:
     """Per-event rows plus the first appearance of each (user, kind, value).
@@ -104,30 +96,17 @@ def profile_state(flat: DataFrame) -> DataFrame:
 
 
 def stream_profiles(spark: SparkSession, log_stream: DataFrame, store: ProfileStore, checkpoint: str,
-                    initial_store: DataFrame | None = None, segments_path: str | None = None,
                     name: str = "profiles", available_now: bool = True,
                     interval: str | None = None) -> StreamingQuery:
     """Keep ``store`` current from a stream of log rows.
 
-    ``initial_store`` holds the stored profiles the stream starts from; it
-    is used only until the stream's first write. With ``segments_path``,
-    the segment distribution of the stream's own profiles is republished
-    after every batch.
+    Reports over the store, such as ``reports.segment_distribution``, are
+    current whenever they are run.
     """
     flat = clean.flatten_events(clean.clean_events(log_stream))
-    state = profile_state(flat)
-    segments = VersionedTable(segments_path, SEGMENT_DISTRIBUTION_SCHEMA) if segments_path else None
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        if not changed.isEmpty():
-            updated = profiles.derive_profiles(changed, as_of=None)
-            base = None if store.exists(spark) or initial_store is None else initial_store
-            store.upsert(spark, updated, current=base)
-            if segments is not None:
-                segments.write(spark, reports.segment_distribution(store.read(spark)))
-        changed.unpersist()
-
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, checkpoint, available_now, interval, name)
+        store.upsert(spark, profiles.derive_profiles(changed, as_of=None), write_id=f"{name}-{batch_id}")
 
+    writer = profile_state(flat).writeStream.outputMode("update").foreachBatch(upsert)
+    return start(writer, checkpoint, available_now, interval, name)

@@ -8,9 +8,8 @@
   buyers counted from (key, user) pairs de-duplicated in state.
 
 State is restored from the checkpoint after a restart, so no message is
-counted twice. After each batch the one-row quality result is published as
-a new version of a small table; the time-keyed results are merged into
-day-partitioned tables, rewriting only the days a batch touched.
+counted twice. Each batch appends the rows it changed to a keyed table
+(``quality_table``, ``hourly_table``...), whose readers see the newest ones.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import clean, reports
-from cartwheel.sinks.partitioned import DayPartitionedTable
-from cartwheel.sinks.versioned import VersionedTable
+from cartwheel.sinks.keyed import KeyedTable
 from cartwheel.streaming import start
 
 QUALITY_SCHEMA = T.StructType([
@@ -41,16 +39,24 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def quality_table(path: str) -> KeyedTable:
+    return KeyedTable(path, QUALITY_SCHEMA, [])
+
+
+def hourly_table(path: str) -> KeyedTable:
+    return KeyedTable(path, HOURLY_SCHEMA, ["hour_start", "event_type"])
+
+
 def stream_quality_report(spark: SparkSession, log_stream: DataFrame, result_path: str, checkpoint: str,
                           name: str = "quality", available_now: bool = True,
                           interval: str | None = None) -> StreamingQuery:
     totals = clean.decoded_with_log(log_stream).agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if(clean.keep_condition()).alias("rows_out")
     )
-    table = VersionedTable(result_path, QUALITY_SCHEMA)
+    table = quality_table(result_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(spark, clean.quality_from_counts(batch))
+        table.upsert(spark, clean.quality_from_counts(batch), write_id=f"{name}-{batch_id}")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)
@@ -60,10 +66,10 @@ def stream_event_type_counts(spark: SparkSession, log_stream: DataFrame, result_
                              name: str = "hourly", available_now: bool = True,
                              interval: str | None = None) -> StreamingQuery:
     counts = reports.hourly_event_volume(clean.clean_events(log_stream))
-    table = DayPartitionedTable(result_path, HOURLY_SCHEMA, "hour_start")
+    table = hourly_table(result_path)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        table.merge(spark, changed, ["hour_start", "event_type"])
+        table.upsert(spark, changed, write_id=f"{name}-{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)
@@ -76,6 +82,10 @@ LATE_SCHEMA = T.StructType([
 ])
 
 
+def late_table(path: str) -> KeyedTable:
+    return KeyedTable(path, LATE_SCHEMA, ["event_date"])
+
+
 def stream_late_event_report(spark: SparkSession, log_stream: DataFrame, result_path: str, checkpoint: str,
                              threshold: timedelta = timedelta(hours=1), name: str = "late",
                              available_now: bool = True, interval: str | None = None) -> StreamingQuery:
@@ -83,26 +93,24 @@ def stream_late_event_report(spark: SparkSession, log_stream: DataFrame, result_
     happened and the worst delay, kept current over the stream. A day's row
     is updated whenever a late event of that day arrives, however old."""
     counts = reports.late_event_report(clean.clean_events_with_log(log_stream), threshold)
-    table = DayPartitionedTable(result_path, LATE_SCHEMA, "event_date")
+    table = late_table(result_path)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        table.merge(spark, changed, ["event_date"])
+        table.upsert(spark, changed, write_id=f"{name}-{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)
 
 
-def _purchase_schema(key: str) -> T.StructType:
-    return T.StructType([
+def purchases_table(path: str, key: str) -> KeyedTable:
+    """Purchases, revenue and buyers per ``brand`` or ``category_code``."""
+    schema = T.StructType([
         T.StructField(key, T.StringType()),
         T.StructField("purchases", T.LongType()),
         T.StructField("revenue", T.DoubleType()),
         T.StructField("buyers", T.LongType()),
     ])
-
-
-BRAND_SCHEMA = _purchase_schema("brand")
-CATEGORY_SCHEMA = _purchase_schema("category_code")
+    return KeyedTable(path, schema, [key])
 
 
 def purchases_state(events: DataFrame, key: str) -> DataFrame:
@@ -131,14 +139,14 @@ def stream_purchases_by(spark: SparkSession, log_stream: DataFrame, key: str, re
     """Purchases, revenue and distinct buyers per product attribute, kept
     current over the stream (``key`` is ``brand`` or ``category_code``)."""
     state = purchases_state(clean.clean_events(log_stream), key)
-    table = VersionedTable(result_path, _purchase_schema(key))
+    table = purchases_table(result_path, key)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select(
             key, "purchases",
             F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue"), "buyers",
         )
-        table.merge(spark, rows, [key])
+        table.upsert(spark, rows, write_id=f"{name}-{batch_id}")
 
     writer = state.writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now, interval, name)

@@ -9,17 +9,43 @@ from cartwheel.functions.codec import parse_value
 from cartwheel.functions.numbers import number_value
 from cartwheel.functions.timeparse import epoch_seconds_toward_zero, parse_event_time
 from cartwheel.sinks.archive import read_archive, write_run_date
-from cartwheel.sinks.versioned import VersionedTable
+from cartwheel.sinks.keyed import KeyedTable
 from cartwheel.sources.csv_events import csv_event_scan
 
-def test_versioned_table_can_be_written_after_a_failed_write(spark, scratch):
-    table = VersionedTable(f"{scratch}/t", T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.StringType())]))
-    table.write(spark, spark.range(3).withColumn("x", F.lit("old")))
+
+def _table(path, initial=None):
+    return KeyedTable(path, T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.StringType())]), ["id"], initial)
+
+
+def _rows(table, spark):
+    return sorted((r.id, r.x) for r in table.read(spark).collect())
+
+
+def test_keyed_table_takes_the_newest_row_and_survives_failed_and_repeated_writes(spark, scratch):
+    rows = lambda ids, x: spark.createDataFrame([(i, x) for i in ids], "id long, x string")
+    table = _table(f"{scratch}/t", rows([0, 1, 2], "initial"))
+    assert _rows(table, spark) == [(0, "initial"), (1, "initial"), (2, "initial")] and not table.exists(spark)
+    table.upsert(spark, rows([1, 3], "a"), write_id="batch-1")
     with pytest.raises(Exception):
-        table.write(spark, spark.range(3).withColumn("x", F.raise_error(F.lit("made up for the test")).cast("string")))
-    assert table.read(spark).count() == 3
-    table.write(spark, spark.range(5).withColumn("x", F.lit("new")))
-    assert {r.x for r in table.read(spark).collect()} == {"new"}
+        table.upsert(spark, rows([1], None).withColumn("x", F.raise_error(F.lit("made up for the test")).cast("string")), "batch-2")
+    expected = [(0, "initial"), (1, "a"), (2, "initial"), (3, "a")]
+    assert _rows(table, spark) == expected
+    table.upsert(spark, rows([1], None), write_id="batch-2")  # a NULL replaces a value
+    table.upsert(spark, rows([1, 3], "again"), write_id="batch-1")
+    table.upsert(spark, rows([1], "again"), write_id="batch-2")
+    expected[1] = (1, None)
+    assert table.read(spark).count() == 4 and dict((r.id, r.x) for r in table.read(spark).collect()) == dict(expected)
+    table.compact(spark)
+    assert dict((r.id, r.x) for r in _table(f"{scratch}/t").read(spark).collect()) == dict(expected)
+    table.upsert(spark, rows([2], "b"))
+    assert table.read(spark).filter("id = 2").first().x == "b" and table.read(spark).count() == 4
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, scratch):
+    table = _table(f"{scratch}/t")
+    table.upsert(spark, spark.range(10_000).withColumn("x", F.lit("old")))
+    written = table.upsert(spark, spark.range(3).withColumn("x", F.lit("new")))
+    assert spark.read.parquet(written).count() == 3 and table.read(spark).count() == 10_000
 
 
 def test_a_failed_archive_write_keeps_the_old_run_date(spark, scratch):

@@ -7,6 +7,8 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
@@ -208,3 +210,22 @@ def test_ingest_writes_rejects_keyed_by_line(spark, scratch):
     table = spark.read.parquet(rejects)
     assert table.count() == result.invalid == 5
     assert sorted(r["line_no"] for r in table.collect()) == [10, 11, 12, 13, 14]
+
+
+def test_limited_ingest_opens_no_file_after_its_cutoff(spark, scratch):
+    # Event files made up for the test; every second row is invalid, and the last file can't be read.
+    header = "event_time,event_type,product_id,user_id,user_session\n"
+    row = "2024-01-05 10:00:00 UTC,{},p,u{},s\n"
+    os.makedirs(f"{scratch}/csv")
+    for n in range(5):
+        with open(f"{scratch}/csv/part-{n}.csv", "w") as f:
+            f.write(header + "".join(row.format("view" if i % 2 else "VIEW", i) for i in range(10 * n, 10 * n + 10)))
+    with open(f"{scratch}/csv/part-5.csv.gz", "w") as f:
+        f.write("not compressed")
+    for limit, read in [(1, 2), (10, 10), (11, 12), (33, 34)]:
+        result = run_ingest(spark, f"{scratch}/csv", EventLog(f"{scratch}/log{limit}"), max_events=limit)
+        assert (result.processed, result.valid) == (read, read // 2)
+    with pytest.raises(Exception):
+        run_ingest(spark, f"{scratch}/csv", EventLog(f"{scratch}/log"), max_events=51)
+    os.remove(f"{scratch}/csv/part-5.csv.gz")
+    assert run_ingest(spark, f"{scratch}/csv", EventLog(f"{scratch}/log"), max_events=51).processed == 50

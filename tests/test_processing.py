@@ -143,7 +143,7 @@ def test_processing_job_and_empty_log(spark, scratch):
     assert sum(result.event_types.values()) == result.quality["rows_out"]
     assert store.read(spark).count() == 2
     again = run_processing(spark, log, store, os.path.join(scratch, "archive"), scratch, as_of=AS_OF)
-    assert sorted(map(tuple, store.read(spark).collect())) == sorted(map(tuple, spark.read.parquet(again.store_path).collect()))
+    assert sorted(map(tuple, store.read(spark).collect())) == sorted(map(tuple, spark.read.parquet(again.store_path).drop("_write").collect()))
 
 
 def test_favourite_mode_and_bad_time_reject(spark):

@@ -10,14 +10,12 @@ from datetime import datetime, timedelta, timezone
 
 from cartwheel import schemas
 from cartwheel.operators import clean, profiles, reports
-from cartwheel.sinks.partitioned import DayPartitionedTable
 from cartwheel.sinks.profile_store import ProfileStore
-from cartwheel.sinks.versioned import VersionedTable
 from cartwheel.sources.event_log import stream_log_folder
 from cartwheel.streaming import profiles as profile_stream
 from cartwheel.streaming import reports as report_stream
 from cartwheel.streaming.archive import stream_archive
-from cartwheel.streaming.health import WINDOW_STATUS_SCHEMA, continuous_health
+from cartwheel.streaming.health import continuous_health, health_windows
 
 T0 = datetime(2024, 1, 10, tzinfo=timezone.utc)
 
@@ -91,19 +89,19 @@ def test_report_streams_and_archive_equal_batch(spark, scratch):
         report_stream.stream_category_revenue(
             spark, stream, os.path.join(scratch, "categories"), os.path.join(scratch, "ck-c")).awaitTermination()
     log = spark.read.parquet(source)
-    quality = VersionedTable(os.path.join(scratch, "quality"), report_stream.QUALITY_SCHEMA).read(spark)
+    quality = report_stream.quality_table(os.path.join(scratch, "quality")).read(spark)
     assert quality.collect() == clean.quality_report(log).collect()
-    hourly = DayPartitionedTable(os.path.join(scratch, "hourly"), report_stream.HOURLY_SCHEMA, "hour_start").read(spark)
+    hourly = report_stream.hourly_table(os.path.join(scratch, "hourly")).read(spark)
     assert sorted(map(tuple, hourly.collect())) == \
         sorted(map(tuple, reports.hourly_event_volume(clean.clean_events(log)).collect()))
-    brands = VersionedTable(os.path.join(scratch, "brands"), report_stream.BRAND_SCHEMA).read(spark)
+    brands = report_stream.purchases_table(os.path.join(scratch, "brands"), "brand").read(spark)
     expected_brands = reports.brand_revenue(clean.clean_events(log))
     assert sorted(map(tuple, brands.collect())) == sorted(map(tuple, expected_brands.collect()))
     assert brands.count() > 0
-    categories = VersionedTable(os.path.join(scratch, "categories"), report_stream.CATEGORY_SCHEMA).read(spark)
+    categories = report_stream.purchases_table(os.path.join(scratch, "categories"), "category_code").read(spark)
     expected_categories = reports.category_revenue(clean.clean_events(log))
     assert sorted(map(tuple, categories.collect())) == sorted(map(tuple, expected_categories.collect()))
-    late = DayPartitionedTable(os.path.join(scratch, "late"), report_stream.LATE_SCHEMA, "event_date").read(spark)
+    late = report_stream.late_table(os.path.join(scratch, "late")).read(spark)
     expected_late = reports.late_event_report(clean.clean_events_with_log(log))
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, expected_late.collect()))
     assert late.count() > 0
@@ -125,10 +123,8 @@ def test_continuous_health_windows(spark, scratch):
         # resumes from the checkpoint.
         spark.createDataFrame(part, schemas.PROBE).coalesce(1).write.mode("append").parquet(folder)
         stream = spark.readStream.schema(schemas.PROBE).option("maxFilesPerTrigger", "1").parquet(folder)
-        continuous_health(spark, stream, os.path.join(scratch, "latest"), os.path.join(scratch, "result"),
-                          os.path.join(scratch, "ck")).awaitTermination()
-    got = DayPartitionedTable(os.path.join(scratch, "result"), WINDOW_STATUS_SCHEMA, "window_start").read(spark) \
-        .orderBy("window_start").collect()
+        continuous_health(spark, stream, os.path.join(scratch, "latest"), os.path.join(scratch, "ck")).awaitTermination()
+    got = health_windows(spark, os.path.join(scratch, "latest")).orderBy("window_start").collect()
     # Rounds start every 20 s, so the 30 s windows hold rounds {0, 1}, {2},
     # {3, 4} and {5}; the latest probe per service counts, and round 2 has
     # one failed service.
@@ -180,10 +176,9 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert streamed.count() == expected.count() == 15
     assert streamed.exceptAll(expected).count() == 0
 
-    from cartwheel.sinks.versioned import VersionedTable
-    from cartwheel.streaming.ingest import BATCH_REPORT_SCHEMA
+    from cartwheel.streaming.ingest import batch_report
 
-    batches = VersionedTable(report, BATCH_REPORT_SCHEMA).read(spark).collect()
+    batches = batch_report(report).read(spark).collect()
     assert len(batches) == 4
     assert sum(b["processed"] for b in batches) == 20 and sum(b["invalid"] for b in batches) == 5
 
