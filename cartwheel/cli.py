@@ -28,9 +28,9 @@ def _session() -> SparkSession:
 
 
 def _queries() -> dict:
-    from cartwheel.plans import approx, health, ingest, learning, process, processing, reports
+    from cartwheel.plans import approx, health, ingest, learning, process, processing, reports, shop
 
-    modules = [ingest, processing, process, reports, approx, health, learning]
+    modules = [ingest, processing, process, reports, shop, approx, health, learning]
     found = {}
     for module in modules:
         for name in dir(module):

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ["shop_event_rows", "log_messages", "event_archive", "profile_store", "probe_log", "service_targets"]
+TABLES = ["shop_event_rows", "log_messages", "event_archive", "profile_store", "profile_store_versions", "probe_log", "service_targets"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
