@@ -26,6 +26,8 @@ JSON_WRITE_OPTIONS = {
 # Options for reading JSON: a quoted "NaN" or "Infinity" is not a number.
 JSON_READ_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
+_END = "end of message"
+
 
 def message_key(user_id: Column) -> Column:
     """UTF-8 bytes of the user id; an empty id has no key."""
@@ -50,12 +52,14 @@ def value_text(value: Column) -> Column:
 def parse_value(value: Column) -> Column:
     """Message value bytes -> struct as read from JSON (times still text).
 
-    The text is read as the only element of an array, because a JSON reader
-    stops after the first complete object and would ignore what follows it.
+    A JSON reader stops after the first complete value and ignores what
+    follows. So the text is read as the first element of an array, and counts
+    if the end mark that follows it there is the second and last one.
     """
-    elements = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), T.ArrayType(schemas.MESSAGE_VALUE),
-                           JSON_READ_OPTIONS)
-    single = F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    elements = F.from_json(F.concat(F.lit("["), value_text(value), F.lit(f',{{"event_id":"{_END}"}}]')),
+                           T.ArrayType(schemas.MESSAGE_VALUE), JSON_READ_OPTIONS)
+    single = F.transform(F.array(elements), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))["event_id"] == _END), F.get(found, F.lit(0))))
     return F.get(single, F.lit(0))
 
 

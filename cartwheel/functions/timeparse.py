@@ -1,10 +1,9 @@
 """Time grammars as Column expressions.
 
 Each grammar is a regular expression that decides what is accepted; the
-accepted text is then read by Spark's own string-to-timestamp cast (a zone
-of 'Z' is appended where none is written, so results never depend on the
-session zone). Forms the cast does not read (ISO basic dates and times) are
-first rebuilt as canonical text. Impossible dates and times give NULL.
+accepted text is then read by Spark's own string-to-timestamp cast. Forms
+that the cast does not read, or reads in the session's zone, are first
+rebuilt as canonical UTC text. Impossible dates and times give NULL.
 Nothing here calls Python per row.
 """
 
@@ -16,63 +15,45 @@ from pyspark.sql import functions as F
 # 'Y-M-D h:m:s UTC': month, day and time fields of one or two digits.
 _UTC_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} UTC\z"
 
+# An offset below 24 hours: +02, +0200 or +02:00.
+_ZONE = r"(Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?"
+
 # ISO-8601 calendar date, extended or basic, optionally a time after 'T' or
-# one blank (hours and minutes, optional seconds and up to six fraction
-# digits, extended or basic), then optionally 'Z' or a +HH:MM offset.
+# one blank (hours, optional minutes, optional seconds with an optional
+# fraction, with or without colons), then optionally 'Z' or an offset.
 _ISO_FORM = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?|[0-9]{4}(?:[0-9]{2}(?:\.[0-9]{1,6})?)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"(?:[T ]([0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?|[0-9]{2}(?:[0-9]{2}(?:\.[0-9]+)?)?)?)" + _ZONE + r")?\z"
 )
 
-# The extended subset of the ISO form, which the cast reads directly.
-_ISO_EXTENDED_FORM = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
-)
+# ISO-8601 date-time as written in messages: a time to the minute is required.
+_MESSAGE_FORM = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)" + _ZONE + r"\z"
 
-# ISO-8601 date-time as written in messages: a time is required, the
-# fraction may carry up to nine digits (kept to microseconds).
-_MESSAGE_FORM = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
+# The usual part of both, which Spark's cast reads directly.
+_PLAIN_FORM = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])\z"
 )
 
 
-def _has_zone(text: Column) -> Column:
-    return text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-
-
-def _cast_utc(text: Column) -> Column:
-    """Cast extended date-time text to TIMESTAMP, reading text without a
-    zone as UTC. Text must already match one of the grammars above."""
-    date_only = F.length(text) == 10
-    with_seconds = F.when(
-        F.substring(text, 17, 1) != ":",
-        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64)),
-    ).otherwise(text)
-    full = F.when(date_only, F.concat(text, F.lit("T00:00:00Z"))) \
-        .when(_has_zone(text), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
-    return full.try_cast("timestamp")
-
+def _from_parts(text: Column, form: str) -> Column:
+    """Read the date, time and offset that ``form`` finds in the text.
 
-def _digits(c: Column) -> Column:
-    return F.regexp_replace(c, "[-:]", "")
-
-
-def _from_basic(text: Column) -> Column:
-    """Rebuild a (partly) basic ISO form as extended text and cast it."""
-    date8 = _digits(F.regexp_extract(text, _ISO_FORM, 1))
-    time_part = F.regexp_extract(text, _ISO_FORM, 2)
-    hhmmss = F.rpad(_digits(F.regexp_replace(time_part, r"\..*$", "")), 6, "0")
-    fraction = F.regexp_extract(time_part, r"(\.[0-9]+)$", 1)
-    zone = F.regexp_extract(text, _ISO_FORM, 3)
-    canonical = F.concat(
-        F.substring(date8, 1, 4), F.lit("-"), F.substring(date8, 5, 2), F.lit("-"), F.substring(date8, 7, 2),
-        F.lit("T"), F.substring(hhmmss, 1, 2), F.lit(":"), F.substring(hhmmss, 3, 2), F.lit(":"),
-        F.substring(hhmmss, 5, 2), fraction, F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return canonical.try_cast("timestamp")
+    The local time is cast as UTC and the offset taken off afterwards, since
+    the cast knows no offsets beyond 18 hours. Fractions are cut to
+    microseconds.
+    """
+    date, time, zone = (F.regexp_extract(text, form, group) for group in (1, 2, 3))
+    day = F.regexp_replace(date, "-", "")
+    clock = F.rpad(F.regexp_replace(F.substring_index(time, ".", 1), ":", ""), 6, "0")
+    fraction = F.substring(F.regexp_extract(time, r"\.([0-9]+)$", 1), 1, 6)
+    local = F.concat(
+        F.substring(day, 1, 4), F.lit("-"), F.substring(day, 5, 2), F.lit("-"), F.substring(day, 7, 2), F.lit("T"),
+        F.substring(clock, 1, 2), F.lit(":"), F.substring(clock, 3, 2), F.lit(":"), F.substring(clock, 5, 2),
+        F.lit("."), F.rpad(fraction, 6, "0"), F.lit("Z")).try_cast("timestamp")
+    offset = F.rpad(F.regexp_replace(F.substring(zone, 2, 5), ":", ""), 4, "0")
+    minutes = F.substring(offset, 1, 2).try_cast("int") * 60 + F.substring(offset, 3, 2).try_cast("int")
+    signed = F.when(zone.startswith("-"), -minutes).when(zone.startswith("+"), minutes).otherwise(0)
+    return F.timestamp_micros(F.unix_micros(local) - signed.cast("bigint") * 60_000_000)
 
 
 def parse_event_time(text: Column) -> Column:
@@ -84,8 +65,8 @@ def parse_event_time(text: Column) -> Column:
     utc_form = F.concat(F.substring(text, 1, F.length(text) - 4), F.lit("Z")).try_cast("timestamp")
     return (
         F.when(text.contains("UTC"), F.when(text.rlike(_UTC_FORM), utc_form))
-        .when(text.rlike(_ISO_EXTENDED_FORM), _cast_utc(text))
-        .when(text.rlike(_ISO_FORM), _from_basic(text))
+        .when(text.rlike(_PLAIN_FORM), text.try_cast("timestamp"))
+        .when(text.rlike(_ISO_FORM), _from_parts(text, _ISO_FORM))
     )
 
 
@@ -94,7 +75,8 @@ def parse_message_time(text: Column) -> Column:
 
     A fraction and 'Z' or an offset are optional; no offset means UTC.
     """
-    return F.when(text.rlike(_MESSAGE_FORM), _cast_utc(text))
+    return F.when(text.rlike(_PLAIN_FORM), text.try_cast("timestamp")).when(
+        text.rlike(_MESSAGE_FORM), _from_parts(text, _MESSAGE_FORM))
 
 
 # Rendering used in messages and documents: six fraction digits and an
@@ -102,7 +84,6 @@ def parse_message_time(text: Column) -> Column:
 ISO_OUTPUT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
-
 def epoch_seconds_toward_zero(ts: Column) -> Column:
     """Whole seconds since the epoch, truncated toward zero (not floored)."""
     return F.call_function("div", F.unix_micros(ts), F.lit(1_000_000))

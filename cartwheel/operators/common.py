@@ -44,9 +44,12 @@ def percent(part: Column, whole: Column, places: int) -> Column:
 def money_sum(value: Column) -> Column:
     """Sum of prices accumulated exactly as decimals, returned as DOUBLE.
 
-    Summation order then cannot move a total across a threshold.
+    Summation order then cannot move a total across a threshold. Whole and
+    fractional parts are summed apart, so that large totals keep all digits.
     """
-    return F.sum(value.cast("decimal(24,6)")).cast("double")
+    exact = value.cast("decimal(38,18)")
+    whole = F.floor(exact).cast("decimal(20,0)")
+    return F.sum(whole).cast("double") + F.sum((exact - whole).cast("decimal(19,18)")).cast("double")
 
 
 def column_or_null(df: DataFrame, name: str) -> Column:

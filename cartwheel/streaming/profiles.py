@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import clean, profiles
+from cartwheel.operators.common import money_sum
 from cartwheel.sinks.profile_store import ProfileStore
 from cartwheel.streaming import start
 
@@ -73,7 +74,6 @@ def profile_state(flat: DataFrame) -> DataFrame:
         return is_event & (F.col("event_type") == t)
 
     purchase_price = F.when(of_type("purchase"), F.col("price"))
-    money = purchase_price.cast("decimal(24,6)")
     order = F.when(is_event, F.struct("timestamp", "event_id", "category_code"))
     brand_order = F.when(is_event, F.struct("timestamp", "event_id", "brand"))
     return rows.groupBy("user_id").agg(
@@ -83,9 +83,8 @@ def profile_state(flat: DataFrame) -> DataFrame:
         F.count_if(of_type("cart")).alias("total_cart_additions"),
         F.count_if(of_type("purchase")).alias("total_purchases"),
         F.count_if(of_type("remove_from_cart")).alias("total_cart_removals"),
-        F.sum(F.when(of_type("purchase"), money).when(is_event, F.lit(0).cast("decimal(24,6)"))).alias("_revenue"),
-        F.sum(money).alias("_priced_sum"),
-        F.count(money).alias("_priced"),
+        money_sum(purchase_price).alias("_priced_sum"),
+        F.count(purchase_price).alias("_priced"),
         F.max(purchase_price).alias("max_purchase_value"),
         F.min(purchase_price).alias("min_purchase_value"),
         F.min(F.when(is_event, F.col("timestamp"))).alias("first_seen"),

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import clean, reports
+from cartwheel.operators.common import money_sum
 from cartwheel.sinks.keyed import KeyedTable
 from cartwheel.streaming import start
 
@@ -128,7 +129,7 @@ def purchases_state(events: DataFrame, key: str) -> DataFrame:
     )
     return rows.groupBy(key).agg(
         F.count_if(F.col("_purchase")).alias("purchases"),
-        F.sum(F.col("price").cast("decimal(24,6)")).alias("_revenue"),
+        money_sum(F.col("price")).alias("_revenue"),
         F.count_if(~F.col("_purchase")).alias("buyers"),
     )
 
@@ -144,7 +145,7 @@ def stream_purchases_by(spark: SparkSession, log_stream: DataFrame, key: str, re
     def publish(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select(
             key, "purchases",
-            F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue"), "buyers",
+            F.coalesce("_revenue", F.lit(0.0)).alias("revenue"), "buyers",
         )
         table.upsert(spark, rows, write_id=f"{name}-{batch_id}")
 

@@ -1,5 +1,7 @@
 """Failed writes leave old data readable, and a retry succeeds; malformed input is told apart."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,7 +9,10 @@ from pyspark.sql import types as T
 from cartwheel import schemas
 from cartwheel.functions.codec import parse_value
 from cartwheel.functions.numbers import number_value
-from cartwheel.functions.timeparse import epoch_seconds_toward_zero, parse_event_time
+from cartwheel.functions.timeparse import epoch_seconds_toward_zero, parse_event_time, parse_message_time
+from cartwheel.operators.common import money_sum
+from cartwheel.operators.normalize import normalize_events
+from cartwheel.operators.validate import valid_rows, validate_events
 from cartwheel.sinks.archive import read_archive, write_run_date
 from cartwheel.sinks.keyed import KeyedTable
 from cartwheel.sources.csv_events import csv_event_scan
@@ -61,7 +66,8 @@ def test_a_failed_archive_write_keeps_the_old_run_date(spark, scratch):
 
 def test_only_one_complete_json_object_is_a_message(spark):
     good = '{"event_id": "e", "product": {"price": 1.5}}'
-    bad = [good + " x", good + good, good.replace('"', "'"), '{"event_id": NaN}', '{"event_id": "a\x01\n"}', "", "{oops", good + "," + good]
+    bad = [good + " x", good + good, good.replace('"', "'"), '{"event_id": NaN}', '{"event_id": "a\x01\n"}', "", "{oops", good + "," + good,
+           good + "] x", good + "]", good + ",", "[" + good + "]", good + '],[{"event_id":"e"}']
     rows = spark.createDataFrame([(good,), (" " + good,), *((b,) for b in bad)], "v string")
     found = [r[0] for r in rows.select(parse_value(F.col("v").cast("binary"))["event_id"]).collect()]
     assert found == ["e", "e"] + [None] * len(bad)
@@ -79,3 +85,29 @@ def test_quoted_line_breaks_stay_in_their_row(spark, scratch):
     spark.createDataFrame([("event_time,brand\na,\"two\nlines\"\nb,c",)], "v string").coalesce(1).write.text(f"{scratch}/csv")
     rows = csv_event_scan(spark, f"{scratch}/csv").orderBy("line_no").select("line_no", "event_time", "brand").collect()
     assert rows == [(1, "a", "two\nlines"), (2, "b", "c")]
+
+
+def test_times_with_short_offsets_missing_minutes_and_long_fractions(spark):
+    ten = datetime(2024, 1, 5, 10, tzinfo=timezone.utc)
+    event = {"2024-01-05T12:00:00+0200": ten, "2024-01-05 12:00+02": ten, "2024-01-05T10": ten, "20240105T10": ten,
+             "2024-01-06T05:00:00+19:00": ten, "2024-01-05T10:00:00.1234567Z": ten + timedelta(microseconds=123456),
+             "20240105T093000.5-0030": ten + timedelta(seconds=0.5), "2024-01-05T10:00+24:00": None, "2024-01-05T1": None}
+    message = {"2024-01-05T10:00:00.1234567891234Z": ten + timedelta(microseconds=123456), "2024-01-05T12:00:00+0200": ten,
+               "2024-01-05T10:00": ten, "2024-01-05": None, "20240105T100000": None}
+    for parse, cases in ((parse_event_time, event), (parse_message_time, message)):
+        rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", F.unix_micros(parse(F.col("t"))).alias("at"))
+        assert {r.t: r["at"] for r in rows.collect()} == {
+            t: None if at is None else round(at.timestamp() * 1e6) for t, at in cases.items()}
+
+
+def test_empty_prices_pass_and_count_as_missing(spark):
+    raw = spark.createDataFrame([(n, "2024-01-05 10:00:00 UTC", "view", "p", price, "u", "s") for n, price in enumerate(["", None, " ", "1"])],
+                                "row_seq long, event_time string, event_type string, product_id string, price string, user_id string, user_session string")
+    assert [r.reason for r in validate_events(raw).orderBy("row_seq").collect()] == ["Valid", "Valid", "Invalid price format:  ", "Valid"]
+    assert [r.product.price for r in normalize_events(valid_rows(raw)).orderBy("row_seq").collect()] == [0.0, 0.0, 1.0]
+
+
+def test_revenue_keeps_small_and_large_digits(spark):
+    rows = [(1, x) for x in (0.0000004, 0.0000004)] + [(2, x) for x in [99.99] * 10 + [0.1]] + [(3, x) for x in (9e17, 9e17, 0.25)]
+    sums = spark.createDataFrame([*rows, (4, None)], "k long, x double").groupBy("k").agg(money_sum(F.col("x")).alias("s"))
+    assert {r.k: r.s for r in sums.collect()} == {1: 0.0000008, 2: 1000.0, 3: 1.8e18, 4: None}

@@ -40,7 +40,7 @@ def python_time(text):
         zone = "Z"
     else:
         m = re.fullmatch(
-            r"(\d{4})-?(\d{2})-?(\d{2})(?:[T ](\d{2}):?(\d{2})(?::?(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?",
+            r"(\d{4})-?(\d{2})-?(\d{2})(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:\.(\d+))?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?",
             text)
         if m:
             extended_date = text[4:5] == "-"
@@ -48,11 +48,11 @@ def python_time(text):
             if extended_date != (text.count("-") >= 2 and text[7:8] == "-"):
                 return None
             if time_text:
-                body = re.sub(r"(Z|[+-]\d{2}:\d{2})$", "", time_text[1:])
+                body = re.sub(r"(Z|[+-]\d{2}(:?\d{2})?)$", "", time_text[1:])
                 main = body.split(".")[0]
-                if not (re.fullmatch(r"\d{2}:\d{2}(:\d{2})?", main) or re.fullmatch(r"\d{4}(\d{2})?", main)):
+                if not (re.fullmatch(r"\d{2}(:\d{2}){0,2}", main) or re.fullmatch(r"\d{4}(\d{2})?", main)):
                     return None
-        parts = m and [int(g) if g else 0 for g in m.groups()[:6]] + [int((m.group(7) or "").ljust(6, "0"))]
+        parts = m and [int(g) if g else 0 for g in m.groups()[:6]] + [int((m.group(7) or "")[:6].ljust(6, "0"))]
         zone = m and (m.group(8) or "Z")
     if not m:
         return None
@@ -62,7 +62,9 @@ def python_time(text):
         return None
     if zone != "Z":
         sign = 1 if zone[0] == "+" else -1
-        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        hours, minutes = int(zone[1:3]), int(zone[-2:]) if len(zone) > 3 else 0
+        if hours > 23 or minutes > 59:
+            return None
         from datetime import timedelta
         value -= sign * timedelta(hours=hours, minutes=minutes)
     return value
@@ -99,7 +101,7 @@ time_texts = st.one_of(
               st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["T", " ", "t"]),
               st.one_of(st.none(), st.integers(0, 25)), st.integers(0, 61), st.one_of(st.none(), st.integers(0, 61)),
               st.sampled_from(["", ".5", ".123456", ".1234567"]),
-              st.sampled_from(["", "Z", "+02:00", "-05:30", "+0200", " UTC"]), st.booleans()),
+              st.sampled_from(["", "Z", "+02:00", "-05:30", "+0200", "-19:00", "+02", "+24:00", "+0260", " UTC"]), st.booleans()),
     st.text(alphabet="0123456789-: TZUC+/W", max_size=22),
 )
 
