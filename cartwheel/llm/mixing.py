@@ -126,8 +126,20 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: dict[str, floa
                          slot.alias("slot"), "mix_key")
 
 
-def in_mix_order(mixed: DataFrame) -> DataFrame:
-    """The documents' own columns, laid out so that files in order give the mix."""
+def in_mix_order(docs: DataFrame, **options) -> DataFrame:
+    """The mix of ``docs`` (see ``mix_sources`` for the options), laid out so that files in order give it.
+
+    Places are worked out without the texts, which join them once. ``docs``
+    must come from stored files, so that rows keep their numbers. NULL texts
+    and ids, repeated rows and an empty table are handled as by ``mix_sources``.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    source = options.get("source", "source")
+    rows = numbered.select("_row", F.col("_row").alias("doc_id"), F.lit(None).cast("string").alias("text"),
+                           F.col(source).alias("source"))
+    places = materialize(mix_sources(rows, **{**options, "source": "source"}).select("doc._row", "slot", "mix_key", "epoch"), "places")
+    order = [F.col(f"_place.{c}") for c in ("slot", "epoch", "mix_key")]
     return (
-        mixed.repartitionByRange("slot", "mix_key").sortWithinPartitions("slot", "mix_key").select("doc.*")
+        numbered.join(places.select("_row", F.struct("slot", "mix_key", "epoch").alias("_place")), "_row")
+        .repartitionByRange(*order).sortWithinPartitions(*order).select(*(F.col(f"`{c}`") for c in docs.columns))
     )

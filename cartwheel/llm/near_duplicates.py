@@ -15,8 +15,9 @@ links connect.
    many shingles that no other text has can't be similar to any and leave. The
    one with the fewest is the next hub, then random ones follow, four times as
    many each time, until every pair in a bucket is connected, compared or ruled
-   out. Large groups so cost about one comparison per member, and no link
-   inside a bucket is lost.
+   out. Bitmaps of the shingles bound the difference of two texts from below,
+   so that hardly any pair but similar ones leaves the join. Large groups so
+   cost about one comparison per member, and no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.ranking import rank_in_groups
@@ -39,6 +40,8 @@ SIMILARITY = 0.8
 MAX_DIFFERENT_BITS = 22
 #: Slack for rounding where counts are compared with multiples of the similarity.
 ROUNDING = 1e-6
+#: Bits per shingle in a text's bitmap, at least.
+BITMAP_BITS = 4
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,7 +106,7 @@ def bag_minhash(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts
 def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(11).integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        words = words_of(batch.column("text"))
+        words = words_of(batch.column("text"), single=True)
         hashes, owner, weight = _shingles(words)
         signature = bag_minhash(hashes, owner, weight, batch.num_rows, BANDS * BAND_ROWS)
         bits = signature.view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
@@ -119,15 +122,35 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Multisets as plain sets: the k-th copy of a shingle is an element of its own."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        words = words_of(batch.column("text"))
+        words = words_of(batch.column("text"), single=True)
         hashes, owner, weight = _shingles(words)
         copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
-        elements = mix(np.repeat(hashes, weight) + copy.astype(np.uint64)).view(np.int64)
+        elements = (mix(np.repeat(hashes, weight) + copy.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
         sizes = np.bincount(np.repeat(owner, weight), minlength=batch.num_rows)
         lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), elements)
         yield pa.RecordBatch.from_arrays([batch.column("digest"), lists], ["digest", "shingles"])
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingle sets as bitmaps: one bit per shingle, in a power of two of 64-bit numbers, and those halved.
+
+    Halving joins both halves, which gives the bitmap of half the size.
+    """
+    for batch in batches:
+        shingles = batch.column("shingles")
+        sizes = shingles.value_lengths().to_numpy(zero_copy_only=False)
+        numbers = 2 << np.ceil(np.log2(np.maximum(sizes * BITMAP_BITS / 128, 1))).astype(np.int64)
+        ends = np.cumsum(numbers)
+        place = shingles.flatten().to_numpy().view(np.uint32).astype(np.int64) & np.repeat(64 * numbers - 1, sizes)
+        bits = np.zeros(numbers.sum(), dtype=np.uint64)
+        np.bitwise_or.at(bits, np.repeat(ends - numbers, sizes) + place // 64, np.uint64(1) << (place % 64).astype(np.uint64))
+        half = np.repeat(ends - numbers, numbers // 2) + np.arange(numbers.sum() // 2) - np.repeat((ends - numbers) // 2, numbers // 2)
+        halved = bits[half] | bits[half + np.repeat(numbers // 2, numbers // 2)]
+        lists = [pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), values.view(np.int64))
+                 for n, values in ((numbers, bits), (numbers // 2, halved))]
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), *lists], ["digest", "bitmap", "halved"])
+
+
 def _connect(scratch: Scratch, labels: DataFrame | None, links: DataFrame) -> DataFrame:
     """Labels (``digest``, ``label``) of the connected parts after adding ``links``.
 
@@ -188,7 +211,7 @@ def _in_different_groups(members: DataFrame, labels: DataFrame, more_than: int =
 
 
 def _comparable(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Members that may have a similar text in their bucket, with ``size`` and ``shared`` added to ``text``.
+    """Members that may have a similar text in their bucket, with ``size``, ``shared`` and bitmaps added to ``text``.
 
     ``shared`` counts the shingles that any other member of any bucket has
     too. Two texts have at most the smaller of their ``shared`` in common,
@@ -203,9 +226,10 @@ def _comparable(members: DataFrame, shingles: DataFrame, similarity: float) -> D
     )
     sizes = texts.select("digest", F.size("shingles").cast("long").alias("size")).join(
         own, F.xxhash64("digest") == F.col("_text"), "left"
-    ).select("digest", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared"))
+    ).select("digest", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared")).join(
+        texts.mapInArrow(_bitmaps, "digest binary, bitmap array<bigint>, halved array<bigint>"), "digest")
     sized = members.join(sizes, F.col("text.digest") == sizes["digest"]).select(
-        "bucket", "label", F.struct("text.*", "size", "shared").alias("text"))
+        "bucket", "label", F.struct("text.*", "size", "shared", "bitmap", "halved").alias("text"))
     smallest = sized.groupBy("bucket").agg(F.min("text.size").alias("_smallest"))
     # The largest partner that what is shared allows for, against the smallest there can be.
     largest = F.col("text.shared") * (1 + similarity) - similarity * F.col("text.size")
@@ -213,12 +237,30 @@ def _comparable(members: DataFrame, shingles: DataFrame, similarity: float) -> D
         largest >= similarity * F.greatest("_smallest", similarity * F.col("text.size")) - ROUNDING).drop("_smallest")
 
 
+def _difference(left: str, right: str) -> Column:
+    """Shingles that only one of two texts has, at least: bits that only one of their bitmaps has.
+
+    Texts of similar size have bitmaps of the same size or of half of it.
+    """
+    def different(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+
+    a, b = F.col(f"{left}.bitmap"), F.col(f"{right}.bitmap")
+    return (
+        F.when(F.size(a) == F.size(b), different(a, b))
+        .when(F.size(a) == 2 * F.size(b), different(F.col(f"{left}.halved"), b))
+        .when(2 * F.size(a) == F.size(b), different(a, F.col(f"{right}.halved")))
+    )
+
+
 def _possible_pairs(members: DataFrame, hubs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a member and a hub of its bucket, in different groups, that signatures and shared shingles leave possible."""
+    """Pairs of a member and a hub of its bucket, in different groups, that signatures, shared shingles and bitmaps leave possible."""
     common = F.least("text.shared", "hub.shared")
+    both = F.col("text.size") + F.col("hub.size")
     possible = (
         (members["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("_label")) & _alike("text", "hub")
-        & (common * (1 + similarity) >= similarity * (F.col("text.size") + F.col("hub.size")) - ROUNDING)
+        & (common * (1 + similarity) >= similarity * both - ROUNDING)
+        & (_difference("text", "hub") * (1 + similarity) <= (1 - similarity) * both + ROUNDING)
     )
     return members.join(hubs, possible).select(
         F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
@@ -234,11 +276,13 @@ def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILA
         texts.mapInArrow(_bucket_keys, "digest binary, keys array<bigint>, bits0 bigint, bits1 bigint")
         .groupBy("digest").agg(*(F.first(c).alias(c) for c in ("keys", "bits0", "bits1"))), "bucket-keys")
     entries = keys.select(F.struct("digest", "bits0", "bits1").alias("text"), F.explode("keys").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("text").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = scratch.save(entries.join(buckets, "bucket").select("bucket", "text", "hub"), "buckets")
+    bucket = Window.partitionBy("bucket")
+    members = scratch.save(
+        entries.withColumn("n", F.count("*").over(bucket)).withColumn("hub", F.min("text").over(bucket)).filter("n > 1").drop("n"),
+        "buckets")
     involved = scratch.save(members.select("text.digest").distinct(), "involved-texts")
     shingles = scratch.save(
-        texts.join(involved, "digest", "left_semi").mapInArrow(_shingle_sets, "digest binary, shingles array<bigint>")
+        texts.join(involved, "digest", "left_semi").mapInArrow(_shingle_sets, "digest binary, shingles array<int>")
         .groupBy("digest").agg(F.first("shingles").alias("shingles")), "shingles")
     pairs = members.filter((F.col("text.digest") != F.col("hub.digest")) & _alike("text", "hub")).select(
         F.col("hub.digest").alias("a"), F.col("text.digest").alias("b")).distinct()

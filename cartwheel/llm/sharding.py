@@ -120,3 +120,23 @@ def shuffle_to_shards(docs: DataFrame, shards: int = 8, rows_per_partition: int
         .select("doc", "shard", "_second", "_id")
     )
     return rank_in_groups(materialize(dealt, "dealt-rows"), "shard", "_second", ["_id"], "slot").drop("_second", "_id")
+
+
+def deal_to_shards(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
+    """Documents with their random ``shard``, and their ``slot`` there in the order that ``docs`` has.
+
+    Every shard is a random sample of the whole in its order, so a mix stays
+    mixed along each shard, and copies stay as far apart as they were. Slots
+    run from 0 without gaps and shard sizes differ by at most one. ``docs``
+    must come from stored files, so that rows keep their numbers; the texts are
+    moved once at most. Repeated rows, NULLs and an empty table are allowed;
+    columns named ``shard`` and ``slot`` are replaced.
+    """
+    numbered = docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered.select("_row", F.col("_row").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    dealt = materialize(shuffle_to_shards(rows, shards, seed=seed).select("doc._row", "shard"), "shards")
+    # The row's place in the whole, stretched over all 64-bit integers.
+    last = dealt.agg(F.max("_row")).first()[0] or 0
+    place = (F.col("_row") / F.lit(float(last + 1)) * F.lit(2.0**64) - F.lit(2.0**63)).cast("bigint")
+    slots = rank_in_groups(dealt.withColumn("_place", place), "shard", "_place", ["_row"], "slot")
+    return numbered.join(slots.select("_row", "shard", "slot"), "_row").drop("_row")

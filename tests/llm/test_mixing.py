@@ -29,7 +29,25 @@ def test_all_documents_appear_and_small_sources_repeat(spark):
     times = Counter(r.doc["doc_id"] for r in mixed.collect())
     assert {times[f"a{i}"] for i in range(300)} == {1}
     assert {times[f"b{i}"] for i in range(30)} == {3}
-    assert in_mix_order(mixed).columns == source.columns
+
+
+def test_mix_order_interleaves_stored_documents_and_keeps_copies_apart(spark, scratch):
+    table = docs(spark, {"a": 900, "b": 30, None: 70})
+    table.union(table.filter("doc_id = 'a1'")).write.parquet(f"{scratch}/docs")
+    stored = spark.read.parquet(f"{scratch}/docs")
+    mixed = in_mix_order(stored, weights={"a": 0.6, "b": 0.33})
+    assert mixed.columns == stored.columns
+    rows = [r for r in mixed.collect()]
+    assert {r.doc_id for r in rows} == {r.doc_id for r in table.collect()} and sum(r.doc_id == "a1" for r in rows) == 2
+    share = sum(r.source == "b" for r in rows) / len(rows)
+    assert 0.25 < share < 0.35
+    for n in range(100, len(rows), 100):
+        assert abs(sum(r.source == "b" for r in rows[:n]) - n * share) < 20
+    last = {}
+    for n, r in enumerate(rows):
+        assert r.source != "b" or n - last.get(r.doc_id, -100) > 20
+        last[r.doc_id] = n
+    assert in_mix_order(stored.limit(0)).count() == 0
 
 
 def test_empty_table_and_repeated_rows(spark):

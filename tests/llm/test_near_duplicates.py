@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from cartwheel.llm.near_duplicates import bag_minhash, keep_one_per_group, near_duplicate_groups
+from cartwheel.llm.near_duplicates import _bitmaps, bag_minhash, keep_one_per_group, near_duplicate_groups
 
 
 def overlap(a, b):
@@ -88,3 +89,31 @@ def test_one_row_of_each_group_stays(spark, scratch):
     assert kept.columns == docs.columns
     assert sorted(r.text or "" for r in kept.collect())[:3] == ["", "", "other words"] and kept.count() == 4
     assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_bitmaps_never_overstate_the_difference():
+    rng = np.random.default_rng(2)
+    sets = [rng.choice(2**31, n, replace=False).astype(np.int32) for n in (1, 30, 32, 33, 700)]
+    sets += [np.append(s[len(s) // 10:], -s[:3]).astype(np.int32) for s in sets]
+    batch = pa.RecordBatch.from_pydict({"digest": pa.array([bytes([i]) for i in range(len(sets))]),
+                                        "shingles": pa.array([s.tolist() for s in sets], pa.list_(pa.int32()))})
+    maps, = _bitmaps(iter([batch]))
+    bits = lambda column, i: np.array(maps.column(column)[i].as_py()).view(np.uint64)
+    for i, a in enumerate(sets):
+        assert 64 * len(bits("bitmap", i)) >= 4 * len(a)
+        for j, b in enumerate(sets):
+            x, y = bits("bitmap", i), bits("bitmap", j)
+            if len(x) == 2 * len(y):
+                x = bits("halved", i)
+            if len(x) == len(y):
+                different = len(set(a.tolist()) ^ set(b.tolist()))
+                found = int(np.bitwise_count(x ^ y).sum())
+                assert found <= different and found >= 0.5 * different
+
+
+def test_texts_without_spaces_are_compared_by_character(spark):
+    rng = random.Random(6)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(900))
+    texts = [text, text[:450] + "\u4e00" + text[451:], text[::-1]]
+    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in rows} == {0: 0, 1: 0, 2: 2}
