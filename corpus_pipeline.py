@@ -3,7 +3,7 @@
 Each stage reads what the one before it kept, and is written out before the
 next one starts: low-quality documents go, then near duplicates, then
 documents that hold benchmark items; sources are mixed to their target
-weights; and the mix is shuffled into shards.
+weights; and the mix is dealt into shards at random, in its order.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.llm.decontamination import drop_leaks
-from cartwheel.llm.mixing import in_mix_order, mix_sources
+from cartwheel.llm.mixing import in_mix_order
 from cartwheel.llm.near_duplicates import keep_one_per_group
 from cartwheel.llm.quality import keep_good_documents
 from cartwheel.llm.scratch import materialize
-from cartwheel.llm.sharding import shuffle_to_shards
+from cartwheel.llm.sharding import deal_to_shards
 from cartwheel.sources.tables import read_table
 
 
@@ -36,12 +36,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in mixing order; those of sources below their target weight again in further epochs."""
-    return in_mix_order(mix_sources(docs))
+    return in_mix_order(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard and their slot in it."""
-    return shuffle_to_shards(docs).select("doc.*", "shard", "slot")
+    """The documents with their shard and their slot in it; every shard is mixed like the whole."""
+    return deal_to_shards(docs)
 
 
 STAGES = [
