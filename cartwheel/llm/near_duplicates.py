@@ -13,11 +13,12 @@ links connect.
    shingle multisets.
 4. Buckets whose members are not all connected yet go on. Members with too
    many shingles that no other text has can't be similar to any and leave. The
-   one with the fewest is the next hub, then random ones follow, four times as
+   one with the fewest is the next hub, then random ones follow, 64 times as
    many each time, until every pair in a bucket is connected, compared or ruled
    out. Bitmaps of the shingles bound the difference of two texts from below,
    so that hardly any pair but similar ones leaves the join. Large groups so
-   cost about one comparison per member, and no link inside a bucket is lost.
+   cost about one comparison of texts per member, and no link inside a bucket
+   is lost; the cheap bounds are checked for all pairs of such a bucket.
 """
 
 from __future__ import annotations
@@ -310,7 +311,7 @@ def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILA
         pairs = _possible_pairs(ranked, hubs, similarity)
         labels = _connect(scratch, labels, _overlap(pairs, shingles, similarity))
         open_members = ranked.select("bucket", "text")
-        first, last = last + 1, 4 * last
+        first, last = last + 1, 64 * last
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
