@@ -21,7 +21,7 @@ from cartwheel.llm.quality import judge_documents
 from cartwheel.llm.ranked_search import search_documents
 from cartwheel.llm.scratch import materialize
 from cartwheel.llm.sharding import shuffle_to_shards
-from cartwheel.llm.warc import read_archive, write_archive
+from cartwheel.llm.warc import read_index, write_archive
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records of an archive written from all pages and read back."""
     folder = f"{run_folder(spark, 'page-archive')}/warc"
     write_archive(read_table(spark, tables_dir, "pages"), folder)
-    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_index(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

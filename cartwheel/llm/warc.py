@@ -63,21 +63,22 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """The text after each ``MAGIC``, with its file and the byte where its record would start.
+    """The text after each ``MAGIC`` and its digest, by which later scans find it again."""
+    return spark.read.option("lineSep", MAGIC).text(path).withColumn("content", F.unhex(F.md5("value")))
+
+
+def _starts(segments: DataFrame) -> DataFrame:
+    """Segments with the byte where their record would start, from ``bytes``, their lengths with the ``MAGIC``.
 
     A reader knows only the file block it reads, so starts are running sums
     of lengths: inside each block, and over the blocks of a file.
     """
-    rows = spark.read.option("lineSep", MAGIC).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_order"),
-        (F.octet_length("value") + len(MAGIC)).cast("long").alias("_bytes"))
-    before = lambda w: F.coalesce(F.sum("_bytes").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = rows.groupBy("file", "block").agg(F.sum("_bytes").alias("_bytes"))
+    before = lambda w: F.coalesce(F.sum("bytes").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = segments.groupBy("file", "block").agg(F.sum("bytes").alias("bytes"))
     blocks = blocks.select("file", "block", before(Window.partitionBy("file").orderBy("block")).alias("_base"))
-    inside = before(Window.partitionBy("file", "block").orderBy("_order"))
-    return rows.withColumn("_inside", inside).join(blocks, ["file", "block"]).select(
-        "file", (F.col("_base") + F.col("_inside") - len(MAGIC)).alias("start"), "value")
+    inside = before(Window.partitionBy("file", "block").orderBy("place"))
+    return segments.withColumn("_inside", inside).join(blocks, ["file", "block"]).withColumn(
+        "start", F.col("_base") + F.col("_inside") - len(MAGIC)).drop("_base", "_inside", "block", "place", "bytes")
 
 
 def _reachable(candidates: DataFrame) -> DataFrame:
@@ -118,26 +119,78 @@ def _page(name: str) -> Column:
     return F.regexp_extract(_header(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every record under ``path``: its headers of interest and its ``payload``."""
-    head = F.substring_index("value", "\r\n\r\n", 1)
-    segments = _segments(spark, path).filter("start >= 0").withColumn("head", F.concat(head, F.lit("\r\n")))
-    segments = materialize(segments.withColumn("length", _header("Content-Length", r"\d+").try_cast("bigint")), "archive-segments")
-    following = F.col("start") + len(MAGIC) + F.octet_length("head") + 2 + F.col("length") + 4
-    records = _reachable(segments.filter("length IS NOT NULL").select("file", "start", following.alias("next")))
-    marked = segments.join(records.withColumn("record", F.lit(True)), ["file", "start"], "left")
-    # What was not reached belongs to the last record before it.
-    order = Window.partitionBy("file").orderBy("start")
-    owners = marked.select("file", "start", "record").withColumn(
-        "owner", F.last(F.when(F.col("record"), F.col("start")), ignorenulls=True).over(order)).filter("record IS NULL")
-    inner = marked.filter("record IS NULL").join(owners.select("file", "start", "owner"), ["file", "start"])
-    rest = inner.groupBy("file", F.col("owner").alias("start")).agg(
-        F.array_sort(F.collect_list(F.struct(inner["start"], "value"))).alias("pieces"))
-    tail = F.array_join(F.transform("pieces", lambda piece: F.concat(F.lit(MAGIC), piece["value"])), "")
-    body = F.concat(F.substring(F.col("value"), F.length("head") + 3, F.length("value")), F.coalesce(tail, F.lit("")))
-    return marked.filter("record").join(rest, ["file", "start"], "left").select(
+def _payload(value: Column) -> Column:
+    """What stands between the header and the blank line that ends a record."""
+    begin = F.length(F.substring_index(value, "\r\n\r\n", 1)) + 5
+    return F.substring(value, begin, F.greatest(F.length(value) - begin - 3, F.lit(0)))
+
+
+def _read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """What records need to be linked and measured, for every text that could be one."""
+    head = F.concat(F.substring_index("value", "\r\n\r\n", 1), F.lit("\r\n"))
+    return _segments(spark, path).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), head.alias("head"), _payload(F.col("value")).alias("_payload"),
+    ).select(
+        "file", "block", "place", "content", (F.octet_length("value") + len(MAGIC)).cast("long").alias("bytes"),
+        F.octet_length("head").alias("head_bytes"), _header("Content-Length", r"\d+").try_cast("bigint").alias("length"),
         _page("WARC-Record-ID").alias("page_id"), _header("WARC-Target-URI").alias("url"),
         _header("WARC-Type").alias("record_type"), _page("WARC-Refers-To").alias("refers_to"),
-        _header("WARC-Payload-Length").try_cast("bigint").alias("payload_bytes"),
-        F.regexp_replace(_header("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"), body.alias("body"),
-    ).withColumn("payload", F.substring(F.col("body"), F.lit(1), F.length("body") - 4)).drop("body")
+        F.regexp_replace(_header("WARC-Payload-Digest"), "^sha1:", "").alias("named_digest"),
+        F.octet_length("_payload").cast("long").alias("payload_bytes"), payload_digest(F.col("_payload")).alias("payload_digest"))
+
+
+def _cut_payloads(segments: DataFrame, parts: DataFrame) -> DataFrame:
+    """The whole ``payload`` of records that false record starts cut into ``parts`` (``file``, ``owner``, ``start``, ``content``)."""
+    wanted = segments.join(parts.select("content").distinct(), "content", "left_semi")
+    texts = wanted.groupBy("content").agg(F.first("value").alias("value"))
+    records = parts.join(texts, "content").groupBy("file", F.col("owner").alias("start")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "value"))).alias("_parts"))
+    value = F.array_join(F.transform("_parts", lambda part: part["value"]), MAGIC)
+    return records.select("file", "start", _payload(value).alias("payload"))
+
+
+def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records with their measures, and the payloads that had to be put together again."""
+    headers = materialize(_read_headers(spark, path), "archive-headers")
+    located = _starts(headers).filter("start >= 0")
+    following = F.col("start") + len(MAGIC) + F.col("head_bytes") + 2 + F.col("length") + 4
+    reached = _reachable(located.filter("length IS NOT NULL").select("file", "start", following.alias("next")))
+    marked = located.join(reached.withColumn("record", F.lit(True)), ["file", "start"], "left")
+    # What was not reached belongs to the last record before it.
+    order = Window.partitionBy("file").orderBy("start")
+    marked = materialize(marked.withColumn(
+        "owner", F.last(F.when(F.col("record"), F.col("start")), ignorenulls=True).over(order)), "archive-records")
+    cut = marked.filter("record IS NULL").select("file", F.col("owner").alias("start")).distinct()
+    parts = marked.select("file", "owner", "start", "content").join(
+        cut.withColumnRenamed("start", "owner"), ["file", "owner"], "left_semi")
+    whole = materialize(_cut_payloads(_segments(spark, path), parts), "cut-payloads")
+    measured = whole.select("file", "start", F.octet_length("payload").cast("long").alias("_bytes"),
+                            payload_digest(F.col("payload")).alias("_digest"))
+    records = marked.filter("record").join(measured, ["file", "start"], "left").withColumns({
+        "payload_bytes": F.coalesce("_bytes", "payload_bytes"), "payload_digest": F.coalesce("_digest", "payload_digest")})
+    originals = records.filter("record_type <> 'revisit'").groupBy(
+        F.col("page_id").alias("refers_to"), "named_digest").agg(F.min(F.struct("payload_bytes", "payload_digest")).alias("_original"))
+    measure = lambda name: F.when(F.col("record_type") == "revisit", F.col(f"_original.{name}")).otherwise(F.col(name)).alias(name)
+    return records.join(originals, ["refers_to", "named_digest"], "left").select(
+        "file", "start", "content", "page_id", "url", "record_type", "refers_to",
+        measure("payload_bytes"), measure("payload_digest")), whole
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Every record under ``path``: its headers of interest, and size and digest of its payload.
+
+    Size and digest are measured on what was read. A revisit has those of the
+    record it refers to, or NULL if the archive lacks that record. One scan
+    yields all headers and measures, and only these are stored and linked;
+    texts are read again only where a false record start cut a payload.
+    """
+    return _read_records(spark, path)[0].drop("file", "start", "content")
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The records of ``read_index`` with their ``payload``, which is empty for revisits."""
+    records, whole = _read_records(spark, path)
+    texts = _segments(spark, path).groupBy("content").agg(F.first("value").alias("_value"))
+    return records.join(texts, "content").join(whole.withColumnRenamed("payload", "_whole"), ["file", "start"], "left").withColumn(
+        "payload", F.coalesce("_whole", _payload(F.col("_value")))).drop("file", "start", "content", "_value", "_whole")

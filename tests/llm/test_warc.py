@@ -1,7 +1,8 @@
 import base64
 import hashlib
+from pathlib import Path
 
-from cartwheel.llm.warc import read_archive, write_archive
+from cartwheel.llm.warc import read_archive, read_index, write_archive
 
 
 def test_round_trip_with_records_inside_payloads(spark, scratch):
@@ -36,3 +37,15 @@ def test_no_pages_and_repeated_rows(spark, scratch):
         (0, "response", "b"), (1, "response", "a"), (1, "response", "a")]
     write_archive(table.limit(0), f"{scratch}/none")
     assert read_archive(spark, f"{scratch}/none").count() == 0
+
+
+def test_damaged_payloads_show_in_the_measured_digest(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "good text"), (2, "u", "good text"), (3, "u", "other")], "page_id long, url string, html string")
+    write_archive(pages.coalesce(1), f"{scratch}/warc")
+    part = next(Path(f"{scratch}/warc").glob("part-*"))
+    part.write_bytes(part.read_bytes().replace(b"good text", b"gone text"))  # damaged on purpose for this test
+    next(Path(f"{scratch}/warc").glob(".part-*.crc")).unlink()
+    found = {r.page_id: r for r in read_index(spark, f"{scratch}/warc").collect()}
+    digest = lambda text: base64.b32encode(hashlib.sha1(text).digest()).decode()
+    assert {i: (r.payload_bytes, r.payload_digest) for i, r in found.items()} == {
+        1: (9, digest(b"gone text")), 2: (9, digest(b"gone text")), 3: (5, digest(b"other"))}
