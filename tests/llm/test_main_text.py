@@ -1,6 +1,7 @@
 import numpy as np
 
-from cartwheel.llm.main_text import ARTICLE, LABELLED_BLOCKS, OTHER, extract_main_text, grow_tree
+from cartwheel.llm.main_text import (ARTICLE, LABELLED_BLOCKS, NAMED_ARTICLE, NAMED_OTHER, OTHER, UNMARKED, extract_main_text,
+                                     grow_tree)
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p><p>no</p>";</script></head><body>
 <header class="site">Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav><!-- <p>hidden</p> -->
@@ -22,14 +23,34 @@ def test_the_article_is_kept_and_everything_around_it_goes(spark):
     assert found == [(1, main, len(main)), (2, "", 0), (3, "", 0), (4, "", 0), (5, kept, len(kept)), (5, kept, len(kept))]
 
 
-def test_marked_parts_decide_whatever_their_length():
+def test_the_tree_weighs_markup_words_and_links():
+    tree = grow_tree(LABELLED_BLOCKS[:, :-1], LABELLED_BLOCKS[:, -1])
+    assert (tree.predict(LABELLED_BLOCKS[:, :-1]) == LABELLED_BLOCKS[:, -1]).all()
     rng = np.random.default_rng(1)
-    rows = np.column_stack([rng.integers(0, 200, (5000, 3)), rng.uniform(0, 1, (5000, 3)), np.zeros(5000)])
-    tree = grow_tree(LABELLED_BLOCKS[:, :7], LABELLED_BLOCKS[:, 7])
-    for kind, main in ((ARTICLE, True), (OTHER, False)):
-        rows[:, 6] = kind
-        assert (tree.predict(rows) == main).all()
-    assert (tree.predict(LABELLED_BLOCKS[:, :7]) == LABELLED_BLOCKS[:, 7]).all()
+    words = rng.integers(0, 300, (5000, 3))
+    rows = lambda density, *markup: np.column_stack([words, np.full((5000, 3), density), np.tile(markup, (5000, 1))])
+    assert tree.predict(rows(0.0, *ARTICLE, 0)).all()
+    assert not tree.predict(rows(0.0, *OTHER, 0)).any()
+    for around in (ARTICLE, NAMED_ARTICLE, UNMARKED, NAMED_OTHER, OTHER):
+        assert not tree.predict(rows(0.0, *around, 1)).any(), around
+    words = rng.integers(1, 15, (5000, 3))
+    assert not tree.predict(rows(1.0, *ARTICLE, 0)).any()  # a list of links, even inside an article
+
+
+def test_remarks_of_any_length_go(spark):
+    text, remark = " ".join(["word"] * 60), "".join(f"<p>{' '.join(['said'] * 60)}</p>" for _ in range(3))
+    pages = [
+        f'<p>{text}</p><p>{text}</p><section id="comments">{remark}</section>',
+        f'<article><p>{text}</p><p>{text}</p><div class="comments"><article class="comment">{remark}</article></div></article>',
+        f'<div class="cookie-notice">{remark}</div><article><p>{text}</p><p>{text}</p></article>',
+        f'<p>{text}</p><p>{text}</p><form><label>Your name</label><p>Write to us</p><button>Send</button></form>',
+        f'<article><p>{text}</p><p>{text}</p><ul><li><a href="/">One</a></li><li><a href="/">Two</a></li><li><a href="/">Three</a></li></ul></article>',
+    ]
+    rows = spark.createDataFrame([(i, "u", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(rows).collect()}
+    assert found == {i: f"{text}\n{text}" for i in range(len(pages) - 1)} | {len(pages) - 1: found[len(pages) - 1]}
+    assert "Two" not in found[len(pages) - 1]
+    assert extract_main_text(rows.limit(0)).count() == 0
 
 
 def test_names_only_hint(spark):
