@@ -168,6 +168,19 @@ TEXTS = [
 ]
 
 
+#: Names that mean a licence only where something says so ("License: MIT", "MIT licensed", "under the GNU GPL"): label, keyword, pattern.
+SHORT_NAMES = [
+    ("mit", "mit", r"(?:MIT|Expat|X11)"), ("apache", "apache", r"Apache"), ("apache-2.0", "apache", r"Apache[- ]?v?2(?:\.0)?"),
+    ("bsd", "bsd", r"BSD"), ("bsd-2-clause", "bsd", r"BSD[- ]2(?:[- ]Clause)?"), ("bsd-3-clause", "bsd", r"BSD[- ]3(?:[- ]Clause)?"),
+    ("gpl", "gpl", r"(?:GNU )?GPL"), ("lgpl", "lgpl", r"(?:GNU )?LGPL"), ("agpl", "agpl", r"(?:GNU )?AGPL"),
+    ("gpl-2.0", "gpl", r"GPL-?v?2(?:\.0)?(?:\+|-only|-or-later)?"), ("gpl-3.0", "gpl", r"GPL-?v?3(?:\.0)?(?:\+|-only|-or-later)?"),
+    ("lgpl-2.1", "lgpl", r"LGPL-?v?2\.1(?:\+|-only|-or-later)?"), ("lgpl-3.0", "lgpl", r"LGPL-?v?3(?:\.0)?(?:\+|-only|-or-later)?"),
+    ("agpl-3.0", "agpl", r"AGPL-?v?3(?:\.0)?(?:\+|-only|-or-later)?"), ("isc", "isc", r"ISC"), ("mpl-2.0", "mpl", r"MPL[- ]?v?2(?:\.0)?"),
+    ("epl-2.0", "epl", r"EPL[- ]?v?2(?:\.0)?"), ("zlib", "zlib", r"zlib"), ("unlicense", "unlicense", r"Unlicense"),
+    ("postgresql", "postgresql", r"PostgreSQL"), ("bsl-1.0", "bsl", r"BSL-1\.0"), ("cc0-1.0", "cc0", r"CC0(?:-1\.0)?"),
+]
+
+
 @dataclass(frozen=True)
 class Rule:
     label: str
@@ -198,4 +211,8 @@ def signature_rules() -> list[Rule]:
     for label, keyword, name in LICENSES:
         rules.append(Rule(label, keyword, rf"\b{_with_gaps(notice)}(?:{_with_gaps(name)}){end}", 1, 0.95))
         rules.append(Rule(label, keyword, rf"\b(?:{_with_gaps(name)}){end}", 2, 0.8))
+    field = r"licen[cs]ed?[\"']?[ \t]{0,9}[:=][ \t]{0,9}[\"'(\[{]{0,3}"  # "License: X", license = "X", "license": ["X"
+    for label, keyword, name in SHORT_NAMES:
+        name = _with_gaps(name)
+        rules.append(Rule(label, keyword, rf"\b(?:(?:{field}|{_with_gaps(notice)}){name}|{name}[- ]licen[cs]ed){end}", 1, 0.9))
     return sorted(rules, key=lambda r: r.priority)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.license_rules import GAP, PHRASES, signature_rules
 
+PHRASE_CONFIDENCE = 0.6  # of texts that only hold phrases
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 #: The ASCII characters between words, listed one by one because the regex engine then looks them up in a table.
 GAPS = "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum())
@@ -52,7 +53,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
       ``PHRASES`` and the smallest and largest word number where one starts
     * ``phrase_labels`` and ``labels`` (with those of all other rules), sorted
     * ``detections``: rule matches that stay, with their places in the text
-    * ``score``: certainty of the surest detection, 0 without any
+    * ``score``: certainty of the surest detection, ``PHRASE_CONFIDENCE`` if there are only phrases, 0 without both
 
     NULL and empty texts hold none. Repeated rows give repeated results.
     """
@@ -101,4 +102,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", F.size("_phrases").cast("bigint").alias("n_phrases"),
         word_at(F.array_min(starts)).alias("first_word"), word_at(F.array_max(starts)).alias("last_word"),
         listed(names("_phrases")).alias("phrase_labels"), listed(F.concat(names("_phrases"), names("detections"))).alias("labels"),
-        "detections", F.coalesce(F.array_max(F.transform("detections", lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
+        "detections", F.greatest(F.array_max(F.transform("detections", lambda d: d["confidence"])),
+                                 F.when(F.size("_phrases") > 0, PHRASE_CONFIDENCE).otherwise(0.0)).alias("score"))

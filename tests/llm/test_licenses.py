@@ -83,3 +83,17 @@ def test_expressions_and_licence_texts(spark):
         "SPDX-License-Identifier: ISC as in the MIT file"])
     assert [rows[i].labels for i in range(7)] == [
         "gpl-2.0", "apache-2.0,bsd-3-clause,mit", "mit", "bsd-2-clause", "bsd-3-clause", "apache,apache-2.0", "isc"]
+
+
+def test_short_names_count_where_something_says_licence(spark):
+    texts = {
+        "License: MIT": "mit", "This tool is MIT licensed.": "mit", "MIT-licensed code": "mit", "He studied at MIT, with a licence.": "",
+        "Licensed under the GNU GPL.": "gpl", "released under the BSD 3-Clause": "bsd-3-clause", 'license = "Apache-2.0"': "apache-2.0",
+        '{"license": "ISC"}': "isc", "Licence: GPLv3+": "gpl-3.0", "License: LGPL-2.1-or-later": "lgpl-2.1",
+        "the general, public license": "gpl", "No licence is needed to limit BSD or GPL.": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    assert {text: rows[i].labels for i, text in enumerate(texts)} == texts
+    assert all((rows[i].score > 0) == bool(label) for i, label in enumerate(texts.values()))
+    assert scan_licenses(docs.limit(0)).count() == 0
