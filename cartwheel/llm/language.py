@@ -11,7 +11,6 @@ languages, so that the model sees switches.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.word_arrays import LETTERS, Words, mix, slices, words_of
 
 TABLE_BITS = 16
-STEPS = 32  # words labelled as one chain
+STEPS = 32  # words of a chain that are worked through in one stretch
 DOCUMENTS_PER_LANGUAGE = 200
 PASSAGES = 5  # that a long training text is cut to
 CHARACTERS_PER_DOCUMENT = 1000
@@ -64,24 +63,54 @@ class LanguageModel:
             scores[:, k] += np.bincount(owner, self.weights[:, k][trigrams], len(scores))
         return scores
 
-    def marginals(self, scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def label_probabilities(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Label probabilities of every word, each text (of ``sizes`` words) being one chain.
+
+        Texts are cut into stretches that are worked through side by side.
+        What a stretch passes on to its neighbours is a matrix product over
+        its words, so the cuts change no result.
+        """
+        begins, lengths = _stretches(sizes)
+        pieces = -(-sizes // STEPS)
+        first = np.cumsum(pieces) - pieces
+        entry = np.ones((len(begins), len(self.languages)))
+        leave = entry.copy()
+        if pieces.max(initial=0) > 1:
+            emit, move = np.exp(scores - scores.max(1, keepdims=True)), np.exp(self.transitions)
+            passed = emit[begins][:, None, :] * np.eye(len(move))
+            for step in range(1, STEPS):
+                on = np.flatnonzero(lengths > step)
+                passed[on] = (passed[on] @ move) * emit[begins[on] + step][:, None, :]
+                passed[on] /= passed[on].sum((1, 2), keepdims=True)
+            for k in range(1, pieces.max()):
+                at = first[pieces > k] + k
+                entry[at] = (entry[at - 1][:, None, :] @ passed[at - 1])[:, 0] @ move
+                entry[at] /= entry[at].sum(1, keepdims=True)
+                at = (first + pieces)[pieces > k] - k
+                leave[at - 1] = (passed[at] @ leave[at][:, :, None])[:, :, 0] @ move.T
+                leave[at - 1] /= leave[at - 1].sum(1, keepdims=True)
+        return self.marginals(scores, begins, lengths, entry, leave)[0]
+
+    def marginals(self, scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, entry: np.ndarray | None = None,
+                  leave: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Label probabilities of every word, and the expected transitions, by forward-backward.
 
         Chains run from ``begins`` over ``lengths`` words and cover all words.
+        ``entry`` and ``leave`` weigh the labels of their first and last words
+        by what stands before and after them.
         """
         emit = np.exp(scores - scores.max(1, keepdims=True))
         move = np.exp(self.transitions)
         order = np.argsort(-lengths, kind="stable")
         begins, lengths = begins[order], lengths[order]
+        entry, leave = (np.ones((len(order), scores.shape[1])) if x is None else x[order] for x in (entry, leave))
         running = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
         forward = []
         for step, n in enumerate(running):
-            state = emit[begins[:n] + step]
-            if step:
-                state = state * (forward[-1][:n] @ move)
+            state = emit[begins[:n] + step] * (forward[-1][:n] @ move if step else entry)
             forward.append(state / state.sum(1, keepdims=True))
         result, expected = np.empty_like(scores), np.zeros_like(move)
-        backward = np.ones_like(forward[-1])
+        backward = leave[:running[-1]].copy()
         for step in range(len(running) - 1, -1, -1):
             n = running[step]
             both = forward[step] * backward
@@ -90,14 +119,14 @@ class LanguageModel:
                 ahead = emit[begins[:n] + step] * backward
                 pair = forward[step - 1][:n] @ move
                 expected += (forward[step - 1][:n] / (pair * ahead).sum(1, keepdims=True)).T @ ahead * move
-                backward = np.ones_like(forward[step - 1])
+                backward = leave[:running[step - 1]].copy()
                 backward[:n] = ahead @ move.T
                 backward[:n] /= backward[:n].sum(1, keepdims=True)
         return result, expected
 
 
-def _chains(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts of ``sizes`` words into chains of up to ``STEPS`` words."""
+def _stretches(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts of ``sizes`` words into stretches of up to ``STEPS`` words."""
     pieces = -(-sizes // STEPS)
     number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begins = np.repeat(np.cumsum(sizes) - sizes, pieces) + number * STEPS
@@ -123,7 +152,7 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 30)
     features = _features(words)
     whole, trigrams, owner = features
     truth = np.eye(len(names))[label]
-    begins, lengths = _chains(np.array([len(label)]))  # chains run across the spliced pieces
+    begins, lengths = _stretches(np.array([len(label)]))  # chains run across the spliced pieces
     inside = np.ones(len(label), dtype=bool)
     inside[begins] = False
     pairs = np.zeros((len(names), len(names)))
@@ -194,13 +223,13 @@ def identify_languages(docs: DataFrame, training: Column, per_language: int = DO
             sizes = np.diff(words.first)
             share = np.zeros((batch.num_rows, len(model.languages) if model else 1))
             if model and len(words.hashes):
-                found, _ = model.marginals(model.emissions(_features(words)), *_chains(sizes))
+                found = model.label_probabilities(model.emissions(_features(words)), sizes)
                 for k in range(share.shape[1]):
                     share[:, k] = np.bincount(words.owner, found[:, k], batch.num_rows) / np.maximum(sizes, 1)
             best = share.argmax(1)
             known = sizes > 0
             for i in np.flatnonzero(known & ~_has_ascii_letter(words)):
-                known[i] = bool(re.search(r"[^\W\d_]", batch.column("text")[int(i)].as_py()))
+                known[i] = any(map(str.isalpha, batch.column("text")[int(i)].as_py()))
             known &= model is not None
             names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
             score = np.where(known, share[np.arange(len(best)), best], 0.0).clip(0, 1)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language import identify_languages, training_sample
+from cartwheel.llm.language import LanguageModel, identify_languages, training_sample
 from cartwheel.llm.markov_model import HiddenMarkovModel, score_documents
 
 
@@ -48,7 +48,7 @@ def test_languages_are_told_apart_and_switches_noticed(spark):
     parts = {"de": ["ung", "sch", "ein", "keit"], "fr": ["eau", "tion", "é", "oux"]}
     text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(n))
     rows = [(i, text(lang, 40), lang) for i in range(60) for lang in parts]
-    rows += [(100, text("de", 40) + " " + text("fr", 30), None), (101, None, "de"), (102, "12 — !", "de"), (103, "", None)]
+    rows += [(100, text("de", 40) + " " + text("fr", 30), None), (101, None, "de"), (102, "12 — !", "de"), (103, "", None), (104, "½ ² Ⅷ", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = identify_languages(docs, F.col("doc_id") < 40).collect()
     truth = {t: lang for _, t, lang in rows[:120]}
@@ -57,7 +57,7 @@ def test_languages_are_told_apart_and_switches_noticed(spark):
     assert Counter(r.lang_pred for r in found if 40 <= r.doc_id < 60) == {"de": 20, "fr": 20}
     last = {r.doc_id: r for r in found if r.doc_id >= 100}
     assert (last[100].lang_pred, last[100].n_languages) == ("de", 2)
-    assert all((last[i].lang_pred, last[i].score) == ("und", 0.0) for i in (101, 102, 103))
+    assert all((last[i].lang_pred, last[i].score) == ("und", 0.0) for i in (101, 102, 103, 104))
 
 
 def test_training_reads_all_parts_of_long_texts(spark):
@@ -66,3 +66,12 @@ def test_training_reads_all_parts_of_long_texts(spark):
     long, short = sorted(training_sample(docs, 2, 1000)[0], key=len, reverse=True)
     assert short == "short text" and len(long) <= 1004
     assert {"opening", "second", "third", "fourth", "closing"} == set(long.split())
+
+
+def test_a_text_is_one_chain_however_it_is_cut():
+    rng = np.random.default_rng(0)
+    model = LanguageModel(["a", "b", "c"], np.zeros((1, 3)), rng.normal(size=(3, 3)))
+    sizes = np.array([5, 0, 100, 64, 33, 1, 700])
+    scores = rng.normal(size=(sizes.sum(), 3)) * 2
+    whole, _ = model.marginals(scores, (np.cumsum(sizes) - sizes)[sizes > 0], sizes[sizes > 0])
+    assert np.allclose(model.label_probabilities(scores, sizes), whole, atol=1e-12)
