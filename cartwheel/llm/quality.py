@@ -1,11 +1,12 @@
 """Quality rules, per document and per host.
 
-A document fails on its own when it breaks one of the rules below. A host
-(the site or feed that documents come from) is judged by the share of its
-documents that fail. Small hosts say little about themselves, so each share
-is shrunk towards the rate of all hosts with a beta prior whose two
-parameters are estimated from the hosts (method of moments). Documents of a
-host whose shrunk rate passes the limit are rejected with it.
+A document is rejected on its own when it is too short or repeats itself. All
+rules together only say how good its host is (the site or feed that documents
+come from): a host is judged by the share of its documents that break one.
+Small hosts say little about themselves, so each share is shrunk towards the
+rate of all hosts with a beta prior whose two parameters are estimated from
+the hosts (method of moments). A host whose shrunk rate passes the limit is
+rejected with all its documents.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ from cartwheel.llm.scratch import materialize
 WORD_GAP = r"[\x20\x09-\x0D]+"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 POSITION = (1 << 26) - 1  # low bits that hold a word's position
+#: Characters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, kana, Chinese.
+SPACELESS = r"[\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the document rules and of the host rule."""
+    """Limits of the document rules and of the host rule.
+
+    With ``spaceless_words``, each character of a script written without
+    spaces counts as a word; otherwise only white space separates words.
+    """
 
     min_words: int = 50
     max_repeated_share: float = 0.5
@@ -33,23 +40,28 @@ class QualityRules:
     max_symbols_per_word: float = 0.2
     max_duplicate_line_share: float = 0.3
     max_host_failure_rate: float = 0.8
+    spaceless_words: bool = True
 
 
 def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document: ``doc`` (all its columns), its host and its measures.
 
     * ``n_words``, ``word_chars``: words between white space and their characters
+    * ``n_spaceless``: characters of scripts written without spaces
     * ``n_symbols``: characters of ``#*$%&|<>``
     * ``n_lines``, ``n_dup_lines``: lines with a word, and those equal to an earlier one
     * ``n_repeat_words``: words inside three-word windows found at least twice
 
-    A NULL or empty text has no words and 0 everywhere.
+    A NULL or empty text has no words and 0 everywhere. Repeated words are
+    found in texts of up to 67 million words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.col(host).alias("host"),
         F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
+        F.when(text.rlike(SPACELESS), F.length(text) - F.length(F.regexp_replace(text, SPACELESS, ""))).otherwise(0)
+        .cast("long").alias("n_spaceless"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
         F.array_remove(F.split(text, WORD_GAP), "").alias("_words"),
     )
@@ -68,7 +80,7 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     # A repeated window covers three words, or those up to the next repeated window.
     covered = F.transform("_repeats", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("_repeats", i + 1) - at, F.lit(3))))
     return rows.select(
-        "doc", "host", "n_symbols",
+        "doc", "host", "n_symbols", "n_spaceless",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.size("_lines").cast("long").alias("n_lines"),
@@ -77,16 +89,21 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
+def _words(rules: QualityRules) -> Column:
+    return F.col("n_words") + F.col("n_spaceless") if rules.spaceless_words else F.col("n_words")
+
+
 def _base_failed(rules: QualityRules) -> Column:
-    return (F.col("n_words") < rules.min_words) | (
+    return (_words(rules) < rules.min_words) | (
         100 * F.col("n_repeat_words") > F.lit(100 * rules.max_repeated_share) * F.col("n_words"))
 
 
 def _failed(rules: QualityRules) -> Column:
-    words = F.greatest(F.col("n_words"), F.lit(1))
+    words = F.greatest(_words(rules), F.lit(1))
+    shortest = F.when(F.col("n_spaceless") > 0, 1.0).otherwise(rules.min_word_length)
     return (
         _base_failed(rules)
-        | ~(F.col("word_chars") / words).between(rules.min_word_length, rules.max_word_length)
+        | ~(F.col("word_chars") / words).between(shortest, rules.max_word_length)
         | (F.col("n_symbols") > rules.max_symbols_per_word * words)
         | (F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"))
     )
@@ -120,14 +137,16 @@ def _verdicts(judged: DataFrame, rates: DataFrame, rules: QualityRules) -> DataF
     bad_host = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     return (
         judged.join(rates, F.col("host") == F.col("_host"), "left").drop("_host")
-        .withColumn("kept", ~F.col("failed") & ~bad_host)
+        .withColumn("kept", ~F.col("base_failed") & ~bad_host)
     )
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """Every document's ``doc_id`` and measures, ``base_failed``, ``failed``, the rate of its host and ``kept``.
 
-    A document without a host is judged by its own rules alone. Repeated rows
+    ``base_failed`` marks documents that are too short or repeat themselves,
+    and ``failed`` those that break any rule, which counts against their host
+    only. A document without a host is judged by itself alone. Repeated rows
     stay and are judged alike; an empty table gives an empty result.
     """
     measured = measure(docs, host).withColumn("doc_id", F.col("doc.doc_id")).drop("doc")
@@ -139,10 +158,13 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The documents that pass, with their own columns unchanged.
 
+    NULL texts, hosts and repeated rows are treated as in ``judge_documents``.
+
     Texts are measured twice, for the hosts and for the verdicts, which costs
     less than storing them with their measures in between. The verdict comes
     out of a one-element array: a filter on it would otherwise be moved below
     the measures, each use of a measure repeating all that it is made of.
     """
-    judged = measure(docs, host).select("doc", "host", F.explode(F.array(_failed(rules))).alias("failed"))
+    failures = F.struct(_base_failed(rules).alias("base_failed"), _failed(rules).alias("failed"))
+    judged = measure(docs, host).select("doc", "host", F.explode(F.array(failures)).alias("_failures")).select("doc", "host", "_failures.*")
     return _verdicts(judged, host_rates(judged), rules).filter("kept").select("doc.*")

@@ -17,7 +17,7 @@ from cartwheel.llm.main_text import extract_main_text
 from cartwheel.llm.markov_model import score_documents
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_duplicates import near_duplicate_groups
-from cartwheel.llm.quality import judge_documents
+from cartwheel.llm.quality import QualityRules, judge_documents
 from cartwheel.llm.ranked_search import search_documents
 from cartwheel.llm.scratch import materialize
 from cartwheel.llm.sharding import shuffle_to_shards
@@ -74,7 +74,7 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and the verdict on every document."""
-    judged = judge_documents(read_table(spark, tables_dir, "documents"))
+    judged = judge_documents(read_table(spark, tables_dir, "documents"), QualityRules(spaceless_words=False))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "host_failure_rate")
 

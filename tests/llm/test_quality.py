@@ -42,3 +42,20 @@ def test_filter_on_the_verdict_does_not_repeat_the_measures(spark, scratch):
     kept = keep_good_documents(spark.read.parquet(f"{scratch}/docs"))
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "xxhash64" in line]
+
+
+def test_the_host_decides_on_documents_that_break_only_its_rules(spark):
+    odd = " ".join(f"word{i}" for i in range(60)) + " #" * 30  # too many symbols, but long enough and without repeats
+    fine = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, fine, "good") for i in range(40)] + [(40, odd, "good")]
+    rows += [(100 + i, odd.replace("word", f"w{i}x"), "bad") for i in range(60)] + [(200, odd, "bad"), (201, fine, "bad")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    verdicts = {r.doc_id: (r.base_failed, r.failed, r.kept) for r in judge_documents(docs).collect()}
+    assert verdicts[40] == (False, True, True) and verdicts[200] == (False, True, False) and verdicts[201] == (False, False, False)
+    assert sorted(r.doc_id for r in keep_good_documents(docs).collect()) == [*range(41)]
+
+
+def test_texts_without_spaces_have_words(spark):
+    chinese = "".join(chr(0x4E00 + 7 * i) for i in range(300)) + "。"
+    docs = spark.createDataFrame([(1, chinese, "h"), (2, chinese[:30], "h"), (3, None, "h")], "doc_id long, text string, source string")
+    assert [r.doc_id for r in keep_good_documents(docs).collect()] == [1]
