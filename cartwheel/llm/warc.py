@@ -142,7 +142,7 @@ def _read_headers(spark: SparkSession, path: str) -> DataFrame:
 
 def _cut_payloads(segments: DataFrame, parts: DataFrame) -> DataFrame:
     """The whole ``payload`` of records that false record starts cut into ``parts`` (``file``, ``owner``, ``start``, ``content``)."""
-    wanted = segments.join(parts.select("content").distinct(), "content", "left_semi")
+    wanted = segments.join(parts.select("content"), "content", "left_semi")
     texts = wanted.groupBy("content").agg(F.first("value").alias("value"))
     records = parts.join(texts, "content").groupBy("file", F.col("owner").alias("start")).agg(
         F.array_sort(F.collect_list(F.struct("start", "value"))).alias("_parts"))
@@ -162,8 +162,9 @@ def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     marked = materialize(marked.withColumn(
         "owner", F.last(F.when(F.col("record"), F.col("start")), ignorenulls=True).over(order)), "archive-records")
     cut = marked.filter("record IS NULL").select("file", F.col("owner").alias("start")).distinct()
-    parts = marked.select("file", "owner", "start", "content").join(
-        cut.withColumnRenamed("start", "owner"), ["file", "owner"], "left_semi")
+    # Stored first, so that Spark knows how few texts have to be found again before it plans to shuffle them all.
+    parts = materialize(marked.select("file", "owner", "start", "content").join(
+        cut.withColumnRenamed("start", "owner"), ["file", "owner"], "left_semi"), "cut-parts")
     whole = materialize(_cut_payloads(_segments(spark, path), parts), "cut-payloads")
     measured = whole.select("file", "start", F.octet_length("payload").cast("long").alias("_bytes"),
                             payload_digest(F.col("payload")).alias("_digest"))
