@@ -214,3 +214,26 @@ def service_latest_status(classified: DataFrame, targets: DataFrame) -> DataFram
         .join(latest, "service", "left")
         .select("service", "probe_type", "_latest.last_checked_at", "_latest.status")
     )
+
+
+def outage_impact(outages: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per outage, the events that fell into it and those of them that reached the log only after it.
+
+    ``arrivals`` has the event's ``timestamp`` and ``appended_at`` and is read
+    twice. Outages are joined by the hours they touch, so an event meets only
+    the outages of its own hour: at most a few for each service.
+    """
+    hour = lambda at: F.floor(F.unix_micros(at) / 3_600_000_000)
+    latest = arrivals.agg(F.max("timestamp")).scalar()
+    until = F.coalesce("ended_at", latest)
+    outages = outages.select("service", "started_at", "ended_at")
+    hours = outages.withColumn("_until", until).filter("_until >= started_at").withColumn(
+        "_hour", F.explode(F.sequence(hour(F.col("started_at")), hour(F.col("_until")))))
+    inside = (F.col("timestamp") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("timestamp") < F.col("ended_at")))
+    events = arrivals.select("timestamp", "appended_at", hour(F.col("timestamp")).alias("_hour"))
+    hit = events.join(hours, "_hour").filter(inside).groupBy("service", "started_at").agg(
+        F.count("*").alias("events"), F.count_if(F.col("appended_at") >= F.col("ended_at")).alias("delayed_events"))
+    none = F.lit(0).cast("bigint")
+    return outages.join(hit, ["service", "started_at"], "left").select(
+        "service", "started_at", "ended_at", F.coalesce("events", none).alias("events"),
+        F.coalesce("delayed_events", none).alias("delayed_events"))

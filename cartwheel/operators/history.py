@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
+from cartwheel.operators.common import money_sum
 
 
 def event_history(archive: DataFrame) -> DataFrame:
@@ -66,3 +67,24 @@ def profile_history(versions: DataFrame) -> DataFrame:
         F.min("run_at").alias("valid_from"), F.max_by("next_run", "run").alias("valid_to"),
         F.min_by("_state", "run").alias("_state"),
     ).select("user_id", "valid_from", "valid_to", *[F.col(f"_state.{c}") for c in schemas.PROFILE_FIELDS if c != "user_id"])
+
+
+def segment_performance(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """What each segment's customers bought while a version of the store was in force.
+
+    A purchase counts for the newest run at or before it, and there for the
+    customer's stored segment (NULL if that version lacks the customer).
+    Purchases before the first run are left out. Purchases are summed per
+    customer before they meet the store, so busy customers weigh no more than others.
+    """
+    runs = versions.agg(F.collect_set("run_at")).scalar()
+    in_force = F.array_max(F.filter("_runs", lambda run: run <= F.col("timestamp")))
+    bought = events.filter("event_type = 'purchase'").withColumn("_runs", runs).select(in_force.alias("run_at"), "user_id", "product.price").filter(
+        "run_at IS NOT NULL").groupBy("run_at", "user_id").agg(F.count("*").alias("_purchases"), money_sum(F.col("price")).alias("_revenue"))
+    stored = versions.select("run_at", "user_id", "customer_segment").distinct().withColumn(
+        "_stored", F.when(F.col("customer_segment").isNotNull(), 1))
+    return stored.join(bought, ["run_at", "user_id"], "full").groupBy("run_at", "customer_segment").agg(
+        F.count("_stored").alias("customers"), F.count("_purchases").alias("buyers"),
+        F.coalesce(F.sum("_purchases"), F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce(money_sum(F.col("_revenue")), F.lit(0.0)).alias("revenue"),
+    ).filter("customers > 0 OR purchases > 0")

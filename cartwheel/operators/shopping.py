@@ -116,3 +116,23 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
     return counts.withColumn("cohort_size", size).withColumn(
         "retention_rate", F.col("active_customers") / F.col("cohort_size"))
+
+
+def crawler_accounts(events: DataFrame, times_typical: float = 20.0, purchase_share: float = 0.25) -> DataFrame:
+    """Accounts that browse like programs: far more events an active day than customers have, and hardly a purchase.
+
+    An account is listed if its events per active day pass ``times_typical``
+    times the median of all accounts while its purchases per event stay below
+    ``purchase_share`` of the shop's. Its measures come with it, so that a
+    reader can judge. Nobody is listed where all accounts behave alike.
+    """
+    daily = events.groupBy("user_id", F.to_date("timestamp").alias("_day")).agg(
+        F.count("*").alias("_events"), F.count_if(F.col("event_type") == "purchase").alias("_purchases"))
+    accounts = daily.groupBy("user_id").agg(
+        F.sum("_events").alias("events"), F.count("*").alias("active_days"), F.sum("_purchases").alias("purchases"),
+        F.max("_events").alias("busiest_day_events")).withColumn("events_per_day", F.col("events") / F.col("active_days"))
+    typical = accounts.agg(F.struct(
+        F.percentile_approx("events_per_day", 0.5, F.lit(1000)).alias("pace"), (F.sum("purchases") / F.sum("events")).alias("share"))).scalar()
+    return accounts.filter(
+        (F.col("events_per_day") > times_typical * typical["pace"])
+        & (F.col("purchases") <= purchase_share * typical["share"] * F.col("events")))

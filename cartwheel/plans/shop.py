@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schemas
-from cartwheel.operators import history, recommend, shopping
+from cartwheel.operators import clean, health, history, recommend, shopping
+from cartwheel.plans.health import SERVICE_OUTAGE_INTERVALS_SQL, service_outage_intervals
 from cartwheel.plans.processing import CLEANED_EVENTS_CTE as _CLEANED
 from cartwheel.plans.processing import EVENT_COLUMNS_SQL as _EVENT
-from cartwheel.plans.processing import cleaned_log
+from cartwheel.plans.processing import cleaned_log, log_events
 from cartwheel.session import run_folder, use_utc
 from cartwheel.sinks.quarantine import write_table
 from cartwheel.sources.tables import read_table
@@ -68,6 +69,22 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return _stored(history.profile_history(read_table(spark, tables_dir, "profile_store_versions")), "profile_history")
 
+def segment_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers bought after each processing run, by the segment they had then."""
+    return history.segment_performance(read_table(spark, tables_dir, "profile_store_versions"), cleaned_log(spark, tables_dir))
+
+
+def crawler_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts to leave out of conversion rates, recommendations and top lists."""
+    return shopping.crawler_accounts(cleaned_log(spark, tables_dir))
+
+
+def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer events that fell into each service outage, and those that arrived only after it."""
+    arrivals = clean.clean_events_with_log(log_events(spark, tables_dir)).select("timestamp", "appended_at")
+    return health.outage_impact(service_outage_intervals(spark, tables_dir), _stored(arrivals, "arrivals"))
+
+
 
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
@@ -162,3 +179,28 @@ SELECT user_id, min(run_at) AS valid_from, CASE WHEN bool_or(next_run IS NULL) T
   {_PROFILE.removeprefix("user_id, ")}
 FROM islands GROUP BY {_PROFILE}, island
 """
+
+SEGMENT_PERFORMANCE_SQL = f"""
+WITH {_CLEANED},
+runs AS (SELECT run_at, lead(run_at) OVER (ORDER BY run_at) AS next_run FROM (SELECT DISTINCT run_at FROM profile_store_versions)),
+stored AS (SELECT DISTINCT run_at, user_id, customer_segment FROM profile_store_versions),
+bought AS (SELECT run_at, user_id, customer_segment, product.price AS price
+           FROM cleaned c JOIN runs r ON c."timestamp" >= r.run_at AND (r.next_run IS NULL OR c."timestamp" < r.next_run)
+           LEFT JOIN stored USING (run_at, user_id) WHERE event_type = 'purchase'),
+sales AS (SELECT run_at, customer_segment, count(DISTINCT user_id) AS buyers, count(*) AS purchases, coalesce(sum(price), 0.0) AS revenue
+          FROM bought GROUP BY ALL),
+sizes AS (SELECT run_at, customer_segment, count(*) AS customers FROM stored WHERE customer_segment IS NOT NULL GROUP BY ALL)
+SELECT coalesce(z.run_at, s.run_at) AS run_at, coalesce(z.customer_segment, s.customer_segment) AS customer_segment,
+  coalesce(customers, 0)::BIGINT AS customers, coalesce(buyers, 0)::BIGINT AS buyers,
+  coalesce(purchases, 0)::BIGINT AS purchases, coalesce(revenue, 0.0)::DOUBLE AS revenue
+FROM sizes z FULL JOIN sales s ON z.run_at = s.run_at AND z.customer_segment = s.customer_segment
+"""
+
+OUTAGE_IMPACT_SQL = f"""
+WITH {_CLEANED},
+outages AS ({SERVICE_OUTAGE_INTERVALS_SQL})
+SELECT service, started_at, ended_at, count(c."timestamp")::BIGINT AS events,
+  count(*) FILTER (WHERE appended_at >= ended_at)::BIGINT AS delayed_events
+FROM outages o LEFT JOIN cleaned c ON c."timestamp" >= started_at AND (ended_at IS NULL OR c."timestamp" < ended_at)
+GROUP BY service, started_at, ended_at
+"""

@@ -99,3 +99,13 @@ def test_recommendations_beat_the_most_popular_products(spark, scratch):
     hits = len(later & {(r.user_id, r.product_id) for r in found})
     assert hits > 1.5 * sum(p in popular for _, p in later)
     assert recommend.recommend_products(store(recommend.interest(_events(spark, []))), store).count() == 0
+
+
+def test_crawlers_are_busy_accounts_that_do_not_buy(spark):
+    rows = [(f"{u}", f"2024-01-0{d} 10:00:00", "purchase" if i == 3 else "view") for u in range(30) for d in (1, 2) for i in range(4)]
+    rows += [("crawler", "2024-01-01 10:00:00", "view")] * 500 + [("reseller", "2024-01-01 10:00:00", "purchase")] * 200
+    events = spark.createDataFrame(rows, "user_id string, timestamp string, event_type string").withColumn(
+        "timestamp", F.to_timestamp("timestamp"))
+    found = shopping.crawler_accounts(events).collect()
+    assert [(r.user_id, r.events, r.active_days, r.purchases) for r in found] == [("crawler", 500, 1, 0)]
+    assert shopping.crawler_accounts(events.limit(0)).count() == 0
