@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schemas
-from cartwheel.operators import clean, health, history, recommend, shopping
+from cartwheel.operators import clean, demand, health, history, recommend, shopping
 from cartwheel.plans.health import SERVICE_OUTAGE_INTERVALS_SQL, service_outage_intervals
 from cartwheel.plans.processing import CLEANED_EVENTS_CTE as _CLEANED
 from cartwheel.plans.processing import EVENT_COLUMNS_SQL as _EVENT
@@ -79,6 +79,12 @@ def crawler_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shopping.crawler_accounts(cleaned_log(spark, tables_dir))
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-25") -> DataFrame:
+    """Expected purchases of every product on each of the seven days from ``cutoff`` on."""
+    events = clean.clean_events_with_log(log_events(spark, tables_dir)).filter("event_type = 'purchase'")
+    return demand.demand_forecast(_stored(events.select("event_type", "product", "timestamp", "appended_at"), "purchases"), cutoff)
+
+
 def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer events that fell into each service outage, and those that arrived only after it."""
     arrivals = clean.clean_events_with_log(log_events(spark, tables_dir)).select("timestamp", "appended_at")

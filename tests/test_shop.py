@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.operators import history, recommend, shopping
+from cartwheel.operators import demand, history, recommend, shopping
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -109,3 +109,24 @@ def test_crawlers_are_busy_accounts_that_do_not_buy(spark):
     found = shopping.crawler_accounts(events).collect()
     assert [(r.user_id, r.events, r.active_days, r.purchases) for r in found] == [("crawler", 500, 1, 0)]
     assert shopping.crawler_accounts(events.limit(0)).count() == 0
+
+
+def test_forecast_beats_last_week_and_ignores_what_came_later(spark):
+    rng = random.Random(8)
+    rates = [rng.gammavariate(0.5, 2) for _ in range(60)]
+    sales = [(p, day) for p, rate in enumerate(rates) for day in range(35) for _ in range(200) if rng.random() < rate / 200]
+    rows = [("purchase", (f"p{p}",), T0 + timedelta(days=d, hours=3), T0 + timedelta(days=d, hours=4)) for p, d in sales]
+    rows += [("purchase", (None,), T0, T0), ("view", ("p1",), T0, T0), ("purchase", ("old",), T0 - timedelta(days=90), T0)]
+    events = spark.createDataFrame(rows, "event_type string, product struct<id: string>, timestamp timestamp, appended_at timestamp")
+    cutoff = T0 + timedelta(days=28)
+    found = {(r.product_id, (r.forecast_date - cutoff.date()).days): r.expected_purchases
+             for r in demand.demand_forecast(events, cutoff).collect()}
+    known = {f"p{p}" for p, day in sales if day < 28} | {"old"}
+    assert set(found) == {(p, day) for p in known for day in range(7)} and min(found.values()) >= 0
+    count = Counter((f"p{p}", day) for p, day in sales)
+    error = lambda guess: sum((guess(p, day) - count[p, day + 28]) ** 2 for p, day in found)
+    assert error(lambda p, day: found[p, day]) < 0.7 * error(lambda p, day: count[p, day + 21])
+    before = {(r.product_id, (r.forecast_date - cutoff.date()).days): r.expected_purchases
+              for r in demand.demand_forecast(events.filter(F.col("appended_at") < F.lit(cutoff)), cutoff).collect()}
+    assert before == found
+    assert demand.demand_forecast(events.limit(0), cutoff).count() == 0

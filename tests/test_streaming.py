@@ -16,6 +16,7 @@ from cartwheel.streaming import profiles as profile_stream
 from cartwheel.streaming import reports as report_stream
 from cartwheel.streaming.archive import stream_archive
 from cartwheel.streaming.health import continuous_health, health_windows
+from cartwheel.streaming.unique import stream_unique_events
 
 T0 = datetime(2024, 1, 10, tzinfo=timezone.utc)
 
@@ -185,3 +186,19 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     replay = spark.createDataFrame([(b"k", b"{}")], "key binary, value binary")
     assert not log.append(spark, replay, appended_at=as_of, write_id="ingest-000000000")
     assert log.read(spark).count() == 15
+
+
+def test_repeated_messages_are_forwarded_once_across_a_restart(spark, scratch):
+    source, target, checkpoint = (os.path.join(scratch, name) for name in ("log", "events", "ck"))
+    late = _files(spark, source)
+    stream_unique_events(spark, stream_log_folder(spark, source, max_files_per_trigger=1), target, checkpoint).awaitTermination()
+    once = spark.read.parquet(source).distinct()
+    _batch(spark, source, 200, late + late, T0 + timedelta(days=2))
+    first = [_message(i, f"u{i % 2}", "view", i, f"p{i % 4}", 10.0 + i, f"s{i % 3}") for i in range(8)]
+    _batch(spark, source, 300, first, T0 + timedelta(days=3))
+    stream_unique_events(spark, stream_log_folder(spark, source, max_files_per_trigger=1), target, checkpoint).awaitTermination()
+    found = spark.read.parquet(target)
+    assert found.count() == 18 and once.count() == 14
+    log = spark.read.parquet(source).dropDuplicates(["value"])
+    expected = clean.clean_events(log).select(*found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
