@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cartwheel.llm.word_arrays import slices, words_of
 
@@ -144,6 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     rows = docs.select("doc_id", "text")
     schema = T.StructType([rows.schema["doc_id"], benchmark.schema["item_id"],
                            T.StructField("edits", T.IntegerType()), T.StructField("first_word", T.LongType())])
+    id_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
     for index in _blocks(benchmark, edit_share):
 
@@ -152,7 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
                 if matches:
                     row, item, edits, first = zip(*matches)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(row)), pa.array([index.ids[i] for i in item], pa.int64()),
+                        [batch.column("doc_id").take(pa.array(row)), pa.array([index.ids[i] for i in item], id_type),
                          pa.array(edits, pa.int32()), pa.array(first, pa.int64())], schema.names)
 
         found = found.unionByName(rows.mapInArrow(leaks, schema))
@@ -160,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
+    """The documents that hold no benchmark item, unchanged; NULL and empty texts hold none."""
     for index in _blocks(benchmark, edit_share):
 
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:

@@ -45,3 +45,12 @@ def test_short_items_and_scripts_without_spaces(spark):
     found = sorted((r.doc_id, r.item_id, r.edits, r.first_word) for r in find_leaks(docs, items).collect())
     assert found == [(0, 1, 0, 2), (1, 1, 1, 1), (2, 2, 0, 4), (3, 3, 0, 0), (6, 4, 0, 1)]
     assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [4, 5]
+
+
+def test_item_ids_can_be_text(spark):
+    item = "how many apples does the farmer sell at the market on a sunny day"
+    docs = spark.createDataFrame([("a", f"x {item} y"), ("a", f"x {item} y"), ("b", None), ("c", "")], "doc_id string, text string")
+    items = spark.createDataFrame([("i1", item), ("i2", "an item that no document here holds at all")], "item_id string, text string")
+    assert [tuple(r) for r in find_leaks(docs, items).collect()] == [("a", "i1", 0, 1)] * 2
+    assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == ["b", "c"]
+    assert find_leaks(docs.limit(0), items).count() == drop_leaks(docs.limit(0), items).count() == 0
