@@ -43,6 +43,8 @@ MAX_DIFFERENT_BITS = 22
 ROUNDING = 1e-6
 #: Bits per shingle in a text's bitmap, at least.
 BITMAP_BITS = 4
+#: Bits per digest in the bitmap that finds texts by digest, and its largest size. One other text in so many passes it.
+FILTER_BITS, MAX_FILTER_BITS = 32, 2**27
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -267,6 +269,20 @@ def _possible_pairs(members: DataFrame, hubs: DataFrame, similarity: float) -> D
         F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
 
 
+def likely_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """All rows of ``texts`` that have one of the ``digests``, and a few others.
+
+    A bitmap of hashed digests, 16 MB at most, goes to every task, so that the
+    other texts are ruled out where they lie and a join afterwards moves few.
+    """
+    bits = min(max(digests.count(), 1) * FILTER_BITS, MAX_FILTER_BITS)
+    place = F.pmod(F.xxhash64("digest"), F.lit(bits))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = digests.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(bitmaps), (part == F.col("_part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar texts: ``digest`` and ``label``, equal within a group.
 
@@ -283,7 +299,7 @@ def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILA
         "buckets")
     involved = scratch.save(members.select("text.digest").distinct(), "involved-texts")
     shingles = scratch.save(
-        texts.join(involved, "digest", "left_semi").mapInArrow(_shingle_sets, "digest binary, shingles array<int>")
+        likely_texts(texts, involved).join(involved, "digest", "left_semi").mapInArrow(_shingle_sets, "digest binary, shingles array<int>")
         .groupBy("digest").agg(F.first("shingles").alias("shingles")), "shingles")
     pairs = members.filter((F.col("text.digest") != F.col("hub.digest")) & _alike("text", "hub")).select(
         F.col("hub.digest").alias("a"), F.col("text.digest").alias("b")).distinct()

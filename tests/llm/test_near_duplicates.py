@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from cartwheel.llm.near_duplicates import _bitmaps, bag_minhash, keep_one_per_group, near_duplicate_groups
+from cartwheel.llm.near_duplicates import _bitmaps, bag_minhash, keep_one_per_group, likely_texts, near_duplicate_groups, text_digest
 
 
 def overlap(a, b):
@@ -117,3 +118,11 @@ def test_texts_without_spaces_are_compared_by_character(spark):
     texts = [text, text[:450] + "\u4e00" + text[451:], text[::-1]]
     rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.group_id for r in rows} == {0: 0, 1: 0, 2: 2}
+
+
+def test_texts_are_found_by_digest_without_moving_the_others(spark):
+    texts = spark.range(20000).select("id", F.concat(F.lit("text "), "id").alias("text")).withColumn("digest", text_digest())
+    wanted = texts.filter("id % 50 = 0").select("digest")
+    found = likely_texts(texts, wanted)
+    assert found.filter("id % 50 = 0").count() == 400 and found.count() < 400 + 20000 / 16
+    assert likely_texts(texts, wanted.limit(0)).count() == 0
