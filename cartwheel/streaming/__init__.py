@@ -8,9 +8,19 @@ restarts neither lose nor repeat results.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def decoded_once(rows: DataFrame) -> DataFrame:
+    """``rows``, to be used in two branches of a stream without being computed twice.
+
+    A stream cannot cache a micro-batch, but Spark shuffles equal input once. Dealing the
+    rows by all their columns keeps that input equal, whichever of them a branch uses.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           interval: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start a stream: drain what is available now, or run every ``interval``."""

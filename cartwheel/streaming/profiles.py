@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel.operators import clean, profiles
 from cartwheel.operators.common import money_sum
 from cartwheel.sinks.profile_store import ProfileStore
-from cartwheel.streaming import start
+from cartwheel.streaming import decoded_once, start
 
 # Distinct-count kinds and the flat column each one counts.
 DISTINCT_KINDS = [
@@ -40,9 +40,11 @@ EVENT = "event"
 def _rows_for_state(flat: DataFrame) -> DataFrame:
     """Per-event rows plus the first appearance of each (user, kind, value).
 
-    Both come from one pass over the batch each: the pairs are exploded
-    from every event at once, then de-duplicated against the state.
+    Both come from the same decoded events: the pairs are exploded from
+    every event at once, then de-duplicated against the state.
     """
+    flat = decoded_once(flat)
+
     def carry(name: str, dtype: str, is_event: bool) -> Column:
         return F.col(name) if is_event else F.lit(None).cast(dtype).alias(name)
 
