@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel.operators import clean, reports
 from cartwheel.operators.common import money_sum
 from cartwheel.sinks.keyed import KeyedTable
-from cartwheel.streaming import start
+from cartwheel.streaming import decoded_once, start
 
 QUALITY_SCHEMA = T.StructType([
     T.StructField("rows_in", T.LongType()),
@@ -120,9 +120,9 @@ def purchases_state(events: DataFrame, key: str) -> DataFrame:
     Distinct buyers come from (key, user) pairs passing ``dropDuplicates``
     (state keyed by the pair), so no key value keeps a set of its buyers.
     """
-    purchases = events.filter(
+    purchases = decoded_once(events.filter(
         (F.col("event_type") == "purchase") & F.col(f"product.{key}").isNotNull()
-    ).select(F.col(f"product.{key}").alias(key), "user_id", F.col("product.price").alias("price"))
+    ).select(F.col(f"product.{key}").alias(key), "user_id", F.col("product.price").alias("price")))
     rows = purchases.select(key, F.lit(True).alias("_purchase"), "price").unionByName(
         purchases.dropDuplicates([key, "user_id"]).select(
             key, F.lit(False).alias("_purchase"), F.lit(None).cast("double").alias("price"))

@@ -67,10 +67,15 @@ def test_profile_stream_survives_restart_and_late_events(spark, scratch):
 def test_each_message_is_decoded_once(spark, scratch):
     source = os.path.join(scratch, "log")
     _files(spark, source)
-    query = profile_stream.stream_profiles(
-        spark, stream_log_folder(spark, source), ProfileStore(os.path.join(scratch, "store")), os.path.join(scratch, "ck"))
-    query.awaitTermination()
-    assert sum(batch["numInputRows"] for batch in query.recentProgress) == 14
+    runs = [
+        profile_stream.stream_profiles(spark, stream_log_folder(spark, source), ProfileStore(os.path.join(scratch, "store")),
+                                       os.path.join(scratch, "ck-p")),
+        report_stream.stream_brand_revenue(spark, stream_log_folder(spark, source), os.path.join(scratch, "brands"),
+                                           os.path.join(scratch, "ck-b")),
+    ]
+    for query in runs:
+        query.awaitTermination()
+        assert sum(batch["numInputRows"] for batch in query.recentProgress) == 14
 
 
 def test_report_streams_and_archive_equal_batch(spark, scratch):
