@@ -84,11 +84,11 @@ def test_streaming_plans_stay_in_the_jvm(spark, scratch):
     spark.createDataFrame([], schemas.PROBE).write.parquet(probes_folder)
     probes = spark.readStream.schema(schemas.PROBE).parquet(probes_folder)
     # (plan, JSON parses per message): the profile and purchase states union
-    # a per-event branch with a pair branch, each reading the batch once.
+    # a per-event branch with a pair branch, which share the decoded batch.
     plans = [
-        (profile_state(clean.flatten_events(clean.clean_events(log))), 2),
+        (profile_state(clean.flatten_events(clean.clean_events(log))), 1),
         (archive_rows(log), 1),
-        (purchases_state(clean.clean_events(log), "brand"), 2),
+        (purchases_state(clean.clean_events(log), "brand"), 1),
         (window_latest(probes, "30 seconds", "2 hours"), 0),
     ]
     for df, parses in plans:
