@@ -8,17 +8,17 @@ links connect.
 2. BagMinHash gives each text a signature whose components agree between two
    texts with probability equal to their overlap. Bands of components put
    similar texts into common buckets.
-3. In each bucket, members are compared with one hub: first by one bit per
-   signature component, which rules out chance meetings, then by their full
-   shingle multisets.
-4. Buckets whose members are not all connected yet go on. Members with too
-   many shingles that no other text has can't be similar to any and leave. The
-   one with the fewest is the next hub, then random ones follow, 64 times as
-   many each time, until every pair in a bucket is connected, compared or ruled
-   out. Bitmaps of the shingles bound the difference of two texts from below,
-   so that hardly any pair but similar ones leaves the join. Large groups so
-   cost about one comparison of texts per member, and no link inside a bucket
-   is lost; the cheap bounds are checked for all pairs of such a bucket.
+3. Members with too many shingles that no other text has can't be similar to any
+   and leave. The one with the fewest is the hub of its bucket, which all others
+   are compared with: first by one bit per signature component, which rules out
+   chance meetings, then by their full shingle multisets.
+4. Buckets whose members are not all connected yet go on with random hubs, 64
+   times as many each time, until every pair in a bucket is connected, compared
+   or ruled out. Bitmaps of the shingles bound the difference of two texts from
+   below, so that hardly any pair but similar ones leaves the join, and a pair
+   that meets in many buckets leaves it once. Large groups so cost about one
+   comparison of texts per member, and no link inside a bucket is lost; the
+   cheap bounds are checked for all pairs of such a bucket.
 """
 
 from __future__ import annotations
@@ -173,14 +173,16 @@ def _connect(scratch: Scratch, labels: DataFrame | None, links: DataFrame) -> Da
         links = scratch.save(
             links.join(name("a"), "a").join(name("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
             .filter("a <> b").distinct(), "links")
+    if links.isEmpty():
+        return labels
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         moves = scratch.save(both.groupBy("a").agg(F.min("b").alias("to")).filter("to < a"), "moves")
         moved = lambda df, column: df.join(moves.withColumnRenamed("a", column), column, "left").withColumn(
             column, F.coalesce("to", column)).drop("to")
-        labels = scratch.save(moved(labels, "label").select("digest", "label"), "labels")
+        labels = moved(labels, "label").select("digest", "label")
         links = scratch.save(moved(moved(links, "a"), "b").select("a", "b").filter("a <> b").distinct(), "links")
-    return labels
+    return scratch.save(labels, "labels")
 
 
 def _overlap(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -205,39 +207,52 @@ def _alike(left: str, right: str) -> Column:
 
 def _in_different_groups(members: DataFrame, labels: DataFrame, more_than: int = 1) -> DataFrame:
     """Members, with their group as ``label``, of the buckets that hold several groups and ``more_than`` members."""
-    labelled = members.join(labels, F.col("text.digest") == labels["digest"], "left").select(
-        "bucket", "text", F.coalesce("label", "text.digest").alias("label"))
-    mixed = labelled.groupBy("bucket").agg(
-        F.min("label").alias("_low"), F.max("label").alias("_high"), F.count("*").alias("_n")
-    ).filter(f"_low <> _high AND _n > {more_than}")
-    return labelled.join(mixed.select("bucket"), "bucket")
+    bucket = Window.partitionBy("bucket")
+    return (
+        members.join(labels, F.col("text.digest") == labels["digest"], "left")
+        .select("bucket", "text", F.coalesce("label", "text.digest").alias("label"))
+        .withColumn("_low", F.min("label").over(bucket)).withColumn("_high", F.max("label").over(bucket))
+        .withColumn("_n", F.count("*").over(bucket)).filter(f"_low <> _high AND _n > {more_than}").drop("_low", "_high", "_n")
+    )
 
 
 def _comparable(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Members that may have a similar text in their bucket, with ``size``, ``shared`` and bitmaps added to ``text``.
+    """Members that may have a similar text in their bucket, with ``size`` and ``shared`` added to ``text``, and its ``hub``.
 
     ``shared`` counts the shingles that any other member of any bucket has
     too. Two texts have at most the smaller of their ``shared`` in common,
     which rules out texts with many changes of their own without comparing
-    them with each other.
+    them with each other. The member with the fewest shingles of its own is
+    most like what the others were copied from: it is the hub.
     """
-    texts = shingles.join(members.select("text.digest").distinct(), "digest", "left_semi")
     own = (
-        texts.select(F.xxhash64("digest").alias("_text"), F.explode("shingles").alias("shingle"))
+        shingles.select(F.xxhash64("digest").alias("_text"), F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("_texts"), F.min("_text").alias("_text")).filter("_texts = 1")
         .groupBy("_text").agg(F.count("*").alias("_own"))
     )
-    sizes = texts.select("digest", F.size("shingles").cast("long").alias("size")).join(
+    sizes = shingles.select("digest", F.size("shingles").cast("long").alias("size")).join(
         own, F.xxhash64("digest") == F.col("_text"), "left"
-    ).select("digest", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared")).join(
-        texts.mapInArrow(_bitmaps, "digest binary, bitmap array<bigint>, halved array<bigint>"), "digest")
-    sized = members.join(sizes, F.col("text.digest") == sizes["digest"]).select(
-        "bucket", "label", F.struct("text.*", "size", "shared", "bitmap", "halved").alias("text"))
-    smallest = sized.groupBy("bucket").agg(F.min("text.size").alias("_smallest"))
+    ).select("digest", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared"))
+    bucket = Window.partitionBy("bucket")
     # The largest partner that what is shared allows for, against the smallest there can be.
     largest = F.col("text.shared") * (1 + similarity) - similarity * F.col("text.size")
-    return sized.join(smallest, "bucket").filter(
-        largest >= similarity * F.greatest("_smallest", similarity * F.col("text.size")) - ROUNDING).drop("_smallest")
+    return (
+        members.join(sizes, F.col("text.digest") == sizes["digest"])
+        .select("bucket", F.struct("text.*", "size", "shared").alias("text"))
+        .withColumn("_smallest", F.min("text.size").over(bucket))
+        .filter(largest >= similarity * F.greatest("_smallest", similarity * F.col("text.size")) - ROUNDING).drop("_smallest")
+        .withColumn("hub", F.min(F.struct((F.col("text.size") - F.col("text.shared")).alias("own"), "text")).over(bucket)["text"])
+    )
+
+
+def _with_bitmaps(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Members with their bitmaps and all their ``buckets`` added to ``text``."""
+    texts = members.groupBy("text.digest").agg(F.collect_list("bucket").alias("buckets"))
+    maps = shingles.join(texts.select("digest"), "digest", "left_semi").mapInArrow(
+        _bitmaps, "digest binary, bitmap array<bigint>, halved array<bigint>")
+    known = texts.join(maps, "digest")
+    return members.join(known, F.col("text.digest") == known["digest"]).select(
+        "bucket", F.struct("text.*", "buckets", "bitmap", "halved").alias("text"))
 
 
 def _difference(left: str, right: str) -> Column:
@@ -256,14 +271,23 @@ def _difference(left: str, right: str) -> Column:
     )
 
 
+def _may_overlap(left: str, right: str, similarity: float) -> Column:
+    """Whether signatures and shared shingles of two structs leave the pair possible."""
+    common = F.least(f"{left}.shared", f"{right}.shared")
+    both = F.col(f"{left}.size") + F.col(f"{right}.size")
+    return _alike(left, right) & (common * (1 + similarity) >= similarity * both - ROUNDING)
+
+
 def _possible_pairs(members: DataFrame, hubs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a member and a hub of its bucket, in different groups, that signatures, shared shingles and bitmaps leave possible."""
-    common = F.least("text.shared", "hub.shared")
+    """Pairs of a member and a hub of its bucket, in different groups, that signatures, shared shingles and bitmaps leave possible.
+
+    Of the buckets that two texts have in common, the first one yields the pair.
+    """
     both = F.col("text.size") + F.col("hub.size")
     possible = (
-        (members["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("_label")) & _alike("text", "hub")
-        & (common * (1 + similarity) >= similarity * both - ROUNDING)
+        (F.col("bucket") == F.col("_bucket")) & (F.col("label") != F.col("_label")) & _may_overlap("text", "hub", similarity)
         & (_difference("text", "hub") * (1 + similarity) <= (1 - similarity) * both + ROUNDING)
+        & (F.col("bucket") == F.array_min(F.array_intersect("text.buckets", "hub.buckets")))
     )
     return members.join(hubs, possible).select(
         F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
@@ -295,25 +319,20 @@ def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILA
     entries = keys.select(F.struct("digest", "bits0", "bits1").alias("text"), F.explode("keys").alias("bucket"))
     bucket = Window.partitionBy("bucket")
     members = scratch.save(
-        entries.withColumn("n", F.count("*").over(bucket)).withColumn("hub", F.min("text").over(bucket)).filter("n > 1").drop("n"),
-        "buckets")
+        entries.withColumn("n", F.count("*").over(bucket)).filter("n > 1").drop("n"), "buckets")
     involved = scratch.save(members.select("text.digest").distinct(), "involved-texts")
     shingles = scratch.save(
         likely_texts(texts, involved).join(involved, "digest", "left_semi").mapInArrow(_shingle_sets, "digest binary, shingles array<int>")
         .groupBy("digest").agg(F.first("shingles").alias("shingles")), "shingles")
-    pairs = members.filter((F.col("text.digest") != F.col("hub.digest")) & _alike("text", "hub")).select(
-        F.col("hub.digest").alias("a"), F.col("text.digest").alias("b")).distinct()
+    comparable = scratch.save(_comparable(members, shingles, similarity), "comparable-texts")
+    pairs = comparable.filter((F.col("text.digest") != F.col("hub.digest")) & _may_overlap("text", "hub", similarity)).select(
+        F.least("hub.digest", "text.digest").alias("a"), F.greatest("hub.digest", "text.digest").alias("b")).distinct()
     labels = _connect(scratch, None, _overlap(pairs, shingles, similarity))
-    undecided = scratch.save(_in_different_groups(members.select("bucket", "text"), labels), "open-buckets")
+    undecided = scratch.save(_in_different_groups(comparable.select("bucket", "text"), labels, 2), "undecided")
     if undecided.isEmpty():
         return labels
-    open_members = scratch.save(_comparable(undecided, shingles, similarity), "comparable-texts")
-    # The member with the fewest shingles of its own is most like what the others were copied from.
-    hubs = open_members.groupBy("bucket").agg(F.min(F.struct((F.col("text.size") - F.col("text.shared")).alias("own"), "text", "label")).alias("_best"))
-    pairs = _possible_pairs(open_members, hubs.select(
-        "bucket", F.col("_best.text").alias("hub"), F.col("_best.label").alias("_label")), similarity)
-    labels = _connect(scratch, labels, _overlap(pairs, shingles, similarity))
-    first, last = 1, 4
+    open_members = scratch.save(_with_bitmaps(undecided, shingles), "open-texts")
+    first, last = 1, 64
     while True:
         # Buckets with members in different groups, their members numbered from the first hub on.
         labelled = _in_different_groups(open_members.select("bucket", "text"), labels, first)
@@ -323,7 +342,7 @@ def similar_texts(scratch: Scratch, texts: DataFrame, similarity: float = SIMILA
         if ranked.isEmpty():
             return labels
         hubs = ranked.filter(F.col("rank").between(first - 1, last - 1)).select(
-            "bucket", F.col("text").alias("hub"), F.col("label").alias("_label"))
+            F.col("bucket").alias("_bucket"), F.col("text").alias("hub"), F.col("label").alias("_label"))
         pairs = _possible_pairs(ranked, hubs, similarity)
         labels = _connect(scratch, labels, _overlap(pairs, shingles, similarity))
         open_members = ranked.select("bucket", "text")

@@ -4,7 +4,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cartwheel.llm.near_duplicates import _bitmaps, bag_minhash, keep_one_per_group, likely_texts, near_duplicate_groups, text_digest
+from cartwheel.llm.near_duplicates import (
+    _bitmaps,
+    _in_different_groups,
+    bag_minhash,
+    keep_one_per_group,
+    likely_texts,
+    near_duplicate_groups,
+    text_digest,
+)
 
 
 def overlap(a, b):
@@ -81,6 +89,16 @@ def test_one_large_group_of_changed_copies(spark):
     assert len({min(e) for e in expected.values()}) > 10
 
 
+def test_open_buckets_are_found_without_joining_their_members(spark):
+    members = spark.createDataFrame(
+        [(bucket, (digest,)) for bucket, digests in enumerate(["ab", "abc", "c"]) for digest in digests],
+        "bucket long, text struct<digest: string>")
+    labels = spark.createDataFrame([("a", "a"), ("b", "a")], "digest string, label string")
+    found = _in_different_groups(members, labels)
+    assert sorted((r.bucket, r.text.digest, r.label) for r in found.collect()) == [(1, "a", "a"), (1, "b", "a"), (1, "c", "c")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # with the labels
+
+
 def test_one_row_of_each_group_stays(spark, scratch):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(1, text, "x"), (1, text, "x"), (2, text + ".", "y"), (None, "other words", "z"), (4, None, None), (5, None, None)]
